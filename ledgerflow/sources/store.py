@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def store_for(spark: SparkSession, source_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(source_dir)) or "data"
     return f"{shared_root(spark)}/ledgerflow-store/{name}-{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for an intermediate result that feeds several consumers (detail
+    rows and their totals), so that it is neither recomputed nor lost with
+    an executor: the files live in shared storage, not on the executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
