@@ -46,7 +46,32 @@ def parse_percent(text: Column) -> Column:
     return F.when(body.rlike(number), body.try_cast(RATE))
 
 
+def _integral(value: Column, scale: int) -> Column:
+    """``value * 10**scale`` as an exact whole number (decimal(38,0))."""
+    return (value.cast(f"decimal(38,{scale})") * F.lit(10**scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)")
+
+
+def _power(exponent: int) -> Column:
+    return F.lit(10**exponent).cast(f"decimal({exponent + 1},0)")
+
+
+def divide_rounded(num: Column, num_scale: int, den: Column, den_scale: int, scale: int) -> Column:
+    """``num / den`` rounded half away from zero to ``scale`` decimals, exactly.
+
+    ``num`` and ``den`` carry at most ``num_scale`` and ``den_scale``
+    decimals. Both become whole numbers and the rounding is done by integral
+    division, so no quotient is cut to a fixed number of decimals before it
+    is rounded. NULL when ``den`` is 0 or either side is NULL.
+    """
+    n = (_integral(num, num_scale) * _power(den_scale + scale)).cast("decimal(38,0)")
+    d = (_integral(den, den_scale) * _power(num_scale)).cast("decimal(38,0)")
+    twice_d = (F.abs(d) * F.lit(2)).cast("decimal(38,0)")
+    rounded = F.call_function("div", (F.abs(n) * F.lit(2) + F.abs(d)).cast("decimal(38,0)"), twice_d)
+    signed = F.when((n < 0) != (d < 0), -rounded).otherwise(rounded)
+    return F.when(d != 0, (signed.cast("decimal(38,0)") / _power(scale)).cast(f"decimal(38,{scale})"))
+
+
 def ratio(amount: Column, target: Column) -> Column:
     """``amount / target`` to 4 decimals (half away from zero); 0 unless target > 0."""
-    safe = F.when(target > 0, target)
-    return F.coalesce(F.round(amount.cast("decimal(38,4)") / safe, 4), F.lit(0)).cast(RATE)
+    exact = divide_rounded(amount, 0, target, 4, 4)
+    return F.when(target > 0, exact).otherwise(F.lit(0)).cast(RATE)

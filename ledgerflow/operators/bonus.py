@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import parse_percent
+from ledgerflow.functions.money import divide_rounded, parse_percent
 from ledgerflow.operators.billing import window_columns, window_measures
 from ledgerflow.schemas import MONEY
 
@@ -48,7 +48,10 @@ def accrual_columns(vat: Column) -> list[Column]:
         | (rate == 0)
         | (surplus_x100 == 0)
     )
-    accrual = F.round(surplus_x100 * rate / (F.lit(10000) * (F.lit(1) + vat)), 4)
+    # surplus * rate / 100 / (1 + vat) = (surplus * 100) * rate / (10000 * (1 + vat)):
+    # the numerator has 12 decimals at most, the divisor 4.
+    numerator = surplus_x100.cast("decimal(38,8)") * rate
+    accrual = divide_rounded(numerator, 12, F.lit(10000) * (F.lit(1) + vat), 4, 4)
     return [
         F.when(~no_bonus, F.col("window_end")).alias("bonus_checkpoint"),
         F.when(no_bonus, F.lit(None))
