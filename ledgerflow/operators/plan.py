@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import local_currency_fee, net_of_vat, truncate_units
 from ledgerflow.functions.notes import recent_notes, split_note_log
+from ledgerflow.functions.periods import month_start, previous_month_start
 from ledgerflow.operators.accounts import (
-    active_customers,
     chosen_follow_up,
-    churned_last_month,
     code_labels,
     latest_agreement,
     legal_cases_by_customer,
@@ -98,49 +97,74 @@ def forecast_total(base: Column, extra: Column) -> Column:
     return (base.cast(MONEY) + extra).cast(MONEY)
 
 
+def active_population(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Active status and an open latest agreement (NULLs do not qualify)."""
+    return (F.col("status") == policy.active_status) & (F.col("finished") == F.lit(False))
+
+
+def churned_population(as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> Column:
+    """Not active, closed in the calendar month before ``as_of``."""
+    return (
+        (F.col("status") != policy.active_status)
+        & (F.col("closed_on") >= F.lit(previous_month_start(as_of)))
+        & (F.col("closed_on") < F.lit(month_start(as_of)))
+    )
+
+
 def plan_details(
     tables: Tables,
-    population: DataFrame,
+    population: Column,
     as_of: dt.date,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Detail rows of a plan for the customers in ``population`` (customer_id).
+    """Detail rows of a plan for the accounts that satisfy ``population``.
+
+    ``population`` may test account columns and the latest agreement's
+    columns. Every value comes from the customer's latest agreement, open or
+    not; a customer without one keeps its row with zero amounts.
 
-    Every value is taken from the customer's latest agreement, open or not;
-    a customer without one keeps its row with zero amounts.
+    One pass: billing-line totals are computed per agreement (joined with
+    the agreement's terms on agreement_id), put on the agreement rows, and
+    the latest agreement per customer is picked once, totals included.
     """
     vat = current_vat(tables.vat_rates)
-    latest = latest_agreement(tables.agreements).join(population.select("customer_id"), "customer_id", "left_semi")
-    totals = agreement_line_totals(latest, tables.instalments, as_of, policy)
-    bonus_terms = latest.select("agreement_id", "hurdle_pct", "bonus_rate", *window_columns())
-
-    agreement_rows = (
-        latest.select("customer_id", "agreement_id", "kind_id", "method_id", "monthly_fee", "currency")
-        .join(totals, "agreement_id", "left")
-        .join(bonus_terms, "agreement_id", "left")
-        .join(F.broadcast(code_labels(tables.codes, "agreement_kind", "kind_id", "kind")), "kind_id", "left")
-        .join(F.broadcast(code_labels(tables.codes, "payment_method", "method_id", "payment_method")), "method_id", "left")
-        .select(
-            "customer_id",
-            "agreement_id",
-            "kind",
-            "payment_method",
-            truncate_units(local_currency_fee(F.col("monthly_fee"), F.col("currency"), policy)).alias("fee"),
-            _net_whole("bonus_due", vat).alias("bonus_due"),
-            _net_whole("special_due", vat).alias("special_due"),
-            F.coalesce("overdue_count", F.lit(0)).cast("long").alias("overdue_count"),
-            _net_whole("overdue_amount", vat).alias("overdue_amount"),
-            F.col("remarks"),
-            *accrual_columns(vat),
-        )
+    totals = agreement_line_totals(tables.agreements, tables.instalments, as_of, policy)
+    agreements = tables.agreements.select(
+        "agreement_id",
+        "customer_id",
+        "started_at",
+        "kind_id",
+        "method_id",
+        "monthly_fee",
+        "currency",
+        "finished",
+        "hurdle_pct",
+        "bonus_rate",
+        *window_columns(),
+    ).join(totals.drop("window_start", "window_end", "has_window"), "agreement_id", "left")
+    latest = latest_agreement(agreements)
+    customers = (
+        tables.accounts.select("customer_id", "customer_name", "team_id", "status", "closed_on")
+        .join(latest, "customer_id", "left")
+        .where(population)
     )
-
+    agreement_values = [
+        truncate_units(local_currency_fee(F.col("monthly_fee"), F.col("currency"), policy)).alias("fee"),
+        _net_whole("bonus_due", vat).alias("bonus_due"),
+        _net_whole("special_due", vat).alias("special_due"),
+        F.coalesce("overdue_count", F.lit(0)).cast("long").alias("overdue_count"),
+        _net_whole("overdue_amount", vat).alias("overdue_amount"),
+        *accrual_columns(vat),
+    ]
     notes = chosen_follow_up(tables.follow_ups).select("customer_id", "notes")
-    customers = (
-        population.select("customer_id")
-        .join(tables.accounts.select("customer_id", "customer_name", "team_id"), "customer_id")
+    rows = (
+        customers.select(
+            *[c for c in customers.columns if c not in ("bonus_due", "special_due", "overdue_count", "overdue_amount")],
+            *agreement_values,
+        )
         .join(F.broadcast(team_names(tables.teams)), "team_id", "left")
-        .join(agreement_rows, "customer_id", "left")
+        .join(F.broadcast(code_labels(tables.codes, "agreement_kind", "kind_id", "kind")), "kind_id", "left")
+        .join(F.broadcast(code_labels(tables.codes, "payment_method", "method_id", "payment_method")), "method_id", "left")
         .join(legal_cases_by_customer(tables.legal_cases), "customer_id", "left")
         .join(notes, "customer_id", "left")
     )
@@ -149,7 +173,7 @@ def plan_details(
     base = forecast_base(is_legal, F.col("overdue_count"), fee, policy)
     extra = forecast_extra(is_legal, F.col("bonus_due"), F.col("special_due"), F.col("overdue_amount"), F.col("bonus_accrual"))
     zero = F.lit(0).cast("long")
-    return customers.select(
+    return rows.select(
         F.lit("detail").alias("row_kind"),
         "team_id",
         "team",
@@ -180,12 +204,12 @@ def _net_whole(column: str, vat: Column) -> Column:
 
 def monthly_plan_details(tables: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Detail rows of the active plan: active customers with an open latest agreement."""
-    return plan_details(tables, active_customers(tables.accounts, tables.agreements, policy), as_of, policy)
+    return plan_details(tables, active_population(policy), as_of, policy)
 
 
 def churned_plan_details(tables: Tables, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Detail rows of the churned plan: customers closed in the previous month."""
-    return plan_details(tables, churned_last_month(tables.accounts, as_of, policy), as_of, policy)
+    return plan_details(tables, churned_population(as_of, policy), as_of, policy)
 
 
 def plan_with_totals(details: DataFrame) -> DataFrame:

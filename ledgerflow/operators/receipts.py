@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import round_units
@@ -18,21 +20,37 @@ def month_receipts(receipts: DataFrame, as_of: dt.date) -> DataFrame:
     return receipts.where(in_month(F.col("paid_at"), as_of))
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_ID_SPAN = Decimal(10**19)
+
+
+def recency_key(ts: Column, row_id: Column) -> Column:
+    """One number ordered like (ts, row_id), for non-negative ids.
+
+    Microseconds since 1970 scaled past the id's 19 digits; being a plain
+    decimal, it keeps the aggregation hash-based (a struct key would force a
+    sort-based aggregation over the whole receipts table).
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts).cast("decimal(38,0)")
+    return (micros * F.lit(_ID_SPAN).cast("decimal(20,0)") + row_id.cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
 def receipt_totals(receipts: DataFrame) -> DataFrame:
     """Per customer: rounded paid totals, receipt count and the fallback team.
 
     The fallback team is the team of the receipt with the greatest
-    (paid_at, receipt_id) among those with a team.
+    (paid_at, receipt_id) among those with a team. All aggregates are
+    hash-based with map-side partial results, so a customer with a large
+    share of receipts adds one partial row per input partition.
     """
     has_team = F.col("team_id").isNotNull()
     return receipts.groupBy("customer_id").agg(
         round_units(F.sum("team_fee")).alias("paid_team"),
         round_units(F.sum("collection_fee")).alias("paid_collection"),
         F.count(F.lit(1)).alias("receipts"),
-        F.max_by(
-            F.when(has_team, F.col("team_id")),
-            F.when(has_team, F.struct("paid_at", "receipt_id")),
-        ).alias("receipt_team_id"),
+        F.max_by(F.col("team_id"), F.when(has_team, recency_key(F.col("paid_at"), F.col("receipt_id")))).alias(
+            "receipt_team_id"
+        ),
     )
 
 

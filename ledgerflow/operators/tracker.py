@@ -120,23 +120,34 @@ def tracker_details(
     """Detail rows of the tracker for the month of ``as_of``.
 
     ``plan_details`` are the detail rows of the month's stored active plan.
+    Accounts meet their latest agreement and their month receipt totals
+    once; the population test (active with an open latest agreement, or
+    inactive with a receipt in the month) is a filter on that one row.
     """
     totals = receipt_totals(month_receipts(tables.receipts, as_of))
-    population = tracker_population(tables.accounts, tables.agreements, totals, policy)
-    latest = latest_agreement(tables.agreements).select("customer_id", "kind_id", "method_id", "monthly_fee", "currency")
+    latest = latest_agreement(tables.agreements).select(
+        "customer_id", "kind_id", "method_id", "monthly_fee", "currency", "finished"
+    )
     chosen = chosen_follow_up(tables.follow_ups).select("customer_id", "follow_up_at", "notes")
-
+    plan = plan_details.select(
+        "customer_id",
+        round_units(F.col("forecast_total")).alias("forecast"),
+        "remarks",
+    )
+    is_active = (F.col("status") == policy.active_status) & (F.col("finished") == F.lit(False))
+    paid_inactive = (F.col("status") != policy.active_status) & F.col("receipts").isNotNull()
     rows = (
-        population.join(tables.accounts.select("customer_id", "customer_name", F.col("team_id").alias("_own_team")), "customer_id")
+        tables.accounts.select("customer_id", "customer_name", F.col("team_id").alias("_own_team"), "status")
+        .join(latest, "customer_id", "left")
         .join(totals, "customer_id", "left")
+        .where(is_active | paid_inactive)
         .withColumn("team_id", F.coalesce("_own_team", "receipt_team_id"))
         .join(F.broadcast(team_names(tables.teams)), "team_id", "left")
-        .join(latest, "customer_id", "left")
         .join(F.broadcast(code_labels(tables.codes, "agreement_kind", "kind_id", "kind")), "kind_id", "left")
         .join(F.broadcast(code_labels(tables.codes, "payment_method", "method_id", "payment_method")), "method_id", "left")
         .join(legal_cases_by_customer(tables.legal_cases), "customer_id", "left")
         .join(chosen, "customer_id", "left")
-        .join(plan_lookup(population, plan_details), "customer_id", "left")
+        .join(plan, "customer_id", "left")
     )
     return rows.select(
         section_of(F.col("paid_team")).alias("section"),
