@@ -104,20 +104,22 @@ def window_measures() -> list[Column]:
 
 
 def agreement_line_totals(agreements: DataFrame, instalments: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """All per-agreement line totals the plan needs, in one aggregation.
+    """All per-agreement line totals the plan needs.
 
-    ``agreements`` may be pre-filtered (e.g. to the latest agreements of a
-    report's customers); only their lines are read and shuffled. Agreements
-    without lines get no row here.
+    The sums and counts are one hash aggregation over the lines joined with
+    their agreement's terms (partial sums before the shuffle). The remarks,
+    which need an ordered list, are gathered separately over the few open
+    one-off lines that carry one, so the main aggregation stays hash-based.
+    Agreements without lines get no row here.
     """
     terms = agreements.select("agreement_id", "eom_terms", "credit_days", *window_columns())
     lines = instalments.join(terms, "agreement_id")
-    return lines.groupBy("agreement_id").agg(
+    sums = lines.groupBy("agreement_id").agg(
         *one_off_measures(policy),
         *overdue_measures(as_of),
-        remarks_measure(),
         *window_measures(),
     )
+    return sums.join(open_charge_remarks(instalments), "agreement_id", "left")
 
 
 def open_one_off_charges(instalments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

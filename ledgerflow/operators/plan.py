@@ -34,7 +34,7 @@ from ledgerflow.operators.accounts import (
 from ledgerflow.operators.billing import agreement_line_totals, window_columns
 from ledgerflow.operators.bonus import accrual_columns
 from ledgerflow.operators.rates import current_vat
-from ledgerflow.plans.layout import with_summary_rows
+from ledgerflow.plans.layout import summary_rows, with_summary_rows
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
 from ledgerflow.sources.tables import Tables
@@ -217,6 +217,11 @@ def plan_with_totals(details: DataFrame) -> DataFrame:
     return with_summary_rows(details, PLAN_MEASURES, PLAN_COLUMNS, money_measures=MONEY_MEASURES)
 
 
+def plan_totals(details: DataFrame) -> DataFrame:
+    """One total per team and a grand total over plan detail rows."""
+    return summary_rows(details, PLAN_MEASURES, money_measures=MONEY_MEASURES)
+
+
 def team_subtotals(details: DataFrame) -> DataFrame:
     """One sum row per team_id over plan detail rows (NULL team is its own row).
 

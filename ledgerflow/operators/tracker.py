@@ -33,7 +33,7 @@ from ledgerflow.operators.accounts import (
     team_names,
 )
 from ledgerflow.operators.receipts import month_receipts, receipt_totals
-from ledgerflow.plans.layout import with_summary_rows
+from ledgerflow.plans.layout import summary_rows, with_summary_rows
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.sources.tables import Tables
 
@@ -177,6 +177,11 @@ def tracker_with_totals(details: DataFrame) -> DataFrame:
     return with_summary_rows(details, TRACKER_MEASURES, TRACKER_COLUMNS, section="section")
 
 
+def tracker_totals(details: DataFrame) -> DataFrame:
+    """Team totals and a grand total per section over tracker detail rows."""
+    return summary_rows(details, TRACKER_MEASURES, section="section")
+
+
 def section_totals(tracker: DataFrame) -> DataFrame:
     """Per section with detail rows: customer count and sums of the measures."""
     return (

@@ -19,17 +19,17 @@ from ledgerflow.operators.plan import (
     PLAN_COLUMNS,
     churned_plan_details,
     monthly_plan_details,
-    plan_with_totals,
+    plan_totals,
 )
-from ledgerflow.operators.notes import AMBIGUOUS, UNMATCHED, customer_name_match, note_write_back
+from ledgerflow.operators.notes import customer_name_match, note_write_back
 from ledgerflow.operators.rates import current_vat
 from ledgerflow.operators.scorecard import due_follow_ups, expected_collections, team_scorecard, team_targets
-from ledgerflow.operators.tracker import TRACKER_COLUMNS, tracker_details, tracker_with_totals
+from ledgerflow.operators.tracker import TRACKER_COLUMNS, tracker_details, tracker_totals
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.sources.exports import export_schema, read_per_team, write_per_team
 from ledgerflow.sources.feedback import feedback_ingest
-from ledgerflow.sources.snapshots import read_report, write_report
-from ledgerflow.sources.store import materialize, store_for
+from ledgerflow.sources.snapshots import read_report, store_with_totals, write_report
+from ledgerflow.sources.store import store_for
 from ledgerflow.sources.tables import Tables
 
 PLAN = "plan"
@@ -52,6 +52,7 @@ class ReportRun:
         self.store = store or store_for(spark, source_dir)
 
     def stored(self, report: str, as_of: dt.date | str, section: str | None = None) -> DataFrame:
+        """A stored report of the month of ``as_of`` (one section if given)."""
         return read_report(self.spark, self.store, report, period_label(as_of), section).drop("period")
 
     # Plans ---------------------------------------------------------------
@@ -60,8 +61,8 @@ class ReportRun:
         """Build the month's plan section, store it and return what was stored."""
         as_of = as_date(as_of)
         build = monthly_plan_details if section == ACTIVE else churned_plan_details
-        details = materialize(build(self.tables, as_of, self.policy))
-        write_report(plan_with_totals(details), self.store, PLAN, period_label(as_of), section)
+        details = build(self.tables, as_of, self.policy).select(*PLAN_COLUMNS)
+        store_with_totals(self.spark, details, plan_totals, self.store, PLAN, period_label(as_of), section)
         return self.stored(PLAN, as_of, section).select(*PLAN_COLUMNS)
 
     def stored_plan_details(self, as_of: dt.date | str) -> DataFrame:
@@ -76,8 +77,10 @@ class ReportRun:
         The plan must have been stored for the month (see ``store_plan``).
         """
         as_of = as_date(as_of)
-        details = materialize(tracker_details(self.tables, self.stored_plan_details(as_of), as_of, self.policy))
-        write_report(tracker_with_totals(details), self.store, TRACKER, period_label(as_of))
+        details = tracker_details(self.tables, self.stored_plan_details(as_of), as_of, self.policy)
+        store_with_totals(
+            self.spark, details, tracker_totals, self.store, TRACKER, period_label(as_of), by_section=True
+        )
         return self.stored(TRACKER, as_of).select(*TRACKER_COLUMNS)
 
     def stored_tracker(self, as_of: dt.date | str) -> DataFrame:
@@ -128,15 +131,16 @@ class ReportRun:
         """Apply the comments of returned tracker files to the follow-up notes.
 
         Writes the new follow-up table version under ``follow_ups/<version>``
-        (never over the table read) and the rows that could not be applied,
-        with their match status, under ``unapplied_feedback/<version>``.
+        (never over the table read), and the match status of every commented
+        row under ``feedback_matches/<version>``: rows that are 'ambiguous'
+        or 'unmatched' there were not applied.
         Returns the new follow-up version as stored.
         """
         day = as_date(day)
         feedback = feedback_ingest(self.spark, returned_folder)
-        matched = materialize(customer_name_match(feedback, self.tables.accounts))
-        unapplied = matched.where(F.col("match_status").isin(AMBIGUOUS, UNMATCHED))
-        unapplied.write.mode("overwrite").parquet(f"{self.store}/unapplied_feedback/{version}")
+        matches_path = f"{self.store}/feedback_matches/{version}"
+        customer_name_match(feedback, self.tables.accounts).write.mode("overwrite").parquet(matches_path)
+        matched = self.spark.read.parquet(matches_path)
         new_version = note_write_back(self.tables.follow_ups, feedback, matched, day)
         path = f"{self.store}/follow_ups/{version}"
         new_version.write.mode("overwrite").parquet(path)

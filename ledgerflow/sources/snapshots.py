@@ -1,40 +1,87 @@
 """The report store: every report kept under its period, in named sections.
 
-A report lives at ``<store>/<report>/period=YYYY-MM/section=<name>/``. Writes
-replace only the partitions they carry (dynamic partition overwrite), so a
-rerun of a month replaces that month's section and leaves other months and
+A report lives at ``<store>/<report>/period=YYYY-MM/section=<name>/``.
+Writing a period (or one section of it) replaces that folder and nothing
+else, so a rerun of a month replaces that month and leaves other months and
 sections alone. Reads name the period and section and are pruned to those
 folders before any file is opened.
+
+Reports with totals are stored in two steps: the detail rows are computed
+once and written, then the totals are computed from the stored details (a
+small read) and appended to the same folder. The details are never
+recomputed, and the stored table is what later stages read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def report_path(store: str, report: str) -> str:
     return f"{store}/{report}"
 
 
-def write_report(df: DataFrame, store: str, report: str, period: str, section: str | None = None) -> None:
-    """Store ``df`` under ``period`` (and ``section``), replacing only that part.
+def period_path(store: str, report: str, period: str, section: str | None = None) -> str:
+    path = f"{report_path(store, report)}/period={period}"
+    return f"{path}/section={section}" if section is not None else path
 
-    If ``df`` already has a ``section`` column and no section is given, each
-    of its sections is stored and replaced.
-    """
-    out = df.withColumn("period", F.lit(period))
-    if section is not None:
-        out = out.withColumn("section", F.lit(section))
-    parts = ["period", "section"] if "section" in out.columns else ["period"]
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(report_path(store, report))
+
+def aligned(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with exactly the columns and types of ``schema`` (missing ones NULL)."""
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
     )
 
 
+def write_report(
+    df: DataFrame,
+    store: str,
+    report: str,
+    period: str,
+    section: str | None = None,
+    by_section: bool = False,
+    mode: str = "overwrite",
+) -> None:
+    """Store ``df`` as the period (or one section of it), replacing what was there.
+
+    With ``by_section`` the rows carry a ``section`` column and the whole
+    period is replaced, one sub-folder per section. ``mode="append"`` adds
+    rows to the folder instead.
+    """
+    writer = df.write.mode(mode)
+    if by_section:
+        writer = writer.partitionBy("section")
+    writer.parquet(period_path(store, report, period, section))
+
+
+def store_with_totals(
+    spark: SparkSession,
+    details: DataFrame,
+    totals_of: Callable[[DataFrame], DataFrame],
+    store: str,
+    report: str,
+    period: str,
+    section: str | None = None,
+    by_section: bool = False,
+) -> None:
+    """Write detail rows, then append the totals computed from what was stored."""
+    write_report(details, store, report, period, section, by_section)
+    # Read with the written schema: an empty report leaves no file to infer it from.
+    stored = spark.read.schema(details.schema).parquet(period_path(store, report, period, section))
+    totals = aligned(totals_of(stored), stored.schema)
+    if by_section:
+        totals = totals.select(*[c for c in stored.columns if c != "section"], "section")
+    write_report(totals, store, report, period, section, by_section, mode="append")
+
+
 def read_report(
     spark: SparkSession,
     store: str,
@@ -54,11 +101,3 @@ def read_report(
     if section is not None:
         df = df.where(F.col("section") == section)
     return df
-
-
-def replace_folder(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Write ``df`` as the whole content of ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -43,4 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
     an executor: the files live in shared storage, not on the executors.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first so the checkpoint writes what one computation produced
+    # instead of computing the frame a second time.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
