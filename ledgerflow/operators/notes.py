@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.notes import appended_lines
+from ledgerflow.sources.store import materialize
 
 EXACT = "exact"
 SUBSTRING = "substring"
@@ -62,26 +63,35 @@ def _grams(text: Column, length: Column) -> Column:
 def _substring_matches(texts: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each distinct lower-cased text: how many customers contain it, and which.
 
-    Customer names are indexed by every gram of length min(GRAM, len(text));
-    each text picks its rarest such gram, is joined to the customers holding
-    it, and the candidates are confirmed with a substring test.
+    Each text is cut into grams of length min(GRAM, len(text)). Customer
+    names are cut into grams of every length up to GRAM, keeping only grams
+    some text has (a semi join against the texts' grams, so the index never
+    holds more than the lookup needs). Each text is then joined to the names
+    holding its rarest gram, and those candidates are confirmed with a real
+    substring test.
     """
+    glen = F.least(F.length("_text"), F.lit(GRAM))
+    text_grams = texts.select("_text", F.explode(F.array_distinct(_grams(F.col("_text"), glen))).alias("gram"))
+    wanted = text_grams.select("gram").distinct()
+
     names = accounts.where(F.col("customer_name").isNotNull()).select(
         "customer_id", F.lower("customer_name").alias("_name")
     )
-    index = names.select(
-        "customer_id",
-        "_name",
-        F.explode(
-            F.array_distinct(
-                F.flatten(F.array(*[_grams(F.col("_name"), F.lit(n)) for n in range(1, GRAM + 1)]))
-            )
-        ).alias("gram"),
-    ).where(F.length("gram") > 0)
+    index = (
+        names.select(
+            "customer_id",
+            "_name",
+            F.explode(
+                F.array_distinct(
+                    F.flatten(F.array(*[_grams(F.col("_name"), F.lit(n)) for n in range(1, GRAM + 1)]))
+                )
+            ).alias("gram"),
+        )
+        .where(F.length("gram") > 0)
+        .join(wanted, "gram", "left_semi")
+    )
     gram_counts = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_holders"))
 
-    glen = F.least(F.length("_text"), F.lit(GRAM))
-    text_grams = texts.select("_text", F.explode(F.array_distinct(_grams(F.col("_text"), glen))).alias("gram"))
     # A gram no name holds means no customer can contain the text.
     rated = text_grams.join(gram_counts, "gram", "left").withColumn("_holders", F.coalesce("_holders", F.lit(0)))
     rarest = rated.groupBy("_text").agg(F.min_by("gram", F.struct("_holders", "gram")).alias("gram"))
@@ -107,7 +117,8 @@ def customer_name_match(feedback: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("customer_name")
         .agg(F.count(F.lit(1)).alias("_exact"), F.min("customer_id").alias("_exact_id"))
     )
-    named = rows.join(exact, "customer_name", "left")
+    # Bounded by the commented rows; stored once because three steps read it.
+    named = materialize(rows.join(exact, "customer_name", "left"))
     texts = (
         named.where(F.col("_exact").isNull() & (F.length("customer_name") > 0))
         .select(F.lower("customer_name").alias("_text"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.formatting import day_label, month_label, summary_caption
 from ledgerflow.schemas import MONEY
+from ledgerflow.sources.store import materialize
 
 TEAM_TOTAL = "team_total"
 GRAND_TOTAL = "grand_total"
@@ -93,17 +94,19 @@ def plan_reading_order() -> list[Column]:
 def with_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Number the rows 1, 2, ... in ``order`` without gathering them in one task.
 
-    The frame is range-partitioned and sorted; each partition numbers its
-    rows locally, and a per-partition row count (one small row per
-    partition) gives each partition its offset. The sorted frame is
-    checkpointed first so that the counts and the numbering see the same
-    partitions.
+    The frame is range-partitioned and sorted; each partition tags its rows
+    with the partition number and a local sequence, and a per-partition row
+    count (one small row per partition) gives each partition its offset.
+    The tagged frame is stored once, so the counts and the numbering read
+    the same tags.
     """
-    sorted_df = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    ).checkpoint(eager=True)
+    sorted_df = materialize(
+        df.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mono"),
+        )
+    )
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     offsets = counts.select(
         "_part",

@@ -41,13 +41,13 @@ def per_team_rows(tracker: DataFrame) -> DataFrame:
 def write_per_team(tracker: DataFrame, month_folder: str) -> None:
     """Write every team's extract under ``month_folder``, replacing the month.
 
-    Rows are clustered by team before the write so that each extract's
-    files come from few tasks.
+    Each task writes the teams it holds; no team is funnelled through a
+    single task, so a team holding a large share of customers still writes
+    in parallel.
     """
     rows = per_team_rows(tracker).select(*EXPORT_COLUMNS)
     (
-        rows.repartition("extract_team", "section")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .partitionBy("extract_team", "section")
         .parquet(month_folder)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,17 +37,14 @@ def store_for(spark: SparkSession, source_dir: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a work table in the shared folder; read it back.
 
-    Used for an intermediate result that feeds several consumers (detail
-    rows and their totals), so that it is neither recomputed nor lost with
-    an executor: the files live in shared storage, not on the executors.
+    Used for an intermediate result that feeds several consumers, so that
+    it is neither recomputed per consumer nor lost with an executor: the
+    files live in shared storage, not on the executors. Work tables are
+    kept with the checkpoint files of the session.
     """
-    shared_root(df.sparkSession)
-    # Cached first so the checkpoint writes what one computation produced
-    # instead of computing the frame a second time.
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/ledgerflow-work/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
