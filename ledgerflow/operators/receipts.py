@@ -85,3 +85,20 @@ def late_receipts(receipts: DataFrame) -> DataFrame:
         F.datediff(F.to_date("entered_at"), F.to_date("paid_at")).alias("days_late"),
         "team_fee",
     )
+
+
+def late_receipt_totals(receipts: DataFrame) -> DataFrame:
+    """Per paid month and customer: what receipts booked after the month added.
+
+    A tracker stored at the end of a month misses these amounts; this is the
+    correction to apply to it. Hash-aggregated with partial sums, so a
+    customer with many late receipts adds one partial row per partition.
+    """
+    paid_month = F.trunc("paid_at", "month")
+    late = receipts.where(F.col("paid_at").isNotNull() & (F.trunc("entered_at", "month") > paid_month))
+    return late.groupBy(paid_month.alias("paid_month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("late_receipts"),
+        round_units(F.sum("team_fee")).alias("late_paid_team"),
+        round_units(F.sum("collection_fee")).alias("late_paid_collection"),
+        F.max(F.datediff(F.to_date("entered_at"), F.to_date("paid_at"))).alias("max_days_late"),
+    )

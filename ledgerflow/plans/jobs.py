@@ -478,3 +478,8 @@ def recipient_digest(spark: SparkSession, source_dir: str, as_of: dt.date = REPO
     path = f"{run.store}/digest/period={period_label(as_of)}"
     digest.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def late_receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per paid month and customer, the late-booked amounts a month-end tracker missed."""
+    return receipts.late_receipt_totals(_tables(spark, source_dir).receipts)

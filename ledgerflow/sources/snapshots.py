@@ -89,12 +89,15 @@ def read_report(
     period: str | None = None,
     section: str | None = None,
 ) -> DataFrame:
-    """Read a stored report, pruned to one period and section when given.
+    """Read a stored report, one period (and section) when given.
 
-    Partition values are read as text ('2016-08'), never guessed as dates.
+    A named period is read from its own folder only, so the files of other
+    months are not even listed. Partition values are read as text
+    ('2016-08'), never guessed as dates.
     """
-    path = report_path(store, report)
-    df = spark.read.option("basePath", path).parquet(path)
+    base = report_path(store, report)
+    path = period_path(store, report, period) if period is not None else base
+    df = spark.read.option("basePath", base).parquet(path)
     df = df.withColumn("period", F.col("period").cast("string"))
     if period is not None:
         df = df.where(F.col("period") == period)
