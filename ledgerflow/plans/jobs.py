@@ -404,10 +404,16 @@ def past_month_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date =
     return _tracker_run(spark, source_dir, as_of).store_scorecard(as_of, with_projection=False)
 
 
-def department_report(spark: SparkSession, source_dir: str, day: dt.date = REQUEST_DAY) -> DataFrame:
-    """A department request: the month's plan is stored, then tracker, extracts, scorecard."""
+def department_report(
+    spark: SparkSession, source_dir: str, day: dt.date = REQUEST_DAY, plan_date: dt.date = REPORT_DATE
+) -> DataFrame:
+    """A department request on ``day``: the month's tracker, team extracts and scorecard.
+
+    The month's plan is stored first, as the monthly plan run does on
+    ``plan_date``; the request then works from that stored plan.
+    """
     run = ReportRun(spark, source_dir)
-    run.store_plan(REPORT_DATE if period_label(day) == period_label(REPORT_DATE) else day, ACTIVE)
+    run.store_plan(plan_date, ACTIVE)
     return run.department_run(day)
 
 
