@@ -40,13 +40,24 @@ def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 
 
+def local_time(value: dt.datetime | dt.date) -> Column:
+    """A zone-less time literal, the same whatever the session's time zone.
+
+    Built from text: a Python datetime literal would pass through the
+    session time zone on its way to a zone-less time.
+    """
+    if not isinstance(value, dt.datetime):
+        value = midnight(value)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_month(ts: Column, as_of: dt.date | str) -> Column:
     """Half-open month range on a timestamp; NULL times never match.
 
     Written as a range of literals so the Parquet reader can skip row groups.
     """
-    lo = F.lit(midnight(month_start(as_of))).cast("timestamp_ntz")
-    hi = F.lit(midnight(next_month_start(as_of))).cast("timestamp_ntz")
+    lo = local_time(month_start(as_of))
+    hi = local_time(next_month_start(as_of))
     return (ts >= lo) & (ts < hi)
 
 

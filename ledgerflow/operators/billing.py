@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.periods import bonus_window_end, credit_deadline, midnight
+from ledgerflow.functions.periods import bonus_window_end, credit_deadline, local_time
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
 
@@ -44,7 +44,7 @@ def is_overdue(as_of: dt.date) -> Column:
     a NULL deadline is never overdue.
     """
     deadline = credit_deadline(F.col("billed_at"), F.col("eom_terms"), F.col("credit_days"))
-    as_of_midnight = F.lit(midnight(as_of)).cast("timestamp_ntz")
+    as_of_midnight = local_time(as_of)
     return (
         (F.col("seq_no") > 0)
         & F.col("paid").isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import round_units
-from ledgerflow.functions.periods import in_month
+from ledgerflow.functions.periods import in_month, local_time
 
 
 def month_receipts(receipts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -31,7 +31,7 @@ def recency_key(ts: Column, row_id: Column) -> Column:
     decimal, it keeps the aggregation hash-based (a struct key would force a
     sort-based aggregation over the whole receipts table).
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts).cast("decimal(38,0)")
+    micros = F.timestamp_diff("MICROSECOND", local_time(_EPOCH), ts).cast("decimal(38,0)")
     return (micros * F.lit(_ID_SPAN).cast("decimal(20,0)") + row_id.cast("decimal(20,0)")).cast("decimal(38,0)")
 
 

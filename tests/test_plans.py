@@ -59,3 +59,16 @@ def test_report_order_numbers_rows_consecutively(spark, small_dir):
     rows = jobs.report_order(spark, small_dir).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert rows[-1].row_kind == "grand_total"
+
+
+def test_month_boundaries_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    before = sorted(map(tuple, jobs.monthly_receipts(spark, small_dir).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        after = sorted(map(tuple, jobs.monthly_receipts(spark, small_dir).collect()))
+        overdue = jobs.overdue_debt(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert sorted(map(tuple, overdue)) == sorted(map(tuple, jobs.overdue_debt(spark, small_dir).collect()))
