@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import bonus_window_end, credit_deadline, local_time
+from ledgerflow.operators.skew import balanced_join, hot_keys
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
 
@@ -113,7 +114,7 @@ def agreement_line_totals(agreements: DataFrame, instalments: DataFrame, as_of:
     Agreements without lines get no row here.
     """
     terms = agreements.select("agreement_id", "eom_terms", "credit_days", *window_columns())
-    lines = instalments.join(terms, "agreement_id")
+    lines = balanced_join(instalments, terms, "agreement_id")
     sums = lines.groupBy("agreement_id").agg(
         *one_off_measures(policy),
         *overdue_measures(as_of),
@@ -148,23 +149,18 @@ def billed_agreements(agreements: DataFrame, instalments: DataFrame) -> DataFram
 
 
 def agreement_window_totals(agreements: DataFrame, instalments: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every billing line with its agreement's gross one-off and overdue totals."""
-    lines = instalments.join(agreements.select("agreement_id", "eom_terms", "credit_days"), "agreement_id")
-    whole = Window.partitionBy("agreement_id")
-    open_line = is_open_one_off()
-    bonus = is_bonus_remark(policy)
-    overdue = F.coalesce(is_overdue(as_of), F.lit(False))
-
-    def total(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(whole), F.lit(0)).cast(MONEY)
+    """Every billing line with its agreement's gross one-off and overdue totals.
 
-    return lines.select(
-        "instalment_id",
-        "agreement_id",
-        total(F.when(open_line & bonus, _balance())).alias("bonus_due"),
-        total(F.when(open_line & F.col("remark").isNotNull() & ~bonus, _balance())).alias("special_due"),
-        F.sum(F.when(overdue, 1).otherwise(0)).over(whole).cast("long").alias("overdue_count"),
-        total(F.when(overdue, F.col("amount"))).alias("overdue_amount"),
+    The totals are one grouped pass per agreement (partial sums before the
+    shuffle) put back on the lines by a join, rather than a window over the
+    whole agreement, which would hold each agreement's lines in one task.
+    """
+    hot = hot_keys(instalments, "agreement_id")
+    terms = agreements.select("agreement_id", "eom_terms", "credit_days")
+    lines = balanced_join(instalments, terms, "agreement_id", hot=hot)
+    totals = lines.groupBy("agreement_id").agg(*one_off_measures(policy), *overdue_measures(as_of))
+    return balanced_join(instalments.select("instalment_id", "agreement_id"), totals, "agreement_id", hot=hot).select(
+        "instalment_id", "agreement_id", "bonus_due", "special_due", "overdue_count", "overdue_amount"
     )
 
 

@@ -1,0 +1,49 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A shuffle join sends every row of a key to one task, so a key that holds a
+third of a table makes one task do a third of the work. Here the keys of the
+large side that exceed ``hot_rows`` rows are found first (a count over the
+key column alone, with map-side partial counts). Their rows are joined
+map-side against a broadcast of just those keys' lookup rows, whose number
+is at most ``rows / hot_rows`` by construction; all other keys are joined by
+an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.sources.store import materialize
+
+# A key with more rows than this on the large side of a join is joined
+# map-side. The broadcast then holds at most (rows / HOT_ROWS) lookup rows.
+HOT_ROWS = 1_000_000
+
+
+def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys of ``big`` with more than ``hot_rows`` rows, stored once (a tiny table)."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return materialize(counts.where(F.col("_rows") > hot_rows).select(key))
+
+
+def balanced_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int = HOT_ROWS,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """``big`` joined to ``lookup`` (at most one row per key) on ``key``.
+
+    ``how`` is 'inner' or 'left'. The result equals ``big.join(lookup, key,
+    how)``; only the physical plan differs for hot keys. ``hot`` may pass
+    keys already found by :func:`hot_keys` for the same large side.
+    """
+    if hot is None:
+        hot = hot_keys(big, key, hot_rows)
+    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
+    hot_part = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_lookup), key, how)
+    cold_part = big.join(F.broadcast(hot), key, "left_anti").join(lookup.join(F.broadcast(hot), key, "left_anti"), key, how)
+    return hot_part.unionByName(cold_part)
