@@ -73,6 +73,7 @@ def _month_before(as_of: dt.date) -> dt.date:
 
 
 def per_team_export(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The month's per-team tracker extracts, written under the store and read back."""
     run = _tracker_run(spark, source_dir, as_of)
     return run.store_extracts(as_of)
 
@@ -81,12 +82,14 @@ def per_team_export(spark: SparkSession, source_dir: str, as_of: dt.date = REPOR
 
 
 def latest_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's latest agreement by start time (ties to the greatest id)."""
     return acc.latest_agreement(_tables(spark, source_dir).agreements).select(
         "customer_id", "agreement_id", "started_at", "finished"
     )
 
 
 def customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per customer: team, latest agreement terms and labels, notes."""
     t = _tables(spark, source_dir)
     return acc.customer_accounts(t.accounts, t.teams, t.agreements, t.codes, t.follow_ups).select(
         "customer_id",
@@ -106,28 +109,34 @@ def customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def legal_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each customer has an unfinished legal proceeding."""
     t = _tables(spark, source_dir)
     return acc.legal_flag(t.accounts, t.legal_cases)
 
 
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active-status customers whose latest agreement is open."""
     t = _tables(spark, source_dir)
     return acc.active_customers(t.accounts, t.agreements)
 
 
 def churned_last_month(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Inactive customers closed in the calendar month before ``as_of``."""
     return acc.churned_last_month(_tables(spark, source_dir).accounts, as_of)
 
 
 def reporting_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All teams except the general pseudo-team."""
     return acc.reporting_teams(_tables(spark, source_dir).teams)
 
 
 def worker_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active workers with an e-mail address and their full names."""
     return acc.worker_directory(_tables(spark, source_dir).workers)
 
 
 def current_vat_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The VAT rate in force: the rate row with the greatest id."""
     return current_vat_rate(_tables(spark, source_dir).vat_rates)
 
 
@@ -135,6 +144,7 @@ def current_vat_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agreement_instalments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing lines with their agreement's customer, credit and bonus terms."""
     t = _tables(spark, source_dir)
     return billing.agreement_instalments(t.agreements, t.instalments).select(
         "instalment_id",
@@ -154,34 +164,41 @@ def agreement_instalments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def open_one_off_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per agreement, open one-off balances split into bonus and special charges."""
     return billing.open_one_off_charges(_tables(spark, source_dir).instalments)
 
 
 def overdue_debt(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per agreement, overdue monthly fee lines at ``as_of``: count and face amount."""
     t = _tables(spark, source_dir)
     return billing.overdue_debt(t.agreements, t.instalments, as_of)
 
 
 def open_charge_remarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per agreement, the remarks of its open one-off charges, in line order."""
     return billing.open_charge_remarks(_tables(spark, source_dir).instalments)
 
 
 def billed_agreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agreements that have billing lines, with their currency."""
     t = _tables(spark, source_dir)
     return billing.billed_agreements(t.agreements, t.instalments)
 
 
 def agreement_window_totals(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Every billing line with its agreement's open-charge and overdue totals."""
     t = _tables(spark, source_dir)
     return billing.agreement_window_totals(t.agreements, t.instalments, as_of)
 
 
 def null_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agreements with open charges and remarks, missing amounts as 0 and text as ''."""
     t = _tables(spark, source_dir)
     return billing.null_defaults(t.agreements, t.instalments)
 
 
 def credit_deadline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each billing line becomes overdue under its agreement's credit terms."""
     t = _tables(spark, source_dir)
     lines = billing.agreement_instalments(t.agreements, t.instalments)
     return lines.select(
@@ -191,32 +208,38 @@ def credit_deadline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bonus_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End of each agreement's bonus window and whether it has one."""
     return bonus.bonus_window(_tables(spark, source_dir).agreements)
 
 
 def bonus_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per agreement with a bonus window, the fees paid and savings inside it."""
     t = _tables(spark, source_dir)
     return bonus.bonus_window_totals(t.agreements, t.instalments)
 
 
 def bonus_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per agreement, the success bonus accrued net of VAT and its checkpoint date."""
     t = _tables(spark, source_dir)
     return bonus.bonus_accrual(t.agreements, t.instalments, current_vat(t.vat_rates))
 
 
 def parse_percent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bonus rate text of each agreement read as a percent number."""
     return _tables(spark, source_dir).agreements.select(
         "agreement_id", "bonus_rate", money.parse_percent(F.col("bonus_rate")).alias("rate")
     )
 
 
 def local_currency_fee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each agreement's monthly fee in local currency."""
     return _tables(spark, source_dir).agreements.select(
         "agreement_id", money.local_currency_fee(F.col("monthly_fee"), F.col("currency")).alias("fee")
     )
 
 
 def net_of_vat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each billed amount net of the current VAT rate."""
     t = _tables(spark, source_dir)
     return t.instalments.select("instalment_id", money.net_of_vat(F.col("amount"), current_vat(t.vat_rates)).alias("net"))
 
@@ -225,27 +248,33 @@ def net_of_vat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_receipts(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Receipts paid anywhere in the month of ``as_of``."""
     return receipts.month_receipts(_tables(spark, source_dir).receipts, as_of)
 
 
 def monthly_receipts(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per customer, the month's team and collection fees in whole units."""
     return receipts.monthly_receipts(_tables(spark, source_dir).receipts, as_of)
 
 
 def positive_payers(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Customers with a positive team receipt in the month."""
     return receipts.positive_payers(_tables(spark, source_dir).receipts, as_of)
 
 
 def month_payers(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Known customers paying in the month, with the team a missing one falls back to."""
     t = _tables(spark, source_dir)
     return receipts.month_payers(t.accounts, t.receipts, as_of)
 
 
 def late_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts booked in a later month than the one they were paid in."""
     return receipts.late_receipts(_tables(spark, source_dir).receipts)
 
 
 def whole_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team fees cut and rounded to whole units."""
     return _tables(spark, source_dir).receipts.select(
         "receipt_id",
         "team_fee",
@@ -258,29 +287,35 @@ def whole_units(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_note_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chosen note log cut into dated entries."""
     chosen = acc.chosen_follow_up(_tables(spark, source_dir).follow_ups)
     return chosen.select("customer_id", notes.split_note_log(F.col("notes")).alias("entries"))
 
 
 def recent_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last three dated entries of each customer's note log."""
     chosen = acc.chosen_follow_up(_tables(spark, source_dir).follow_ups)
     return chosen.select("customer_id", notes.recent_notes(notes.split_note_log(F.col("notes"))).alias("recent_notes"))
 
 
 def action_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's next action date: the chosen follow-up's day."""
     chosen = acc.chosen_follow_up(_tables(spark, source_dir).follow_ups)
     return chosen.select("customer_id", periods.day_of(F.col("follow_up_at")).alias("action_date"))
 
 
 def commented_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned tracker rows that carry a worker or manager comment."""
     return notebook.commented_rows(_tables(spark, source_dir).feedback)
 
 
 def append_notes(spark: SparkSession, source_dir: str, day: dt.date = WRITE_BACK_DAY) -> DataFrame:
+    """The note lines each commented row adds to a log on ``day``."""
     return notebook.append_notes(_tables(spark, source_dir).feedback, day)
 
 
 def customer_name_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each commented row matched to one customer by name, with its match status."""
     t = _tables(spark, source_dir)
     return notebook.customer_name_match(t.feedback, t.accounts)
 
@@ -305,31 +340,38 @@ def churned_plan(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_D
 
 
 def team_subtotals(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per team sums over the stored plan's detail rows."""
     return plan.team_subtotals(_plan_details(spark, source_dir, as_of))
 
 
 def detail_rows(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The detail rows of the stored plan, whatever the customer names look like."""
     stored = monthly_plan(spark, source_dir, as_of)
     return layout.detail_rows(stored).select("customer_id", "team_id", "forecast_total")
 
 
 def report_order(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The stored plan's rows numbered in reading order."""
     return layout.report_order(monthly_plan(spark, source_dir, as_of))
 
 
 def report_labels(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Captions of the plan's summary rows and the report's period labels."""
     return layout.report_labels(monthly_plan(spark, source_dir, as_of), as_of)
 
 
 def forecast_base(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The recurring forecast part of each plan customer."""
     return _plan_details(spark, source_dir, as_of).select("customer_id", "is_legal", "overdue_count", "fee", "forecast_base")
 
 
 def forecast_extra(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The one-off forecast part of each plan customer."""
     return _plan_details(spark, source_dir, as_of).select("customer_id", "forecast_extra")
 
 
 def forecast_total(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The total forecast of each plan customer."""
     return _plan_details(spark, source_dir, as_of).select("customer_id", "forecast_total")
 
 
@@ -355,12 +397,14 @@ def past_month_tracker(spark: SparkSession, source_dir: str, as_of: dt.date = PA
 
 
 def tracker_population(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Customers the tracker shows, and which rule admits each."""
     t = _tables(spark, source_dir)
     totals = receipts.receipt_totals(receipts.month_receipts(t.receipts, as_of))
     return tracker.tracker_population(t.accounts, t.agreements, totals)
 
 
 def sign_split(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Tracker customers assigned to the positive or negative section."""
     t = _tables(spark, source_dir)
     totals = receipts.receipt_totals(receipts.month_receipts(t.receipts, as_of))
     population = tracker.tracker_population(t.accounts, t.agreements, totals)
@@ -370,6 +414,7 @@ def sign_split(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DAT
 
 
 def plan_lookup(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Each tracker customer with the stored plan's rounded forecast and remarks."""
     details = _plan_details(spark, source_dir, as_of)
     t = _tables(spark, source_dir)
     totals = receipts.receipt_totals(receipts.month_receipts(t.receipts, as_of))
@@ -378,16 +423,19 @@ def plan_lookup(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DA
 
 
 def remaining_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """What is left to collect from each tracker customer."""
     return layout.detail_rows(collection_tracker(spark, source_dir, as_of)).select(
         "customer_id", "forecast", "paid_team", "remaining"
     )
 
 
 def grand_total(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per tracker section, the totals over its customers."""
     return tracker.section_totals(collection_tracker(spark, source_dir, as_of))
 
 
 def report_projection(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The tracker in reading layout, with blank comment columns for staff."""
     return layout.report_projection(collection_tracker(spark, source_dir, as_of))
 
 
@@ -422,49 +470,58 @@ def _scorecard_rows(spark: SparkSession, source_dir: str, as_of: dt.date) -> Dat
 
 
 def collections_by_kind(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per reporting team, positive-section team collections by agreement kind."""
     run = _tracker_run(spark, source_dir, as_of)
     return scorecard.collections_by_kind(run.stored_tracker(as_of), run.tables.teams)
 
 
 def due_follow_ups(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """This month's follow-ups of customers with a known team and an agreement."""
     t = _tables(spark, source_dir)
     return scorecard.due_follow_ups(t.follow_ups, t.accounts, t.teams, t.agreements, as_of)
 
 
 def expected_collections(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per team, the follow-up amounts expected this month, net of VAT."""
     t = _tables(spark, source_dir)
     due = scorecard.due_follow_ups(t.follow_ups, t.accounts, t.teams, t.agreements, as_of)
     return scorecard.expected_collections(due, current_vat(t.vat_rates))
 
 
 def team_targets(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Each team's target for the month, by its target slot."""
     t = _tables(spark, source_dir)
     return scorecard.team_targets(t.monthly_targets, t.teams, as_of)
 
 
 def projected_collections(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per reporting team, collected so far and the projection."""
     rows = _scorecard_rows(spark, source_dir, as_of).where(F.col("row_kind") == "team")
     return scorecard.projected_collections(rows)
 
 
 def target_attainment(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per reporting team, collected and projected as fractions of the target."""
     rows = _scorecard_rows(spark, source_dir, as_of).where(F.col("row_kind") == "team")
     return scorecard.target_attainment(rows)
 
 
 def implementation_subtotal(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The scorecard's sum row over the teams in implementation."""
     return _scorecard_rows(spark, source_dir, as_of).where(F.col("row_kind") == "implementation").drop(
         "row_kind", "team_id", "team"
     )
 
 
 def collections_total(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The scorecard's department row."""
     return _scorecard_rows(spark, source_dir, as_of).where(F.col("row_kind") == "collections").drop(
         "row_kind", "team_id", "team"
     )
 
 
 def append_summary_rows(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Scorecard team rows and summary rows in one table, aligned by name."""
     run = _tracker_run(spark, source_dir, as_of)
     card = run.scorecard(as_of)
     team_rows = card.where(F.col("row_kind") == "team")
@@ -473,6 +530,7 @@ def append_summary_rows(spark: SparkSession, source_dir: str, as_of: dt.date = R
 
 
 def format_measures(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Scorecard values as display text."""
     return scorecard.format_measures(_scorecard_rows(spark, source_dir, as_of))
 
 
