@@ -49,21 +49,3 @@ def feedback_ingest(spark: SparkSession, folder: str, extensions: Sequence[str]
         .csv(folder)
         .select("*", F.col("_metadata.file_name").alias("source_file"))
     )
-
-
-def write_returned_files(feedback: DataFrame, folder: str) -> None:
-    """Write feedback rows back out as returned files, one per source_file.
-
-    The inverse of :func:`feedback_ingest`, for round trips: each file gets a
-    header row, and fields with quotes or line breaks are quoted.
-    """
-    (
-        feedback.repartition("source_file")
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .partitionBy("source_file")
-        .csv(folder)
-    )
