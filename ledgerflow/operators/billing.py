@@ -22,7 +22,7 @@ AGREEMENT_TERMS = ("agreement_id", "customer_id", "started_at", "eom_terms", "cr
 
 def agreement_instalments(agreements: DataFrame, instalments: DataFrame, how: str = "inner") -> DataFrame:
     """Billing lines with their agreement's customer, credit and bonus terms."""
-    return instalments.join(agreements.select(*AGREEMENT_TERMS), "agreement_id", how)
+    return balanced_join(instalments, agreements.select(*AGREEMENT_TERMS), "agreement_id", how)
 
 
 def _balance() -> Column:
@@ -131,7 +131,7 @@ def open_one_off_charges(instalments: DataFrame, policy: Policy = DEFAULT_POLICY
 def overdue_debt(agreements: DataFrame, instalments: DataFrame, as_of: dt.date) -> DataFrame:
     """Per agreement with lines: count and face amount of overdue fee lines."""
     terms = agreements.select("agreement_id", "eom_terms", "credit_days")
-    return instalments.join(terms, "agreement_id").groupBy("agreement_id").agg(*overdue_measures(as_of))
+    return balanced_join(instalments, terms, "agreement_id").groupBy("agreement_id").agg(*overdue_measures(as_of))
 
 
 def open_charge_remarks(instalments: DataFrame) -> DataFrame:
@@ -145,7 +145,9 @@ def open_charge_remarks(instalments: DataFrame) -> DataFrame:
 
 def billed_agreements(agreements: DataFrame, instalments: DataFrame) -> DataFrame:
     """Agreements that have billing lines, once each, with their stored currency."""
-    return agreements.join(instalments.select("agreement_id"), "agreement_id", "left_semi").select("agreement_id", "currency")
+    # Distinct keys first: partial aggregation collapses agreements with many lines.
+    billed = instalments.select("agreement_id").distinct()
+    return agreements.join(billed, "agreement_id", "left_semi").select("agreement_id", "currency")
 
 
 def agreement_window_totals(agreements: DataFrame, instalments: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:

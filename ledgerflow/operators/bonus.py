@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import divide_rounded, parse_percent
 from ledgerflow.operators.billing import window_columns, window_measures
+from ledgerflow.operators.skew import balanced_join
 from ledgerflow.schemas import MONEY
 
 
@@ -18,7 +19,7 @@ def bonus_window(agreements: DataFrame) -> DataFrame:
 def bonus_window_totals(agreements: DataFrame, instalments: DataFrame) -> DataFrame:
     """Per agreement with a window: fees paid and savings that fall in it (0 if none)."""
     windows = agreements.select("agreement_id", *window_columns()).where("has_window")
-    lines = instalments.join(windows.select("agreement_id", "window_start", "window_end"), "agreement_id")
+    lines = balanced_join(instalments, windows.select("agreement_id", "window_start", "window_end"), "agreement_id")
     sums = lines.groupBy("agreement_id").agg(*window_measures())
     return windows.join(sums, "agreement_id", "left").select(
         "agreement_id",

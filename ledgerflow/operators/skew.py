@@ -21,10 +21,11 @@ from ledgerflow.sources.store import materialize
 HOT_ROWS = 1_000_000
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys of ``big`` with more than ``hot_rows`` rows, stored once (a tiny table)."""
+def hot_keys(big: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
+    """Keys of ``big`` with more than ``hot_rows`` rows (default HOT_ROWS), stored once."""
+    limit = HOT_ROWS if hot_rows is None else hot_rows
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return materialize(counts.where(F.col("_rows") > hot_rows).select(key))
+    return materialize(counts.where(F.col("_rows") > limit).select(key))
 
 
 def balanced_join(
@@ -32,7 +33,7 @@ def balanced_join(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """``big`` joined to ``lookup`` (at most one row per key) on ``key``.
