@@ -84,3 +84,9 @@ def test_balanced_join_equals_plain_join_with_hot_keys(spark):
         got = sorted(map(tuple, balanced_join(big, lookup, "k", how, hot_rows=2).collect()))
         want = sorted(map(tuple, big.join(lookup, "k", how).collect()))
         assert got == want
+
+
+def test_aggregations_stay_hash_based(spark, small_dir):
+    for query in (jobs.monthly_receipts, jobs.overdue_debt, jobs.month_payers, jobs.expected_collections):
+        plan = formatted(query(spark, small_dir))
+        assert "SortAggregate" not in plan, query.__name__
