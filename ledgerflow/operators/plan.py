@@ -162,9 +162,9 @@ def plan_details(
             *[c for c in customers.columns if c not in ("bonus_due", "special_due", "overdue_count", "overdue_amount")],
             *agreement_values,
         )
-        .join(F.broadcast(team_names(tables.teams)), "team_id", "left")
-        .join(F.broadcast(code_labels(tables.codes, "agreement_kind", "kind_id", "kind")), "kind_id", "left")
-        .join(F.broadcast(code_labels(tables.codes, "payment_method", "method_id", "payment_method")), "method_id", "left")
+        .join(team_names(tables.teams), "team_id", "left")
+        .join(code_labels(tables.codes, "agreement_kind", "kind_id", "kind"), "kind_id", "left")
+        .join(code_labels(tables.codes, "payment_method", "method_id", "payment_method"), "method_id", "left")
         .join(legal_cases_by_customer(tables.legal_cases), "customer_id", "left")
         .join(notes, "customer_id", "left")
     )

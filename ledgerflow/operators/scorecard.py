@@ -83,7 +83,7 @@ def due_follow_ups(follow_ups: DataFrame, accounts: DataFrame, teams: DataFrame,
 
     Any customer status counts; several agreements count once (semi join).
     """
-    customers = accounts.select("customer_id", "team_id").join(F.broadcast(teams.select("team_id")), "team_id", "left_semi")
+    customers = accounts.select("customer_id", "team_id").join(teams.select("team_id"), "team_id", "left_semi")
     return (
         follow_ups.where(in_month(F.col("follow_up_at"), as_of))
         .join(customers, "customer_id")
@@ -113,7 +113,7 @@ def team_targets(monthly_targets: DataFrame, teams: DataFrame, as_of: dt.date, p
     ).select(F.col("slot").cast("int").alias("target_slot"), F.col("target").cast(MONEY).alias("target"))
     # Rows of one (year, month) are copies of each other, so any one will do.
     one_per_slot = long_form.groupBy("target_slot").agg(F.max("target").alias("target"))
-    return teams.select("team_id", "target_slot").join(F.broadcast(one_per_slot), "target_slot", "left").select(
+    return teams.select("team_id", "target_slot").join(one_per_slot, "target_slot", "left").select(
         "team_id", "target_slot", "target"
     )
 
@@ -165,7 +165,7 @@ def implementation_subtotal(team_rows_df: DataFrame, teams: DataFrame, with_proj
         "collected",
         "target",
     )
-    flagged = team_rows_df.join(F.broadcast(teams.where("in_implementation").select("team_id")), "team_id", "left_semi")
+    flagged = team_rows_df.join(teams.where("in_implementation").select("team_id"), "team_id", "left_semi")
     return flagged.agg(*_sum_row(measures)).select("*", *_ratios(with_projection))
 
 
@@ -179,7 +179,7 @@ def collections_total(
     """The department row: collection fees by kind, other measures from team rows."""
     kinds = (
         _positive_details(tracker)
-        .join(F.broadcast(reporting_teams(teams, policy).select("team_id")), "team_id", "left_semi")
+        .join(reporting_teams(teams, policy).select("team_id"), "team_id", "left_semi")
         .agg(*_kind_sums("paid_collection", policy))
         .withColumn("collected", sum((F.col(c) for c in KIND_COLUMNS), F.lit(0)).cast("long"))
     )

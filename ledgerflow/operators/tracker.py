@@ -142,9 +142,9 @@ def tracker_details(
         .join(totals, "customer_id", "left")
         .where(is_active | paid_inactive)
         .withColumn("team_id", F.coalesce("_own_team", "receipt_team_id"))
-        .join(F.broadcast(team_names(tables.teams)), "team_id", "left")
-        .join(F.broadcast(code_labels(tables.codes, "agreement_kind", "kind_id", "kind")), "kind_id", "left")
-        .join(F.broadcast(code_labels(tables.codes, "payment_method", "method_id", "payment_method")), "method_id", "left")
+        .join(team_names(tables.teams), "team_id", "left")
+        .join(code_labels(tables.codes, "agreement_kind", "kind_id", "kind"), "kind_id", "left")
+        .join(code_labels(tables.codes, "payment_method", "method_id", "payment_method"), "method_id", "left")
         .join(legal_cases_by_customer(tables.legal_cases), "customer_id", "left")
         .join(chosen, "customer_id", "left")
         .join(plan, "customer_id", "left")
