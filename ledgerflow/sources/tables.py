@@ -30,9 +30,15 @@ def _declared(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Scan ``<source_dir>/<table>.parquet`` as the declared schema."""
+    """Scan ``<source_dir>/<table>.parquet`` with the declared schema.
+
+    The schema is given to the reader, so no file footer is read on the
+    driver to infer it; a column the files lack reads as NULL. Tables whose
+    stored types may differ from the declared ones are checked by
+    :func:`source_load`, which reads them as stored.
+    """
     path = os.path.join(source_dir, f"{table}.parquet")
-    return _declared(spark.read.parquet(path), table)
+    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
 
 
 class Tables:
