@@ -324,9 +324,8 @@ def customer_name_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _plan_details(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
-    run = ReportRun(spark, source_dir)
-    run.store_plan(as_of, ACTIVE)
-    return run.stored_plan_details(as_of)
+    """The active plan's detail rows, computed (not stored) for building blocks."""
+    return plan.monthly_plan_details(_tables(spark, source_dir), as_of)
 
 
 def monthly_plan(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
