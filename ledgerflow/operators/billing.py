@@ -77,10 +77,12 @@ def overdue_measures(as_of: dt.date) -> list[Column]:
 
 
 def remarks_measure() -> Column:
-    """Remarks of open one-off lines joined by ', ' in instalment_id order."""
-    entry = F.when(is_open_one_off() & F.col("remark").isNotNull(), F.struct("instalment_id", "remark"))
-    ordered = F.array_sort(F.collect_list(entry))
-    return F.when(F.size(ordered) > 0, F.array_join(F.transform(ordered, lambda e: e["remark"]), ", ")).alias("remarks")
+    """Remarks of open one-off lines joined by ', ' in instalment_id order.
+
+    Expects rows already limited to open one-off lines; NULL remarks are
+    skipped and a group without any remark gives NULL.
+    """
+    return F.expr("listagg(remark, ', ') WITHIN GROUP (ORDER BY instalment_id)").alias("remarks")
 
 
 def window_columns() -> list[Column]:
@@ -168,8 +170,12 @@ def agreement_window_totals(agreements: DataFrame, instalments: DataFrame, as_of
 
 def null_defaults(agreements: DataFrame, instalments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Agreements with their open charges and remarks, missing values as 0 and ''."""
-    totals = instalments.groupBy("agreement_id").agg(*one_off_measures(policy), remarks_measure())
-    return agreements.select("agreement_id", "monthly_fee").join(totals, "agreement_id", "left").select(
+    totals = instalments.groupBy("agreement_id").agg(*one_off_measures(policy))
+    return (
+        agreements.select("agreement_id", "monthly_fee")
+        .join(totals, "agreement_id", "left")
+        .join(open_charge_remarks(instalments), "agreement_id", "left")
+    ).select(
         "agreement_id",
         F.coalesce("monthly_fee", F.lit(0).cast(MONEY)).cast(MONEY).alias("monthly_fee"),
         F.coalesce("bonus_due", F.lit(0).cast(MONEY)).cast(MONEY).alias("bonus_due"),

@@ -158,10 +158,7 @@ def note_changes(matched: DataFrame, feedback: DataFrame, day: dt.date) -> DataF
         ),
     )
     return lines.groupBy("customer_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("row_id", "appended"))), lambda e: e["appended"]),
-            "",
-        ).alias("appended"),
+        F.expr("listagg(appended, '') WITHIN GROUP (ORDER BY row_id)").alias("appended"),
         F.max_by("action_date", F.when(F.col("action_date").isNotNull(), F.col("row_id"))).alias("action_date"),
     )
 
