@@ -209,3 +209,14 @@ def note_write_back(follow_ups: DataFrame, feedback: DataFrame, matched: DataFra
         .otherwise(F.col("notes"))
         .alias("notes"),
     )
+
+
+def unapplied_feedback(feedback: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Commented rows a write-back cannot apply: ambiguous or unmatched names.
+
+    Staff need these back with the file they came from, to correct the
+    customer name and resend.
+    """
+    matched = customer_name_match(feedback, accounts).where(F.col("match_status").isin(AMBIGUOUS, UNMATCHED))
+    rows = commented_rows(feedback).select("row_id", "customer_name", "source_file").dropDuplicates(["row_id"])
+    return matched.join(rows, "row_id").select("row_id", "customer_name", "source_file", "match_status")

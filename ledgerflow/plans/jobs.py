@@ -546,3 +546,9 @@ def recipient_digest(spark: SparkSession, source_dir: str, as_of: dt.date = REPO
 def late_receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per paid month and customer, the late-booked amounts a month-end tracker missed."""
     return receipts.late_receipt_totals(_tables(spark, source_dir).receipts)
+
+
+def unapplied_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commented feedback rows whose customer name is ambiguous or unmatched, with their file."""
+    t = _tables(spark, source_dir)
+    return notebook.unapplied_feedback(t.feedback, t.accounts)
