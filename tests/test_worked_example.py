@@ -130,3 +130,35 @@ def test_past_month_scorecard_layout(spark, example):
         "attainment",
     ]
     assert card.count() == 5
+
+
+def write_returned_file(path, rows):
+    import csv
+
+    with open(path, "w", newline="", encoding="utf-8") as handle:
+        writer = csv.writer(handle)
+        writer.writerow(["row_id", "customer_name", "worker", "worker_comment", "manager", "manager_comment", "action_date"])
+        writer.writerows(rows)
+
+
+def test_note_write_back_from_returned_files(spark, example, tmp_path):
+    from ledgerflow.plans.reports import ReportRun
+
+    folder = tmp_path / "returned"
+    folder.mkdir()
+    # Made-up staff comments on returned trackers; a line break inside a comment.
+    write_returned_file(folder / "amber.csv", [[1, "Acme", "W", "called\ntwice", "M", "ok", "2016-08-25"], [3, "Acm", "W", "hi", "M", "", ""]])
+    write_returned_file(folder / "beryl.csv", [[5, "Birch", "W", "", "M", "", "2016-08-27"], [7, "birch", "W", "late", "M", "", ""]])
+    write_returned_file(folder / "notes.txt", [[9, "Acme", "W", "ignored", "M", "", ""]])
+    run = ReportRun(spark, example)
+    got = {r.customer_id: r for r in run.write_back_notes(str(folder), dt.date(2016, 8, 20), "v1").collect()}
+    assert got[1].notes == (
+        "01/05/16 a 01/06/16 b 01/07/16 c 01/08/16 d"
+        "\n20/08/2016 - W : called\ntwice\n20/08/2016 - M : ok"
+    )
+    assert got[1].follow_up_at == dt.datetime(2016, 8, 25)
+    assert got[3].notes == "no date\n20/08/2016 - W : late"
+    assert got[3].follow_up_at == dt.datetime(2016, 8, 25)
+    assert got[4].notes is None and set(got) == {1, 3, 4}
+    statuses = {r.row_id: r.match_status for r in spark.read.parquet(f"{run.store}/feedback_matches/v1").collect()}
+    assert statuses == {1: "exact", 3: "ambiguous", 7: "substring"}
