@@ -30,10 +30,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def store_for(spark: SparkSession, source_dir: str) -> str:
-    """The report store belonging to one source data set."""
+    """The report store belonging to one source data set.
+
+    It lies under ``spark.ledgerflow.store`` when the session sets it (for
+    example to keep separate deployments apart), else under the shared
+    checkpoint folder.
+    """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(source_dir)) or "data"
-    return f"{shared_root(spark)}/ledgerflow-store/{name}-{tag}"
+    root = spark.conf.get("spark.ledgerflow.store", None) or f"{shared_root(spark)}/ledgerflow-store"
+    return f"{root.rstrip('/')}/{name}-{tag}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
