@@ -85,3 +85,28 @@ def test_local_currency_fee_only_converts_exact_code(spark):
     df = spark.createDataFrame([(D(10), "USD"), (D(10), "usd"), (None, "USD"), (D(10), None)], "f decimal(18,4), c string")
     got = [r.v for r in df.select(money.local_currency_fee(F.col("f"), F.col("c")).alias("v")).collect()]
     assert got == [D(40), D(10), D(0), D(10)]
+
+
+def test_display_formats(spark):
+    from ledgerflow.functions import formatting
+
+    df = spark.createDataFrame(
+        [(1234567, D("0.7939")), (-1234, D("0.0050")), (0, D("1.2345")), (None, None)], "a bigint, r decimal(9,4)"
+    )
+    got = [
+        (row.a, row.p)
+        for row in df.select(
+            formatting.whole_amount_text(F.col("a")).alias("a"), formatting.percent_text(F.col("r")).alias("p")
+        ).collect()
+    ]
+    assert got == [("1,234,567", "79%"), ("-1,234", "1%"), ("0", "123%"), (None, None)]
+    assert formatting.month_label(dt.date(2016, 8, 15)) == "8-2016"
+    assert formatting.day_label(dt.date(2016, 8, 5)) == "5-8-2016"
+
+
+def test_summary_captions(spark):
+    from ledgerflow.functions import formatting
+
+    df = spark.createDataFrame([("team_total", "Amber"), ("team_total", None), ("grand_total", None)], "k string, t string")
+    got = [r.c for r in df.select(formatting.summary_caption(F.col("k"), F.col("t")).alias("c")).collect()]
+    assert got == [formatting.TEAM_TOTAL_CAPTION + "Amber", formatting.TEAM_TOTAL_CAPTION, formatting.GRAND_TOTAL_CAPTION]
