@@ -9,6 +9,11 @@ trackers into the customers' note logs.
 Every operator is a lazy ``DataFrame -> DataFrame`` or ``Column -> Column``
 function built from Spark's own expressions, so Catalyst prunes columns,
 pushes month filters to the Parquet scan and plans the joins.
+
+Subpackages: ``functions`` (column expressions), ``operators`` (DataFrame
+operators and the reports), ``sources`` (table readers, the report store,
+returned files, extracts), ``plans`` (layout, report runs, jobs) and
+``streaming`` (live paid totals). ``python -m ledgerflow`` runs one job.
 """
 
 from ledgerflow.policy import DEFAULT_POLICY, Policy
