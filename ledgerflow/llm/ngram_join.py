@@ -5,9 +5,9 @@ the shingles are hashed into more segments than that, the sets agree in at least
 one. Each set is indexed by its subset in every segment; where subsets would be
 short, fewer segments are indexed with all their one-deletion neighbours instead.
 
-Sets that share an index entry are compared in two steps: first each with one set
-of its entry; then, within entries whose sets are not all connected yet, those
-still apart, unless their parity sketches already rule a link out.
+Sets that share an index entry are compared in two steps: first each with the
+closest of its entries' first sets; then, within entries whose sets are not all
+connected yet, those still apart, unless parity sketches already rule a link out.
 """
 
 from __future__ import annotations
@@ -32,6 +32,19 @@ SHORT = 3
 SKETCH_BITS = 2048
 #: Index entries that one task sorts at a time, about.
 ENTRIES_PER_TASK = 2_000_000
+#: Sets of index entries, with their sketches, that one task compares at a time, about.
+ROWS_PER_TASK = 200_000
+
+
+def pack(entries: np.ndarray) -> bytes:
+    """The upper 40 bits of each index entry. Entries that fall together only cost a comparison."""
+    return (entries >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return out.view(np.int64).ravel()
 
 
 @cache
@@ -66,7 +79,7 @@ def index_entries(shingles: np.ndarray) -> np.ndarray:
             which = np.flatnonzero(subset)
             subset = subset[which]
         found.append(words.mix(subset + words.mix((which + (k << 32) + 1).astype(np.uint64))))
-    return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -92,7 +105,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     s = words.shingles(hashes[a:b])
                     set_id = int(np.bitwise_xor.reduce(words.mix(s + np.uint64(len(s)))).view(np.int64)) if len(s) else None
-                    rows.append((len(s), set_id, index_entries(s).tobytes(), sketch(s).tobytes()))
+                    rows.append((len(s), set_id, pack(index_entries(s)), sketch(s).tobytes()))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "n_shingles", "set_id", "entries", "sketch"])
 
@@ -101,27 +114,30 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
-    """entry, set_id, first (smallest set_id of the entry), n (its sets), for entries that several sets have."""
+    """entry, set_id, first (smallest set_id of the entry) and n (its sets), for entries that several sets have."""
     total = sets.agg(F.sum(F.octet_length("entries"))).head()[0] or 0
-    tasks = total // 8 // ENTRIES_PER_TASK + 1
-    parts = max(tasks, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(total // 5 // ENTRIES_PER_TASK + 1, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = [np.frombuffer(e, np.uint64) for e in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(e) for e in entries])
-            entries = np.concatenate(entries)
-            order = np.lexsort((ids, entries % np.uint64(parts)))
-            ids, entries = ids[order], entries[order]
-            part = (entries % np.uint64(parts)).astype(np.int64)
+            ids, fresh = np.unique(batch.column(0).to_numpy(), return_index=True)
+            entries = [unpack(e) for e in batch.column(1).take(pa.array(fresh)).to_pylist()]
+            owner = np.repeat(np.arange(len(ids)), [len(e) for e in entries])
+            entries = np.concatenate([np.empty(0, np.int64), *entries])
+            part = entries % parts
+            order = np.argsort(part, kind="stable")
+            part, owner, packed = part[order], owner[order], (entries[order] << 24).view(np.uint64)
             used = np.flatnonzero(np.diff(part, prepend=-1))
-            ends = np.append(used[1:], len(part))
-            packed = [np.unique(np.stack((entries[a:b], ids[a:b].view(np.uint64)), 1), axis=0).tobytes() if b - a > 1 else np.stack((entries[a:b], ids[a:b].view(np.uint64)), 1).tobytes() for a, b in zip(used, ends, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(part[used]), pa.array(packed, pa.binary())], names=["part", "packed"])
+            rows = []
+            for a, b in zip(used, np.append(used[1:], len(part)), strict=True):
+                first = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
+                rows.append((ids[owner[a:b][first]].tobytes(), np.diff(first, append=b - a).astype(np.uint32).tobytes(), pack(packed[a:b])))
+            columns = list(zip(*rows, strict=True)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(part[used]), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "ids", "counts", "entries"])
 
     def group(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table.column("packed").to_pylist()), np.uint64).reshape(-1, 2)
-        entry, set_id = rows[:, 0], rows[:, 1].view(np.int64)
+        ids, counts, entry = (b"".join(table.column(c).to_pylist()) for c in ("ids", "counts", "entries"))
+        set_id, entry = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32)), unpack(entry)
         order = np.lexsort((set_id, entry))
         entry, set_id = entry[order], set_id[order]
         fresh = np.append(True, (entry[1:] != entry[:-1]) | (set_id[1:] != set_id[:-1]))
@@ -130,14 +146,15 @@ def shared_entries(sets: DataFrame) -> DataFrame:
         n = np.diff(starts, append=len(entry))
         first, n = np.repeat(set_id[starts], n), np.repeat(n, n)
         kept = n > 1
-        return pa.table({"entry": entry[kept].view(np.int64), "set_id": set_id[kept], "first": first[kept], "n": n[kept]})
+        return pa.table({"entry": entry[kept], "set_id": set_id[kept], "first": first[kept], "n": n[kept]})
 
-    dealt = sets.where("set_id is not null and n_shingles >= 4").select("set_id", "entries").mapInArrow(deal, "part long, packed binary")
+    dealt = sets.where("set_id is not null and n_shingles >= 4").select("set_id", "entries")
+    dealt = dealt.mapInArrow(deal, "part long, ids binary, counts binary, entries binary")
     return dealt.repartition(parts, "part").groupBy("part").applyInArrow(group, "entry long, set_id long, first long, n long")
 
 
 def not_ruled_out(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) that sizes and parity sketches leave open."""
+    """The pairs (a, b) that sizes and parity sketches leave open, with the number of bits that differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,10 +162,11 @@ def not_ruled_out(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
                 x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(batch), -1) for i in (4, 5))
                 differing = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
                 keep = may_link(batch.column(2).to_numpy(), batch.column(3).to_numpy(), differing)
-                yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], names=["a", "b"])
+                columns = [*batch.columns[:2], pa.array(differing)]
+                yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in columns], names=["a", "b", "differing"])
 
     sides = [sketches.select(F.col("set_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long, differing long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -170,24 +188,33 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def still_apart(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one index entry that are not connected yet and that the sketches leave open."""
+    """Pairs (a, b) of one index entry that are not connected yet and that the sketches leave open.
+
+    Entries of two sets are left out: their only pair has been looked at.
+    """
+    large = shared.where("n > 2").select("entry", "set_id")
+    parts = max(large.count() // ROWS_PER_TASK + 1, int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, label, size = (table.column(c).to_numpy() for c in ("set_id", "label", "n_shingles"))
+        table = table.sort_by("entry")
+        entry, ids, label, size = (table.column(c).to_numpy() for c in ("entry", "set_id", "label", "n_shingles"))
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        ends = np.searchsorted(entry, entry, side="right")
         found = [np.empty((0, 2), np.int64)]
-        for i in range(len(ids) - 1):
-            other = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
+        for i in np.flatnonzero(ends > np.arange(len(ids)) + 1):
+            other = i + 1 + np.flatnonzero(label[i + 1 : ends[i]] != label[i])
             other = other[may_link(size[i], size[other], np.abs(size[i] - size[other]))]
-            other = other[may_link(size[i], size[other], np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1, dtype=np.int64))]
-            found.append(np.stack((np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])), 1))
-        pairs = np.concatenate(found)
+            if len(other):
+                other = other[may_link(size[i], size[other], np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1, dtype=np.int64))]
+                found.append(np.stack((np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])), 1))
+        pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    labelled = shared.where("n > 2").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    labelled = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("entry")
-    rows = labelled.join(mixed, "entry").join(sketches, "set_id").select("entry", "set_id", "label", "n_shingles", "sketch")
-    return rows.groupBy("entry").applyInArrow(compare, "a long, b long").distinct()
+    rows = labelled.join(mixed, "entry").join(sketches, "set_id")
+    rows = rows.select(F.pmod("entry", F.lit(parts)).alias("part"), "entry", "set_id", "label", "n_shingles", "sketch")
+    return rows.repartition(parts, "part").groupBy("part").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,15 +231,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = stored(shared_entries(sets))
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs)
         used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         firsts = ids.join(used, "set_id").select("set_id", F.col("first_key").alias(key))
         return stored(verified(pairs, docs.select(key, F.col(text).alias("text")).join(firsts, key).select("set_id", "text")))
 
     stars = shared.where("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    near = links(not_ruled_out(stars, sketches))
+    stars = stored(not_ruled_out(stars, sketches))
+    closest = stars.groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a")).select("a", "b")
+    near = links(closest)
     labels = connect(near)
-    more = links(still_apart(shared, labels, sketches))
+    sides = [labels.select(F.col("set_id").alias(s), F.col("label").alias(f"label_{s}")) for s in "ab"]
+    others = stars.join(sides[0], "a", "left").join(sides[1], "b", "left")
+    others = others.where("coalesce(label_a, a) <> coalesce(label_b, b)").select("a", "b")
+    others = others.union(still_apart(shared, labels, sketches)).distinct().join(closest, ["a", "b"], "left_anti")
+    more = links(stored(others))
     labels = connect(near.union(more))
     named = ids.select("set_id", "first_key").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     component = named.groupBy("label").agg(F.min("first_key").alias("component_id"))

@@ -79,4 +79,5 @@ def shingles(hashes: np.ndarray, size: int = 5) -> np.ndarray:
     total = np.full(len(hashes) - count + 1, count, np.uint64)
     for i in range(count):
         total = total * np.uint64(STEP) + hashes[i : len(hashes) - count + 1 + i]
-    return np.unique(mix(total))
+    values = np.sort(mix(total))
+    return values[np.append(True, values[1:] != values[:-1])]
