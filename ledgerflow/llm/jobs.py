@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontamination, languages, ngram_join
+from ledgerflow.llm import bpe, credentials, decontamination, language_model, languages, ngram_join
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -69,3 +69,13 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item and how similar the passage is."""
     return decontamination.find_leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document, by a model that a tenth of the documents (held_out) had no part in."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = languages.id_remainder("doc_id", 10) == 0
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
