@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontamination, language_model, languages, ngram_join
+from ledgerflow.llm import bpe, credentials, decontamination, language_model, languages, ngram_join, order_minhash
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -79,3 +79,24 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose second half comes from the next document, and how alike they are."""
+    docs = read(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = order_minhash.with_fingerprint(docs).withColumn("own", F.struct("text", "fingerprint"))
+    rows = order_minhash.with_next(rows.select("doc_id", "own"), "doc_id", "own", "next")
+    text, size = F.col("own.text"), F.length("own.text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "own.fingerprint", F.col("next.fingerprint").alias("next_fingerprint"), edited.alias("edited"))
+    rows = order_minhash.with_fingerprint(rows, "edited", "edited_fingerprint")
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        order_minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
