@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontamination, language_model, languages, ngram_join, order_minhash
+from ledgerflow.llm import bpe, credentials, decontamination, html_text, language_model, languages, licences, ngram_join, order_minhash
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -100,3 +100,16 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         order_minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, source_dir, "pages").select("page_id", "url", "html")
+    texts = html_text.extract(pages, html_text.templates(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a licence notice, with the licence's family."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    return licences.find(docs, licences.fit(docs))

@@ -57,18 +57,27 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of all texts, and where each text's words begin (one more entry at the end). Null: no words."""
+    hashes, start, bounds = located_words(texts)[:3]
+    return hashes, np.searchsorted(start, bounds)
+
+
+def located_words(texts: pa.Array, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word, where each text begins (one more entry at the end), and all bytes.
+
+    `space` tells for each byte whether it separates words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
-        return np.empty(0, np.uint64), np.zeros(1, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint8)
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    inside = np.concatenate(([False], ~SPACE[data], [False]))
+    inside = np.concatenate(([False], ~space[data], [False]))
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return hash_spans(data, start, end), np.searchsorted(start, bounds)
+    return hash_spans(data, start, end), start, bounds, data
 
 
 def shingles(hashes: np.ndarray, size: int = 5) -> np.ndarray:
