@@ -15,7 +15,9 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(values: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """(start, length) of consecutive rows with about `most` bytes in `values`."""
+    """(start, length) of consecutive rows with about `most` bytes in `values`, or in its first field."""
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     size = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(values):

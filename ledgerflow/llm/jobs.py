@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontamination, html_text, language_model, languages, licences, ngram_join, order_minhash
+from ledgerflow.llm import bpe, credentials, decontamination, html_text, language_model, languages, licences, ngram_join, order_minhash, repeats
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -113,3 +113,9 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a licence notice, with the licence's family."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     return licences.find(docs, licences.fit(docs))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier: how much was removed, and a digest of what stays."""
+    kept = repeats.remove_repeats(read(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
 from ledgerflow.llm.batches import slices
+from ledgerflow.llm.bloom import Filter
 from ledgerflow.llm.storage import stored
 
 #: Level q stands for counts from LEVEL_BASE ** (q - 1).
@@ -91,36 +92,6 @@ def counted(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInArrow(run, schema).groupBy("part", "kind").applyInArrow(add, schema)
 
 
-@dataclass
-class Filter:
-    """A Bloom filter in equal segments; an n-gram's entries all lie in the segment of its hash."""
-
-    bits: np.ndarray
-    segments: int
-
-    def places(self, grams: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
-        """Places of the entries (n-gram, level) within their segment, one for each probe."""
-        mixed = words.mix(grams + np.asarray(level).astype(np.uint64) * np.uint64(words.BASE))
-        size = np.uint64(len(self.bits) * 8 // self.segments)
-        for i in range(PROBES):
-            yield ((mixed & np.uint64(0xFFFFFFFF)) + np.uint64(i) * (mixed >> np.uint64(32))) % size
-
-    def level(self, grams: np.ndarray) -> np.ndarray:
-        """The stored level of each n-gram, by probing level after level; 0 if it isn't stored."""
-        grams, back = np.unique(grams, return_inverse=True)
-        found, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
-        while len(alive):
-            offset = grams[alive] % np.uint64(self.segments) * np.uint64(len(self.bits) * 8 // self.segments)
-            held = np.ones(len(alive), bool)
-            for place in self.places(grams[alive], level):
-                place = place + offset
-                held &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            alive = alive[held]
-            found[alive] = level
-            level += 1
-        return found[back]
-
-
 @dataclass
 class Model:
     """tokens and vocabulary: all and distinct training tokens. words and counts: the frequent ones; rare: a table of the rest."""
@@ -160,7 +131,7 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     frequent = int(np.argmax(np.cumsum(number[WORD][::-1])[::-1] <= FREQUENT))
     segments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = max(64, -(int(entries[least]) * BITS_PER_ENTRY // -segments // -8 * -8) + 64)
-    blank = Filter(np.broadcast_to(np.uint8(0), size // 8 * segments), segments)
+    blank = Filter(np.broadcast_to(np.uint8(0), size // 8 * segments), segments, PROBES)
 
     def build(table: pa.Table) -> pa.Table:
         bits = np.zeros(size, np.uint8)
@@ -179,7 +150,7 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     lowest = int(np.ceil(LEVEL_BASE ** (frequent - 1) - 1e-9)) if frequent else 0
     known = table.where(F.col("n") >= lowest).toPandas().sort_values("word")
     total = sum(r["total"] for r in sizes if r["kind"] == WORD)
-    return Model(total, int(number[WORD].sum()), Filter(whole, segments), known["word"].to_numpy(), known["n"].to_numpy(), table.where(F.col("n") < lowest))
+    return Model(total, int(number[WORD].sum()), Filter(whole, segments, PROBES), known["word"].to_numpy(), known["n"].to_numpy(), table.where(F.col("n") < lowest))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:

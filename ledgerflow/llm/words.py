@@ -15,6 +15,7 @@ BASE, STEP = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1)
+EXACT = np.arange(1, 257, dtype=np.uint64)
 _powers: list[np.ndarray] = []
 
 
@@ -36,8 +37,8 @@ def powers() -> list[np.ndarray]:
     return _powers
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each span of bytes; spans are in order and don't overlap."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = LOWER) -> np.ndarray:
+    """Hash of each span of bytes. Starts and ends ascend; `values` gives each byte's value."""
     out = np.empty(len(start), np.uint64)
     up, down = powers()
     i = 0
@@ -46,10 +47,10 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
         first, last = start[i], end[j - 1]
         if last - first > CHUNK:  # one span longer than a chunk: its chunks' hashes, hashed in turn
             cuts = np.append(np.arange(first, last, CHUNK), last)
-            parts = hash_spans(data, cuts[:-1], cuts[1:])
+            parts = hash_spans(data, cuts[:-1], cuts[1:], values)
             out[i] = np.bitwise_xor.reduce(mix(parts + np.arange(1, len(parts) + 1, dtype=np.uint64)))
         else:
-            total = np.append(np.uint64(0), np.cumsum(LOWER[data[first:last]] * up[: last - first]))
+            total = np.append(np.uint64(0), np.cumsum(values[data[first:last]] * up[: last - first]))
             out[i:j] = (total[end[i:j] - first] - total[start[i:j] - first]) * down[start[i:j] - first]
         i = j
     return mix(out + (end - start).astype(np.uint64))
