@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
 from ledgerflow.llm.components import connect
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import narrowed, stored
 
 #: Similarity: 100 * intersection >= PERCENT * union.
 PERCENT = 80
@@ -232,8 +232,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def links(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        firsts = ids.join(used, "set_id").select("set_id", F.col("first_key").alias(key))
-        return stored(verified(pairs, docs.select(key, F.col(text).alias("text")).join(firsts, key).select("set_id", "text")))
+        firsts = stored(ids.select("set_id", F.col("first_key").alias(key)).join(used, "set_id"))
+        texts = narrowed(docs.select(key, F.col(text).alias("text")), firsts, key)
+        return stored(verified(pairs, texts.join(firsts, key).select("set_id", "text")))
 
     stars = shared.where("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     stars = stored(not_ruled_out(stars, sketches))

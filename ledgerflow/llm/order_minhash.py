@@ -95,8 +95,8 @@ def with_next(rows: DataFrame, key: str, value: str, output: str) -> DataFrame:
         return rows.withColumn(output, F.coalesce(F.lead(value).over(whole), first))
     width = max(1, (high - low + 1) * ROWS_PER_BLOCK // count)
     blocked = rows.withColumn("__block", F.floor((F.col(key) - low) / width))
-    firsts = blocked.groupBy("__block").agg(F.min_by(value, key).alias("__first"))
-    after = with_next(firsts, "__block", "__first", "__after").select(F.col("__block").alias("__own"), "__after")
+    firsts = blocked.groupBy(F.col("__block").alias("block")).agg(F.min_by(value, key).alias("first"))
+    after = with_next(firsts, "block", "first", "next").select(F.col("block").alias("__own"), F.col("next").alias("__after"))
     inside = blocked.withColumn(output, F.lead(value).over(Window.partitionBy("__block").orderBy(key)))
     joined = inside.join(after, (F.col("__block") == F.col("__own")) & F.col(output).isNull(), "left")
     return joined.select(*rows.columns, F.coalesce(output, "__after").alias(output))

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _folders: dict[str, str] = {}
 
@@ -39,3 +40,18 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{work_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+#: Keys are hashed to so many values for `narrowed`, which bounds what is broadcast.
+KEY_BUCKETS = 1 << 20
+
+
+def narrowed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that may have their `key` in `keys`: all that do, and few others.
+
+    Before a join of wide rows with few keys, this keeps the other rows from
+    being shuffled. Only hashes of the keys are broadcast, KEY_BUCKETS at most.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    wanted = keys.select(bucket.alias("__bucket")).distinct()
+    return rows.join(F.broadcast(wanted), bucket == F.col("__bucket"), "left_semi")
