@@ -41,7 +41,7 @@ def parse_percent(text: Column) -> Column:
     One trailing '%' (and the white space before it) is dropped after
     trimming; anything that is then not a plain decimal number is NULL.
     """
-    body = F.regexp_replace(F.trim(text), r"\s*%$", "")
+    body = F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), r"\s*%$", "")
     number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
     return F.when(body.rlike(number), body.try_cast(RATE))
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import bonus_window_end, credit_deadline, local_time
-from ledgerflow.operators.skew import balanced_join, hot_keys
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
 
@@ -22,7 +21,7 @@ AGREEMENT_TERMS = ("agreement_id", "customer_id", "started_at", "eom_terms", "cr
 
 def agreement_instalments(agreements: DataFrame, instalments: DataFrame, how: str = "inner") -> DataFrame:
     """Billing lines with their agreement's customer, credit and bonus terms."""
-    return balanced_join(instalments, agreements.select(*AGREEMENT_TERMS), "agreement_id", how)
+    return instalments.join(agreements.select(*AGREEMENT_TERMS), "agreement_id", how)
 
 
 def _balance() -> Column:
@@ -116,13 +115,14 @@ def agreement_line_totals(agreements: DataFrame, instalments: DataFrame, as_of:
     Agreements without lines get no row here.
     """
     terms = agreements.select("agreement_id", "eom_terms", "credit_days", *window_columns())
-    lines = balanced_join(instalments, terms, "agreement_id")
+    lines = instalments.join(terms, "agreement_id")
     sums = lines.groupBy("agreement_id").agg(
         *one_off_measures(policy),
         *overdue_measures(as_of),
         *window_measures(),
     )
-    return sums.join(open_charge_remarks(instalments), "agreement_id", "left")
+    remarked = instalments.join(agreements.select("agreement_id"), "agreement_id", "left_semi")
+    return sums.join(open_charge_remarks(remarked), "agreement_id", "left")
 
 
 def open_one_off_charges(instalments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -133,7 +133,7 @@ def open_one_off_charges(instalments: DataFrame, policy: Policy = DEFAULT_POLICY
 def overdue_debt(agreements: DataFrame, instalments: DataFrame, as_of: dt.date) -> DataFrame:
     """Per agreement with lines: count and face amount of overdue fee lines."""
     terms = agreements.select("agreement_id", "eom_terms", "credit_days")
-    return balanced_join(instalments, terms, "agreement_id").groupBy("agreement_id").agg(*overdue_measures(as_of))
+    return instalments.join(terms, "agreement_id").groupBy("agreement_id").agg(*overdue_measures(as_of))
 
 
 def open_charge_remarks(instalments: DataFrame) -> DataFrame:
@@ -159,11 +159,10 @@ def agreement_window_totals(agreements: DataFrame, instalments: DataFrame, as_of
     shuffle) put back on the lines by a join, rather than a window over the
     whole agreement, which would hold each agreement's lines in one task.
     """
-    hot = hot_keys(instalments, "agreement_id")
     terms = agreements.select("agreement_id", "eom_terms", "credit_days")
-    lines = balanced_join(instalments, terms, "agreement_id", hot=hot)
+    lines = instalments.join(terms, "agreement_id")
     totals = lines.groupBy("agreement_id").agg(*one_off_measures(policy), *overdue_measures(as_of))
-    return balanced_join(instalments.select("instalment_id", "agreement_id"), totals, "agreement_id", hot=hot).select(
+    return instalments.select("instalment_id", "agreement_id").join(totals, "agreement_id").select(
         "instalment_id", "agreement_id", "bonus_due", "special_due", "overdue_count", "overdue_amount"
     )
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import divide_rounded, parse_percent
 from ledgerflow.operators.billing import window_columns, window_measures
-from ledgerflow.operators.skew import balanced_join
 from ledgerflow.schemas import MONEY
 
 
@@ -19,7 +18,7 @@ def bonus_window(agreements: DataFrame) -> DataFrame:
 def bonus_window_totals(agreements: DataFrame, instalments: DataFrame) -> DataFrame:
     """Per agreement with a window: fees paid and savings that fall in it (0 if none)."""
     windows = agreements.select("agreement_id", *window_columns()).where("has_window")
-    lines = balanced_join(instalments, windows.select("agreement_id", "window_start", "window_end"), "agreement_id")
+    lines = instalments.join(windows.select("agreement_id", "window_start", "window_end"), "agreement_id")
     sums = lines.groupBy("agreement_id").agg(*window_measures())
     return windows.join(sums, "agreement_id", "left").select(
         "agreement_id",
@@ -50,8 +49,9 @@ def accrual_columns(vat: Column) -> list[Column]:
         | (surplus_x100 == 0)
     )
     # surplus * rate / 100 / (1 + vat) = (surplus * 100) * rate / (10000 * (1 + vat)):
-    # the numerator has 12 decimals at most, the divisor 4.
-    numerator = surplus_x100.cast("decimal(38,8)") * rate
+    # the numerator has 12 decimals at most, the divisor 4. The cast leaves the
+    # product room for all of them.
+    numerator = surplus_x100.cast("decimal(28,8)") * rate
     accrual = divide_rounded(numerator, 12, F.lit(10000) * (F.lit(1) + vat), 4, 4)
     return [
         F.when(~no_bonus, F.col("window_end")).alias("bonus_checkpoint"),

@@ -123,12 +123,10 @@ def plan_details(
     columns. Every value comes from the customer's latest agreement, open or
     not; a customer without one keeps its row with zero amounts.
 
-    One pass: billing-line totals are computed per agreement (joined with
-    the agreement's terms on agreement_id), put on the agreement rows, and
-    the latest agreement per customer is picked once, totals included.
+    Customers and their latest agreements are picked first; only the billing
+    lines of those agreements are then joined and summed.
     """
     vat = current_vat(tables.vat_rates)
-    totals = agreement_line_totals(tables.agreements, tables.instalments, as_of, policy)
     agreements = tables.agreements.select(
         "agreement_id",
         "customer_id",
@@ -141,13 +139,16 @@ def plan_details(
         "hurdle_pct",
         "bonus_rate",
         *window_columns(),
-    ).join(totals.drop("window_start", "window_end", "has_window"), "agreement_id", "left")
+    )
     latest = latest_agreement(agreements)
     customers = (
         tables.accounts.select("customer_id", "customer_name", "team_id", "status", "closed_on")
         .join(latest, "customer_id", "left")
         .where(population)
     )
+    chosen = tables.agreements.join(customers.select("agreement_id"), "agreement_id", "left_semi")
+    totals = agreement_line_totals(chosen, tables.instalments, as_of, policy)
+    customers = customers.join(totals, "agreement_id", "left")
     agreement_values = [
         truncate_units(local_currency_fee(F.col("monthly_fee"), F.col("currency"), policy)).alias("fee"),
         _net_whole("bonus_due", vat).alias("bonus_due"),

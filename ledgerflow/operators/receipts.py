@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import round_units
-from ledgerflow.functions.periods import in_month, local_time
+from ledgerflow.functions.periods import in_month
 
 
 def month_receipts(receipts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -20,7 +20,7 @@ def month_receipts(receipts: DataFrame, as_of: dt.date) -> DataFrame:
     return receipts.where(in_month(F.col("paid_at"), as_of))
 
 
-_EPOCH = dt.datetime(1970, 1, 1)
+_EPOCH = dt.date(1970, 1, 1)
 _ID_SPAN = Decimal(10**19)
 
 
@@ -31,7 +31,9 @@ def recency_key(ts: Column, row_id: Column) -> Column:
     decimal, it keeps the aggregation hash-based (a struct key would force a
     sort-based aggregation over the whole receipts table).
     """
-    micros = F.timestamp_diff("MICROSECOND", local_time(_EPOCH), ts).cast("decimal(38,0)")
+    # From the date and clock fields, so that the session time zone plays no part.
+    seconds = F.datediff(F.to_date(ts), F.lit(_EPOCH)) * F.lit(86400).cast("long") + F.hour(ts) * 3600 + F.minute(ts) * 60
+    micros = ((seconds + F.date_part(F.lit("SECOND"), ts)) * 1_000_000).cast("decimal(38,0)")
     return (micros * F.lit(_ID_SPAN).cast("decimal(20,0)") + row_id.cast("decimal(20,0)")).cast("decimal(38,0)")
 
 

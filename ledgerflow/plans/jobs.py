@@ -9,6 +9,7 @@ stored. Jobs run for ``REPORT_DATE`` unless another date is given.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,9 @@ def snapshot_scan(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_
 
 
 def _month_before(as_of: dt.date) -> dt.date:
-    return periods.previous_month_start(as_of).replace(day=as_date(as_of).day)
+    """The same day of the month before, or that month's last day."""
+    start = periods.previous_month_start(as_of)
+    return start.replace(day=min(as_date(as_of).day, calendar.monthrange(start.year, start.month)[1]))
 
 
 def per_team_export(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -378,16 +381,17 @@ def forecast_total(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT
 
 
 def _tracker_run(spark: SparkSession, source_dir: str, as_of: dt.date) -> ReportRun:
-    """A run whose store holds the month's plan and tracker."""
+    """A run whose store holds the month's plan and tracker. What is stored already is read, not replaced."""
     run = ReportRun(spark, source_dir)
-    run.store_plan(as_of, ACTIVE)
-    run.store_tracker(as_of)
+    run.ensure_tracker(as_of)
     return run
 
 
 def collection_tracker(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The month's tracker against its stored plan, stored by section."""
-    return _tracker_run(spark, source_dir, as_of).stored_tracker(as_of)
+    run = ReportRun(spark, source_dir)
+    run.ensure_plan(as_of)
+    return run.store_tracker(as_of)
 
 
 def past_month_tracker(spark: SparkSession, source_dir: str, as_of: dt.date = PAST_MONTH_DATE) -> DataFrame:
@@ -452,15 +456,15 @@ def past_month_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date =
 
 
 def department_report(
-    spark: SparkSession, source_dir: str, day: dt.date = REQUEST_DAY, plan_date: dt.date = REPORT_DATE
+    spark: SparkSession, source_dir: str, day: dt.date = REQUEST_DAY
 ) -> DataFrame:
     """A department request on ``day``: the month's tracker, team extracts and scorecard.
 
-    The month's plan is stored first, as the monthly plan run does on
-    ``plan_date``; the request then works from that stored plan.
+    The request works from the month's stored plan. If there is none yet, it
+    is made as the monthly run does in the middle of the month.
     """
     run = ReportRun(spark, source_dir)
-    run.store_plan(plan_date, ACTIVE)
+    run.ensure_plan(as_date(day).replace(day=REPORT_DATE.day))
     return run.department_run(day)
 
 

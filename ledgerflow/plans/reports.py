@@ -28,7 +28,7 @@ from ledgerflow.operators.tracker import TRACKER_COLUMNS, tracker_details, track
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.sources.exports import export_schema, read_per_team, write_per_team
 from ledgerflow.sources.feedback import feedback_ingest
-from ledgerflow.sources.snapshots import read_report, store_with_totals, write_report
+from ledgerflow.sources.snapshots import has_report, read_report, store_with_totals, write_report
 from ledgerflow.sources.store import store_for
 from ledgerflow.sources.tables import Tables
 
@@ -65,6 +65,17 @@ class ReportRun:
         store_with_totals(self.spark, details, plan_totals, self.store, PLAN, period_label(as_of), section)
         return self.stored(PLAN, as_of, section).select(*PLAN_COLUMNS)
 
+    def ensure_plan(self, as_of: dt.date | str) -> None:
+        """Store the month's active plan only if it has none yet; a stored one, edits included, stays."""
+        if not has_report(self.spark, self.store, PLAN, period_label(as_of), ACTIVE):
+            self.store_plan(as_of)
+
+    def ensure_tracker(self, as_of: dt.date | str) -> None:
+        """Store the month's tracker only if it has none yet."""
+        if not has_report(self.spark, self.store, TRACKER, period_label(as_of)):
+            self.ensure_plan(as_of)
+            self.store_tracker(as_of)
+
     def stored_plan_details(self, as_of: dt.date | str) -> DataFrame:
         """Detail rows of the month's stored active plan, pruned to that folder."""
         return self.stored(PLAN, as_of, ACTIVE).where(F.col("row_kind") == "detail").drop("section")

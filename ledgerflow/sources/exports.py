@@ -41,13 +41,14 @@ def per_team_rows(tracker: DataFrame) -> DataFrame:
 def write_per_team(tracker: DataFrame, month_folder: str) -> None:
     """Write every team's extract under ``month_folder``, replacing the month.
 
-    Each task writes the teams it holds; no team is funnelled through a
-    single task, so a team holding a large share of customers still writes
-    in parallel.
+    Files carry all tracker columns, the blank comment columns for staff
+    included. Small parts of a team are merged and large ones split, so there
+    are few files and no team is funnelled through a single task.
     """
-    rows = per_team_rows(tracker).select(*EXPORT_COLUMNS)
+    rows = per_team_rows(tracker).hint("rebalance", "extract_team", "section")
     (
         rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("extract_team", "section")
         .parquet(month_folder)
     )
@@ -63,4 +64,4 @@ def read_per_team(spark: SparkSession, month_folder: str, schema: StructType) ->
 
 
 def export_schema(tracker: DataFrame) -> StructType:
-    return per_team_rows(tracker).select(*EXPORT_COLUMNS).schema
+    return per_team_rows(tracker).schema

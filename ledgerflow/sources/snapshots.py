@@ -56,7 +56,8 @@ def write_report(
     period is replaced, one sub-folder per section. ``mode="append"`` adds
     rows to the folder instead.
     """
-    writer = df.write.mode(mode)
+    # Static, so that a rerun also removes sections that it no longer has.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if by_section:
         writer = writer.partitionBy("section")
     writer.parquet(period_path(store, report, period, section))
@@ -82,6 +83,13 @@ def store_with_totals(
     write_report(totals, store, report, period, section, by_section, mode="append")
 
 
+def has_report(spark: SparkSession, store: str, report: str, period: str, section: str | None = None) -> bool:
+    """Whether the period (or one section of it) was stored completely."""
+    sc = spark.sparkContext
+    done = sc._jvm.org.apache.hadoop.fs.Path(f"{period_path(store, report, period, section)}/_SUCCESS")
+    return done.getFileSystem(sc._jsc.hadoopConfiguration()).exists(done)
+
+
 def read_report(
     spark: SparkSession,
     store: str,

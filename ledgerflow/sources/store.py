@@ -36,7 +36,8 @@ def store_for(spark: SparkSession, source_dir: str) -> str:
     example to keep separate deployments apart), else under the shared
     checkpoint folder.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    where = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(where.encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(source_dir)) or "data"
     root = spark.conf.get("spark.ledgerflow.store", None) or f"{shared_root(spark)}/ledgerflow-store"
     return f"{root.rstrip('/')}/{name}-{tag}"

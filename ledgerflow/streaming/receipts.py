@@ -29,7 +29,7 @@ def paid_totals_stream(
     spark: SparkSession,
     receipts_folder: str,
     as_of: dt.date,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """A streaming per-customer running total of the month's receipts."""
     arriving = (
@@ -48,6 +48,10 @@ def paid_totals_stream(
     )
 
 
+#: The change table, also readable while no batch has written to it.
+CHANGES = "customer_id long, team_fee_sum decimal(28,4), collection_fee_sum decimal(28,4), receipts long, batch_id long"
+
+
 def _changes_writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -67,7 +71,7 @@ def start_paid_totals(
     table_path: str,
     checkpoint_path: str,
     as_of: dt.date,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_path``) the paid-totals stream."""
@@ -84,7 +88,7 @@ def start_paid_totals(
 
 def current_paid_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest totals per customer from the change table, in whole units."""
-    changes = spark.read.parquet(table_path)
+    changes = spark.read.schema(CHANGES).parquet(table_path)
     latest = changes.groupBy("customer_id").agg(
         F.max_by(F.struct("team_fee_sum", "collection_fee_sum", "receipts"), "batch_id").alias("t")
     )

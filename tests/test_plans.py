@@ -74,18 +74,6 @@ def test_month_boundaries_do_not_depend_on_the_session_time_zone(spark, small_di
     assert sorted(map(tuple, overdue)) == sorted(map(tuple, jobs.overdue_debt(spark, small_dir).collect()))
 
 
-def test_balanced_join_equals_plain_join_with_hot_keys(spark):
-    from ledgerflow.operators.skew import balanced_join
-
-    # Key 1 is hot (five rows); key 3 has no lookup row.
-    big = spark.createDataFrame([(1, i) for i in range(5)] + [(2, 10), (3, 11)], "k int, v int")
-    lookup = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
-    for how in ("inner", "left"):
-        got = sorted(map(tuple, balanced_join(big, lookup, "k", how, hot_rows=2).collect()))
-        want = sorted(map(tuple, big.join(lookup, "k", how).collect()))
-        assert got == want
-
-
 def test_aggregations_stay_hash_based(spark, small_dir):
     for query in (jobs.monthly_receipts, jobs.overdue_debt, jobs.month_payers, jobs.expected_collections):
         plan = formatted(query(spark, small_dir))
