@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
 from ledgerflow.llm.components import connect
-from ledgerflow.llm.storage import narrowed, stored
+from ledgerflow.llm.storage import discard, narrowed, stored
 
 #: Similarity: 100 * intersection >= PERCENT * union.
 PERCENT = 80
@@ -59,9 +59,12 @@ def bands() -> list[tuple[int, int, int]]:
     return out
 
 
-def index_entries(shingles: np.ndarray) -> np.ndarray:
-    """Hashes of the segment subsets of a set, for pairs whose larger set is in its own size band or in the next."""
-    size, found = len(shingles), []
+def index_entries(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """Hashes of the segment subsets of a set, for pairs whose larger set is in its own size band or in the next.
+
+    With the number of its subsets in its own band, 0 if one-deletion neighbours are indexed there.
+    """
+    size, found, subsets = len(shingles), [], 0
     lows = [b[0] for b in bands()]
     own = int(np.searchsorted(lows, size, side="right")) - 1
     for k in (own, own + 1):
@@ -78,8 +81,10 @@ def index_entries(shingles: np.ndarray) -> np.ndarray:
         elif np.count_nonzero(subset) > apart:  # enough segments without the empty ones
             which = np.flatnonzero(subset)
             subset = subset[which]
+        if k == own and segments > apart:
+            subsets = int(np.count_nonzero(subset))
         found.append(words.mix(subset + words.mix((which + (k << 32) + 1).astype(np.uint64))))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return (np.concatenate(found) if found else np.empty(0, np.uint64)), subsets
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -94,7 +99,7 @@ def may_link(size_a, size_b, differing) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """key, n_shingles, set_id (equal for equal sets; null without shingles), entries and sketch of each document."""
+    """key, n_shingles, set_id (equal for equal sets; null without shingles), subsets, entries and sketch of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,12 +110,13 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     s = words.shingles(hashes[a:b])
                     set_id = int(np.bitwise_xor.reduce(words.mix(s + np.uint64(len(s)))).view(np.int64)) if len(s) else None
-                    rows.append((len(s), set_id, pack(index_entries(s)), sketch(s).tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "n_shingles", "set_id", "entries", "sketch"])
+                    entries, subsets = index_entries(s)
+                    rows.append((len(s), set_id, subsets, pack(entries), sketch(s).tobytes()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "entries", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, entries binary, sketch binary")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, entries binary, sketch binary")
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
@@ -188,10 +194,24 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def still_apart(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one index entry that are not connected yet and that the sketches leave open.
+    """Pairs (a, b) that share index entries, are not connected yet and can still be similar enough.
 
-    Entries of two sets are left out: their only pair has been looked at.
+    In entries of more than two sets, sketches rule pairs out at once. Every
+    shingle in which two sets differ changes one subset at most, so a pair must
+    also share all subsets of the larger set but for as many as it may differ in.
     """
+    connected = [labels.select(F.col("set_id").alias(s), F.col("label").alias(f"label_{s}")) for s in "ab"]
+    small = shared.where("n = 2 and first < set_id").groupBy(F.col("first").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("n"))
+    small = small.join(connected[0], "a", "left").join(connected[1], "b", "left").where("coalesce(label_a, a) <> coalesce(label_b, b)").select("a", "b", "n")
+    pairs = small.union(apart_in_large(shared, labels, sketches)).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    sizes = [sketches.select(F.col("set_id").alias(s), F.struct("n_shingles", "subsets").alias(f"size_{s}")) for s in "ab"]
+    may_differ = F.floor((F.col("size_a.n_shingles") + F.col("size_b.n_shingles")) * (100 - PERCENT) / (100 + PERCENT))
+    least = F.greatest("size_a", "size_b")["subsets"] - may_differ
+    return pairs.join(sizes[0], "a").join(sizes[1], "b").where(F.col("n") >= least).select("a", "b")
+
+
+def apart_in_large(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of entries of more than two sets, and n, how many such entries they share (in several rows)."""
     large = shared.where("n > 2").select("entry", "set_id")
     parts = max(large.count() // ROWS_PER_TASK + 1, int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -207,14 +227,14 @@ def still_apart(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> Da
             if len(other):
                 other = other[may_link(size[i], size[other], np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1, dtype=np.int64))]
                 found.append(np.stack((np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])), 1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs, n = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": n})
 
     labelled = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("entry")
     rows = labelled.join(mixed, "entry").join(sketches, "set_id")
     rows = rows.select(F.pmod("entry", F.lit(parts)).alias("part"), "entry", "set_id", "label", "n_shingles", "sketch")
-    return rows.repartition(parts, "part").groupBy("part").applyInArrow(compare, "a long, b long")
+    return rows.repartition(parts, "part").groupBy("part").applyInArrow(compare, "a long, b long, n long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,11 +244,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     has its whole sequence as only shingle, one without words (or null) has none
     and is linked with nothing. Keys must be unique and not null.
     """
-    sets = stored(shingle_sets(docs, key, text))
-    ids = sets.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    whole = stored(shingle_sets(docs, key, text))
+    shared = stored(shared_entries(whole))
+    ids = whole.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("n_shingles"), F.first("subsets").alias("subsets"), F.first("sketch").alias("sketch"))
     ids = stored(ids)
-    sketches = ids.select("set_id", "n_shingles", "sketch")
-    shared = stored(shared_entries(sets))
+    sketches = ids.select("set_id", "n_shingles", "subsets", "sketch")
+    sets = stored(whole.select(key, "n_shingles", "set_id"))
+    discard(whole)
 
     def links(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
@@ -237,14 +259,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return stored(verified(pairs, texts.join(firsts, key).select("set_id", "text")))
 
     stars = shared.where("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    stars = stored(not_ruled_out(stars, sketches))
-    closest = stars.groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a")).select("a", "b")
+    closest = not_ruled_out(stars, sketches).groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a")).select("a", "b")
+    closest = stored(closest)
     near = links(closest)
     labels = connect(near)
-    sides = [labels.select(F.col("set_id").alias(s), F.col("label").alias(f"label_{s}")) for s in "ab"]
-    others = stars.join(sides[0], "a", "left").join(sides[1], "b", "left")
-    others = others.where("coalesce(label_a, a) <> coalesce(label_b, b)").select("a", "b")
-    others = others.union(still_apart(shared, labels, sketches)).distinct().join(closest, ["a", "b"], "left_anti")
+    others = still_apart(shared, labels, sketches).join(closest, ["a", "b"], "left_anti")
     more = links(stored(others))
     labels = connect(near.union(more))
     named = ids.select("set_id", "first_key").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))

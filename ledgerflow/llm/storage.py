@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _folders: dict[str, str] = {}
+_paths: dict[int, tuple[DataFrame, str]] = {}
 
 
 def work_folder(spark: SparkSession) -> str:
@@ -39,7 +40,14 @@ def stored(rows: DataFrame) -> DataFrame:
     """`rows`, computed once, written as Parquet and read again."""
     path = f"{work_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _paths[id(table)] = (table, path)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that `stored` returned; it can't be read any more."""
+    remove(table.sparkSession, _paths.pop(id(table))[1])
 
 
 #: Keys are hashed to so many values for `narrowed`, which bounds what is broadcast.
