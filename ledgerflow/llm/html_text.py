@@ -45,6 +45,8 @@ DEEPEST = 60
 
 #: Share of a host's pages, and their least number, that must agree for text to be template.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.5, 3
+#: A host's pages are dealt out in so many shares, so that a large host isn't one task's work.
+HOST_SHARES = 64
 
 
 def elements(page: str) -> Iterator[tuple[str, str, str]]:
@@ -218,7 +220,10 @@ def extract(pages: DataFrame, learned: DataFrame, url: str = "url", page: str =
     both. A page without any such text, or a null one, gives an empty text.
     """
     names = [c for c in pages.columns if c != output]
-    rows = pages.withColumn("__host", host(F.col(url))).join(learned.withColumnRenamed("host", "__host"), "__host", "left")
+    share = F.pmod(F.xxhash64(url, page), F.lit(HOST_SHARES))
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_SHARES - 1).cast("long")))
+    spread = learned.select(F.col("host").alias("__host"), "constant", shares.alias("__share"))
+    rows = pages.withColumn("__host", host(F.col(url))).withColumn("__share", share).join(spread, ["__host", "__share"], "left")
     rows = rows.select(*names, "constant", F.col(page).alias("__page"))
 
     def text(value: str | None, constant: list[int] | None) -> str:
