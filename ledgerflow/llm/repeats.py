@@ -29,7 +29,7 @@ from ledgerflow.llm.storage import discard, stored
 
 PASSAGE = 100
 #: A perfect difference set: every difference modulo the period occurs exactly once.
-COVER_PERIOD, COVER = 73, [0, 1, 3, 7, 15, 31, 36, 54, 63]
+COVER_PERIOD, COVER = 57, [0, 1, 3, 13, 32, 36, 43, 52]
 NAMED = PASSAGE - COVER_PERIOD + 1
 #: The filter of repeated names. Beyond its largest size more suffixes are sorted in full than need be, none less.
 BITS_PER_NAME, PROBES, MOST_BITS = 20, 8, 1 << 29
@@ -46,6 +46,28 @@ def content(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.ndarray(max(len(data) - 7, 0), np.uint64, np.ascontiguousarray(data) if len(data) > 7 else bytes(8), strides=(1,))
+
+
+def least_parts(data: np.ndarray) -> np.ndarray:
+    """For the passage from each place on, the least hash of 32 bytes in it: the same for equal passages, and for most neighbours."""
+    window = eights(data)
+    if len(data) < PASSAGE:
+        return np.empty(0, np.uint64)
+    hashes = window[:-24].copy()
+    for k in (8, 16, 24):
+        hashes = hashes * np.uint64(words.STEP) + window[k : len(window) - 24 + k]
+    hashes = ((hashes ^ (hashes >> np.uint64(32))) * np.uint64(words.BASE)) >> np.uint64(32)
+    wanted, size = PASSAGE - 31, 1
+    while size < wanted:
+        step = min(size, wanted - size)
+        hashes = np.minimum(hashes[:-step], hashes[step:])
+        size += step
+    return hashes
+
+
 def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, text and hash of every piece.
 
@@ -53,9 +75,8 @@ def pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     bytes into what follows in the text.
     """
     cut = np.zeros(len(data) + 1, bool)
-    if len(data) >= 8:
-        window = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))
-        cut[: len(window)] = (window * np.uint64(words.BASE)) >> np.uint64(40) < (1 << 24) // PIECE
+    window = eights(data)
+    cut[: len(window)] = (window * np.uint64(words.BASE)) >> np.uint64(40) < (1 << 24) // PIECE
     cut[bounds[:-1]] = True
     start = np.flatnonzero(cut[:-1])
     doc = np.searchsorted(bounds, start, side="right") - 1
@@ -75,12 +96,11 @@ def is_later(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray, firsts: Fil
     return np.repeat(~first, np.diff(start, append=len(data)))
 
 
-def covering(marks: np.ndarray, bounds: np.ndarray, before: int, after: int) -> np.ndarray:
-    """For each byte, whether one of `marks` is up to `before` bytes behind it or `after` bytes ahead, in the same text."""
-    doc = np.searchsorted(bounds, marks, side="right") - 1
+def reaching(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte, whether one of `marks` follows in the same text within a period, or is that byte."""
     edge = np.zeros(bounds[-1] + 1, np.int32)
-    np.add.at(edge, np.maximum(marks - after, bounds[doc]), 1)
-    np.add.at(edge, np.minimum(marks + before + 1, bounds[doc + 1]), -1)
+    np.add.at(edge, np.maximum(marks - COVER_PERIOD + 1, bounds[np.searchsorted(bounds, marks, side="right") - 1]), 1)
+    np.add.at(edge, marks + 1, -1)
     return np.cumsum(edge[:-1]) > 0
 
 
@@ -89,11 +109,14 @@ def sampled(data: np.ndarray, bounds: np.ndarray, later: np.ndarray) -> tuple[np
 
     Only suffixes that can tell something of a passage that isn't known to be later.
     """
-    chosen = np.isin(np.arange(COVER_PERIOD), COVER)
-    sizes = np.diff(bounds)
-    offset = np.arange(len(data)) - np.repeat(bounds[:-1], sizes)
-    near = covering(np.flatnonzero(~later), bounds, COVER_PERIOD - 1, 0) if later.any() else True
-    at = np.flatnonzero(chosen[offset % COVER_PERIOD] & (offset <= np.repeat(sizes, sizes) - NAMED) & near)
+    periods = -(np.diff(bounds) // -COVER_PERIOD)
+    doc = np.repeat(np.arange(len(periods)), periods)
+    first = bounds[doc] + COVER_PERIOD * (np.arange(len(doc)) - (np.cumsum(periods) - periods)[doc])
+    at, doc = (first[:, None] + np.array(COVER)).ravel(), np.repeat(doc, len(COVER))
+    whole = at + NAMED <= bounds[doc + 1]
+    at, doc = at[whole], doc[whole]
+    fresh = np.append(0, np.cumsum(~later))
+    at = at[fresh[at + 1] > fresh[np.maximum(at - COVER_PERIOD + 1, bounds[doc])]]
     return at, words.hash_spans(data, at, at + NAMED, words.EXACT)
 
 
@@ -182,7 +205,7 @@ def repeated_names(docs: DataFrame, key: str, text: str, parts: int, firsts: Bro
                 names, counts = np.unique(sampled(data, bounds, later)[1], return_counts=True)
                 to, several = (names % np.uint64(parts)).astype(np.int32), counts > 1
                 order = np.lexsort((several, to))
-                to, several, names = to[order], several[order], (names[order] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+                to, several, names = to[order], several[order], (names[order] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
                 cuts, ends = runs(to, several)
                 packed = pa.array([names[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(to[cuts]), pa.array(several[cuts]), packed], names=["part", "several", "names"])
@@ -191,8 +214,8 @@ def repeated_names(docs: DataFrame, key: str, text: str, parts: int, firsts: Bro
         found = []
         for several in (False, True):
             packed = b"".join(n for n, s in zip(table.column("names").to_pylist(), table.column("several").to_pylist(), strict=True) if s == several)
-            names = np.zeros((len(packed) // 6, 8), np.uint8)
-            names[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+            names = np.zeros((len(packed) // 5, 8), np.uint8)
+            names[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
             found += [names.view(np.uint64).ravel()] * (1 + several)
         names = np.sort(np.concatenate(found))
         names = np.unique(names[1:][names[1:] == names[:-1]])
@@ -213,27 +236,27 @@ def later_passages(docs: DataFrame, key: str, text: str) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, length in slices(batch.column(1), SLICE):
-                part = batch.slice(first_row, length)
+                part = batch.slice(first_row, length).sort_by(batch.schema.names[0])
                 data, bounds = content(part.column(1))
                 ids = part.column(0).to_numpy(zero_copy_only=False)
                 later = is_later(data, bounds, ids, firsts.value)
                 at, names = sampled(data, bounds, later)
-                at = at[shared.value.holds(names % np.uint64(parts), names >> np.uint64(16))]
-                start = np.flatnonzero(covering(at, bounds, 0, COVER_PERIOD - 1) | later)
+                at = at[shared.value.holds(names % np.uint64(parts), names >> np.uint64(24))]
+                start = np.flatnonzero(reaching(at, bounds) | later)
                 start = start[start + PASSAGE <= bounds[np.searchsorted(bounds, start, side="right")]]
                 doc = np.searchsorted(bounds, start, side="right") - 1
                 keys, place, known = ids[doc], start - bounds[doc], later[start]
                 fresh = np.flatnonzero(~known)
                 hashes = words.hash_spans(data, start[fresh], start[fresh] + PASSAGE, words.EXACT)
                 # Of equal passages of this batch, only the first is compared with the rest of the corpus.
-                order = np.lexsort((place[fresh], keys[fresh], hashes))
+                order = np.argsort(hashes, kind="stable")
                 again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
                 known[fresh[again]] = True
                 hashes, fresh = np.delete(hashes, again), np.delete(fresh, again)
-                to = (hashes % np.uint64(parts)).astype(np.int64)
+                to = (words.mix(least_parts(data)[start[fresh]]) % np.uint64(parts)).astype(np.min_scalar_type(parts))
                 order = np.argsort(to, kind="stable")
                 to, fresh, hashes = to[order], fresh[order], hashes[order]
-                rows = [(to[a], keys[fresh[a]], pack(place[fresh[a:b]]), hashes[a:b].tobytes()) for a, b in zip(*runs(to, doc[fresh]), strict=True)]
+                rows = [(int(to[a]), keys[fresh[a]], pack(place[fresh[a:b]]), hashes[a:b].tobytes()) for a, b in zip(*runs(to, doc[fresh]), strict=True)]
                 known = np.flatnonzero(known)
                 rows += [(a % parts, keys[known[a]], stretches(place[known[a:b]]), None) for a, b in zip(*runs(doc[known]), strict=True)]
                 if rows:
