@@ -12,6 +12,8 @@ connected yet, those still apart, unless parity sketches already rule a link out
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -59,18 +61,29 @@ def bands() -> list[tuple[int, int, int]]:
     return out
 
 
-def index_entries(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-    """Hashes of the segment subsets of a set, for pairs whose larger set is in its own size band or in the next.
+def bands_of(size: int) -> list[tuple[int, int, int]]:
+    """(band, most differing shingles, segments) for pairs whose larger set is in this set's own size band, or in the next."""
+    own = bisect_right(bands(), (size, math.inf)) - 1
+    return [(k, *bands()[k][1:]) for k in (own, own + 1) if k >= 0 and (k == own or size * 100 // PERCENT >= bands()[k][0])]
 
-    With the number of its subsets in its own band, 0 if one-deletion neighbours are indexed there.
-    """
-    size, found, subsets = len(shingles), [], 0
-    lows = [b[0] for b in bands()]
-    own = int(np.searchsorted(lows, size, side="right")) - 1
-    for k in (own, own + 1):
-        if k < 0 or (k > own and size * 100 // PERCENT < lows[k]):
-            continue
-        low, apart, segments = bands()[k]
+
+def most_entries(size: int) -> int:
+    """As many index entries as a set of this size has, or a few more."""
+    return sum(segments + size * (segments <= apart) for _, apart, segments in bands_of(size))
+
+
+def own_subsets(shingles: np.ndarray) -> int:
+    """Number of a set's subsets in its own size band, 0 if one-deletion neighbours are indexed there."""
+    if len(shingles) < bands()[0][0]:
+        return 0
+    _, apart, segments = bands_of(len(shingles))[0]
+    return int(np.count_nonzero(np.bincount((shingles % np.uint64(segments)).astype(np.int64)))) if segments > apart else 0
+
+
+def index_entries(shingles: np.ndarray) -> np.ndarray:
+    """Hashes of the segment subsets of a set, in each of its size bands."""
+    found = [np.empty(0, np.uint64)]
+    for k, apart, segments in bands_of(len(shingles)):
         segment = (shingles % np.uint64(segments)).astype(np.int64)
         value = words.mix(shingles)
         subset = np.zeros(segments, np.uint64)
@@ -81,10 +94,8 @@ def index_entries(shingles: np.ndarray) -> tuple[np.ndarray, int]:
         elif np.count_nonzero(subset) > apart:  # enough segments without the empty ones
             which = np.flatnonzero(subset)
             subset = subset[which]
-        if k == own and segments > apart:
-            subsets = int(np.count_nonzero(subset))
         found.append(words.mix(subset + words.mix((which + (k << 32) + 1).astype(np.uint64))))
-    return (np.concatenate(found) if found else np.empty(0, np.uint64)), subsets
+    return np.concatenate(found)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -98,38 +109,51 @@ def may_link(size_a, size_b, differing) -> np.ndarray:
     return (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b)
 
 
+def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingles of each text."""
+    for start in range(0, len(texts), 500):
+        hashes, bounds = words.words(texts.slice(start, 500))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield words.shingles(hashes[a:b])
+
+
+def id_of(shingles: np.ndarray) -> int | None:
+    """Equal for equal sets; None without shingles."""
+    return int(np.bitwise_xor.reduce(words.mix(shingles + np.uint64(len(shingles)))).view(np.int64)) if len(shingles) else None
+
+
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """key, n_shingles, set_id (equal for equal sets; null without shingles), subsets, entries and sketch of each document."""
+    """key, n_shingles, set_id, subsets, n_entries (about) and sketch of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                hashes, bounds = words.words(part.column(1))
-                rows = []
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    s = words.shingles(hashes[a:b])
-                    set_id = int(np.bitwise_xor.reduce(words.mix(s + np.uint64(len(s)))).view(np.int64)) if len(s) else None
-                    entries, subsets = index_entries(s)
-                    rows.append((len(s), set_id, subsets, pack(entries), sketch(s).tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "entries", "sketch"])
+            rows = [(len(s), id_of(s), own_subsets(s), most_entries(len(s)), sketch(s).tobytes()) for s in sets_of(batch.column(1))]
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.binary()], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "n_entries", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, entries binary, sketch binary")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, n_entries long, sketch binary")
+
 
+def shared_entries(docs: DataFrame, text: str, total: int) -> DataFrame:
+    """entry, set_id, first (smallest set_id of the entry) and n (its sets), for entries that several sets have.
 
-def shared_entries(sets: DataFrame) -> DataFrame:
-    """entry, set_id, first (smallest set_id of the entry) and n (its sets), for entries that several sets have."""
-    total = sets.agg(F.sum(F.octet_length("entries"))).head()[0] or 0
-    parts = max(total // 5 // ENTRIES_PER_TASK + 1, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    `total` is the number of entries, about. They go straight from the texts into
+    the shuffle: stored with the sets, they would take as much room again.
+    """
+    parts = max(total // ENTRIES_PER_TASK + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, fresh = np.unique(batch.column(0).to_numpy(), return_index=True)
-            entries = [unpack(e) for e in batch.column(1).take(pa.array(fresh)).to_pylist()]
-            owner = np.repeat(np.arange(len(ids)), [len(e) for e in entries])
-            entries = np.concatenate([np.empty(0, np.int64), *entries])
+            found = {}
+            for shingles in sets_of(batch.column(0)):
+                set_id = id_of(shingles)
+                if set_id is not None and set_id not in found:
+                    found[set_id] = index_entries(shingles) >> np.uint64(24)
+            ids = np.array(list(found), np.int64)
+            owner = np.repeat(np.arange(len(ids)), [len(e) for e in found.values()])
+            entries = np.concatenate([np.empty(0, np.uint64), *found.values()]).view(np.int64)
             part = entries % parts
             order = np.argsort(part, kind="stable")
             part, owner, packed = part[order], owner[order], (entries[order] << 24).view(np.uint64)
@@ -154,8 +178,7 @@ def shared_entries(sets: DataFrame) -> DataFrame:
         kept = n > 1
         return pa.table({"entry": entry[kept], "set_id": set_id[kept], "first": first[kept], "n": n[kept]})
 
-    dealt = sets.where("set_id is not null and n_shingles >= 4").select("set_id", "entries")
-    dealt = dealt.mapInArrow(deal, "part long, ids binary, counts binary, entries binary")
+    dealt = docs.select(text).mapInArrow(deal, "part long, ids binary, counts binary, entries binary")
     return dealt.repartition(parts, "part").groupBy("part").applyInArrow(group, "entry long, set_id long, first long, n long")
 
 
@@ -244,13 +267,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     has its whole sequence as only shingle, one without words (or null) has none
     and is linked with nothing. Keys must be unique and not null.
     """
-    whole = stored(shingle_sets(docs, key, text))
-    shared = stored(shared_entries(whole))
-    ids = whole.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("n_shingles"), F.first("subsets").alias("subsets"), F.first("sketch").alias("sketch"))
-    ids = stored(ids)
+    sets = stored(shingle_sets(docs, key, text))
+    shared = stored(shared_entries(docs, text, sets.agg(F.sum("n_entries")).head()[0] or 0))
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "subsets", "sketch")]
+    ids = stored(sets.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first_key"), *firsts))
     sketches = ids.select("set_id", "n_shingles", "subsets", "sketch")
-    sets = stored(whole.select(key, "n_shingles", "set_id"))
-    discard(whole)
 
     def links(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
@@ -264,7 +285,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     near = links(closest)
     labels = connect(near)
     others = still_apart(shared, labels, sketches).join(closest, ["a", "b"], "left_anti")
-    more = links(stored(others))
+    others = stored(others)
+    discard(shared)
+    more = links(others)
     labels = connect(near.union(more))
     named = ids.select("set_id", "first_key").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     component = named.groupBy("label").agg(F.min("first_key").alias("component_id"))
