@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, credentials, decontamination, jobs, languages, ngram_join
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import stored, without
 
 #: A text in which no language reaches this share is a jumble.
 LEAST_SHARE = 0.3
@@ -21,14 +21,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    firsts = ngram_join.near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return without(docs, ngram_join.near_duplicates(docs).where("component_id <> doc_id"), "doc_id")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     leaks = decontamination.find_leaks(docs, jobs.read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, leaks, "doc_id")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,3 +63,16 @@ def narrowed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
     wanted = keys.select(bucket.alias("__bucket")).distinct()
     return rows.join(F.broadcast(wanted), bucket == F.col("__bucket"), "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` isn't in `keys`; rows without a key stay.
+
+    Only rows whose key may be there are shuffled, for an exact join. Of the
+    keys, only hashes are broadcast, KEY_BUCKETS at most.
+    """
+    keys = stored(keys.select(key).distinct())
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    wanted = F.broadcast(keys.select(bucket.alias("__bucket")).distinct())
+    clear = rows.join(wanted, bucket == F.col("__bucket"), "left_anti")
+    return clear.unionByName(narrowed(rows, keys, key).join(keys, key, "left_anti"))

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontamination, html_text, language_model, languages, licences, ngram_join, order_minhash, repeats
+from ledgerflow.llm import bpe, credentials, decontamination, html_text, language_model, languages, licences, ngram_join, order_minhash, repeats, storage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, entries string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -184,3 +184,10 @@ def test_main_text(spark):
     found = {r["page_id"]: r["text"] for r in html_text.extract(pages, html_text.templates(pages)).collect()}
     assert found[3] == "Title 3\nFirst & second line 3\nOpen italic 3"
     assert (found[7], found[8], found[9]) == ("", "", "a b\nc")
+
+
+def test_rows_without_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, None)], "doc_id long, text string")
+    keys = spark.createDataFrame([(2,), (2,), (9,), (None,)], "doc_id long")
+    assert sorted(r["text"] or "" for r in storage.without(rows, keys, "doc_id").collect()) == ["", "a", "d"]
+    assert storage.without(rows, keys.limit(0), "doc_id").count() == 5
