@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import bonus_window_end, credit_deadline, local_time
+from ledgerflow.operators.accounts import active_customers
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
 
@@ -136,6 +137,32 @@ def overdue_debt(agreements: DataFrame, instalments: DataFrame, as_of: dt.date)
     return instalments.join(terms, "agreement_id").groupBy("agreement_id").agg(*overdue_measures(as_of))
 
 
+def debt_aging(accounts: DataFrame, agreements: DataFrame, instalments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per customer with overdue fee lines: their face amounts by days since the credit deadline.
+
+    All agreements count, finished and older ones too. ``outside_plan`` is the
+    part on agreements that the monthly plan does not look at. Lines are summed
+    per customer before the account's team is looked up.
+    """
+    planned = active_customers(accounts, agreements).select("agreement_id", F.lit(True).alias("planned"))
+    terms = agreements.select("agreement_id", "customer_id", "eom_terms", "credit_days").join(planned, "agreement_id", "left")
+    lines = instalments.join(terms, "agreement_id").where(is_overdue(as_of))
+    deadline = credit_deadline(F.col("billed_at"), F.col("eom_terms"), F.col("credit_days"))
+    lines = lines.select("customer_id", "amount", "planned", F.date_diff(F.lit(as_of), F.to_date(deadline)).alias("age"))
+    age = F.col("age")
+    debts = lines.groupBy("customer_id").agg(
+        F.count("*").alias("overdue_count"),
+        _zero_sum(F.when(age <= 30, F.col("amount"))).alias("due_30"),
+        _zero_sum(F.when(age.between(31, 60), F.col("amount"))).alias("due_60"),
+        _zero_sum(F.when(age.between(61, 90), F.col("amount"))).alias("due_90"),
+        _zero_sum(F.when(age > 90, F.col("amount"))).alias("due_older"),
+        _zero_sum(F.col("amount")).alias("overdue_amount"),
+        _zero_sum(F.when(F.col("planned").isNull(), F.col("amount"))).alias("outside_plan"),
+    )
+    teams = accounts.select("customer_id", "team_id")
+    return debts.join(teams, "customer_id", "left").select("customer_id", "team_id", *debts.columns[1:])
+
+
 def open_charge_remarks(instalments: DataFrame) -> DataFrame:
     """Per agreement with at least one remarked open one-off line: joined remarks."""
     return (

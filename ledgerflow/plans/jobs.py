@@ -177,6 +177,12 @@ def overdue_debt(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_D
     return billing.overdue_debt(t.agreements, t.instalments, as_of)
 
 
+def debt_aging(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per customer, overdue fees at ``as_of`` by age, and how much of them the monthly plan does not see."""
+    t = _tables(spark, source_dir)
+    return billing.debt_aging(t.accounts, t.agreements, t.instalments, as_of)
+
+
 def open_charge_remarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per agreement, the remarks of its open one-off charges, in line order."""
     return billing.open_charge_remarks(_tables(spark, source_dir).instalments)
