@@ -8,7 +8,6 @@ if the five-word shingles of the item and of the passage then agree by weight.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
 from ledgerflow.llm.batches import slices
+from ledgerflow.llm.storage import stored
 
 SIMILARITY = 0.8
 SHINGLE = 5
@@ -48,11 +48,12 @@ def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
 class Index:
     """Fingerprints of all windows of the items, by window size and by each 16 bits."""
 
-    def __init__(self, ids: list, texts: list[str | None]):
+    def __init__(self, ids: list, texts: list[str | None], repeated: dict[int, int]):
+        """`repeated`: shingles that several items of the whole benchmark have, with the number of these items."""
         hashes, bounds = words.words(pa.array(texts, pa.string()))
         self.ids, self.items = ids, [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.shingles = [words.shingles(item, SHINGLE) for item in self.items]
-        self.weight = {s: 1 / n for s, n in Counter(s for item in self.shingles for s in item.tolist()).items()}
+        self.weights = [np.array([1 / repeated.get(s, 1) for s in item.view(np.int64).tolist()]) for item in self.shingles]
         windows: dict[int, list] = {}
         for i, item in enumerate(self.items):
             blocks = window_blocks(len(item))
@@ -91,15 +92,29 @@ class Index:
                 found.update(zip(item[entry].tolist(), (at * BLOCK - offset[entry]).tolist(), strict=True))
         return found
 
-    def total(self, shingles: np.ndarray) -> float:
-        return sum(self.weight.get(s, 1) for s in shingles.tolist())
-
     def similarity(self, item: int, passage: np.ndarray) -> float:
-        """Weight of the common shingles over that of all; a shingle of several items weighs less."""
-        own, other = self.shingles[item], words.shingles(passage, SHINGLE)
-        common = np.intersect1d(own, other, assume_unique=True)
-        shared = self.total(common)
-        return shared / (self.total(own) + self.total(other) - shared)
+        """Share of the common shingles in all, by number or by weight, whichever is larger.
+
+        By weight, a shingle of several items counts less, and one that only the
+        passage has counts as much as the item's shingles do on average.
+        """
+        own, weights, other = self.shingles[item], self.weights[item], words.shingles(passage, SHINGLE)
+        common = np.isin(own, other, assume_unique=True)
+        number, foreign = int(common.sum()), len(other) - int(common.sum())
+        return max(number / (len(own) + foreign), float(weights[common].sum() / (weights.sum() + foreign * weights.mean())))
+
+
+def repeated_shingles(items: DataFrame) -> DataFrame:
+    """shingle, n and passes: shingles of more than one of the `items` (text, pass), how many have them, and in which passes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = words.shingles(words.words(pa.array([text.as_py()], pa.string()))[0], SHINGLE).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found)], names=["pass", "shingle"])
+
+    shingles = items.select("pass", "text").mapInArrow(run, "pass long, shingle long")
+    return shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.collect_set("pass").alias("passes")).where("n > 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -111,13 +126,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     do null ones. Repeated rows give repeated results. Items are shared with
     the workers, ITEMS_PER_PASS at a time.
     """
-    known = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("id"), F.col(item_text).alias("text"))
+    known = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("id"), F.col(item_text).alias("text")).distinct()
     passes = known.count() // ITEMS_PER_PASS + 1
+    known = known.withColumn("pass", F.pmod(F.xxhash64("id", "text"), F.lit(passes)))
+    repeated = stored(repeated_shingles(known))
     kinds = f"`{key}` {docs.schema[key].dataType.simpleString()}, `{item}` {benchmark.schema[item].dataType.simpleString()}"
 
     def one_pass(number: int) -> DataFrame:
-        rows = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).distinct().collect()
-        index = docs.sparkSession.sparkContext.broadcast(Index([r["id"] for r in rows], [r["text"] for r in rows]))
+        rows = known.where(F.col("pass") == number).collect()
+        several = repeated.where(F.array_contains("passes", F.lit(number).cast("long"))).select("shingle", "n").toArrow()
+        counts = dict(zip(*(c.to_pylist() for c in several.columns), strict=True))
+        index = docs.sparkSession.sparkContext.broadcast(Index([r["id"] for r in rows], [r["text"] for r in rows], counts))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

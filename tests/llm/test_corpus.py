@@ -106,6 +106,17 @@ def test_leaks_are_found_wherever_they_stand(spark, docs):
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(1000 + 10 * i + k, i, k) for i in range(8) for k in range(5)}
 
 
+def test_repeated_items_do_not_hide_a_leak(spark, monkeypatch):
+    item = prose(70, 64).split()
+    changed = " ".join([*item[:32], "changed", *item[33:]])
+    docs = spark.createDataFrame([(1, f"{prose(71, 20)} {changed} {prose(72, 20)}")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i in range(6)], "item_id long, text string")
+    found = {r["item_id"]: r["similarity"] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {i: pytest.approx(55 / 65) for i in range(6)}
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    assert {r["item_id"]: r["similarity"] for r in decontamination.find_leaks(docs, benchmark).collect()} == found
+
+
 def test_credentials(spark, empty):
     # The credentials are made up for this test.
     shared, own = "AKIA" + "A" * 16, "AKIA" + "B" * 16
