@@ -17,7 +17,7 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-#: Further kinds, reported where they overlap no base span and the value belongs to few owners.
+#: Further kinds, reported where base spans don't cover them whole and the value belongs to few owners.
 OWNED = {
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 60),
     "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
@@ -54,14 +54,20 @@ def spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
     return F.when(present, found).otherwise(none)
 
 
+def covered(span: Column, by: str) -> Column:
+    """Whether the spans in the sorted array `by`, taken together, hold all of `span`."""
+    reached = F.aggregate(by, span["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+    return reached >= span["end"]
+
+
 def candidates(docs: DataFrame, key: str, text: str, repository: str, owner: str) -> DataFrame:
     """One row for each document and candidate span, or with a null span for a document without any."""
     given = F.coalesce(F.col(text), F.lit(""))
     kinds = [*BASE.items(), *OWNED.items()]
     base, owned = (F.concat(*(spans(given, i, k, *v) for i, (k, v) in enumerate(kinds) if (k in BASE) is wanted)) for wanted in (True, False))
     ids = [F.col(key).alias("key"), F.col(repository).alias("repository"), F.col(owner).alias("owner")]
-    rows = docs.select(*ids, base.alias("base"), owned.alias("owned"))
-    free = F.filter("owned", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    rows = docs.select(*ids, F.array_sort(base).alias("base"), owned.alias("owned"))
+    free = F.filter("owned", lambda x: ~covered(x, "base"))
     return rows.select("key", "repository", "owner", F.explode_outer(F.concat("base", free)).alias("span"))
 
 

@@ -133,6 +133,17 @@ def test_credentials(spark, empty):
     assert credentials.find(empty).count() == 0
 
 
+def test_credentials_that_begin_inside_others(spark):
+    # The credentials are made up for this test.
+    key = "-----BEGIN RSA PRIVATE KEY-----\n" + "MIIx" * 20
+    texts = [f'secret: "{key}" end', "password: postgres://user:pw@host end", "token: ghp_" + "x9" * 18]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = credentials.find(docs)
+    kinds = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found.collect()}
+    assert kinds == {0: ["assign", "private_key"], 1: ["assign", "login_url"], 2: ["assign"]}
+    assert texts_of(credentials.mask(docs, found)) == {0: '[SECRET]" end', 1: "[SECRET] end", 2: "[SECRET]"}
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(docs).items()):
