@@ -1,7 +1,8 @@
 """Fingerprints that stay alike under small edits and tell reordered texts apart (Order MinHash).
 
 A text's k-mers are runs of three words, numbered by occurrence so that repeats
-count. Their hashes fall into BINS ranges; the smallest of each range is a
+count. Long words, and scripts that put no spaces between words, count as one
+word for each character. Their hashes fall into BINS ranges; the smallest of each range is a
 sample of the text. Each component of the fingerprint hashes the samples of two
 neighbouring ranges in the order in which they stand in the text. DataFrame
 expressions only.
@@ -13,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KMER = 3
+#: Characters of scripts written without spaces between words; each is a word.
+UNSPACED = r"[\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+#: Words of more characters than this are cut into their characters.
+LONGEST_WORD = 24
 #: Components of a fingerprint, a power of two; a component has four hexadecimal digits.
 BINS = 64
 BIN_SHIFT = 63 - (BINS.bit_length() - 1)
@@ -30,6 +35,15 @@ def indexes(array: str) -> Column:
     return F.sequence(F.lit(0), F.size(array) - 1)
 
 
+def words_of(text: Column) -> Column:
+    """Array of the words of `text`, cut where a word would be too coarse to tell an edit from another text."""
+    plain = F.split(text, r"\s+")
+    spaced = F.split(F.regexp_replace(text, f"({UNSPACED})", " $1 "), r"\s+")
+    cut = F.flatten(F.transform(spaced, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED)
+    return F.when(unspaced | F.exists(plain, lambda w: F.length(w) > LONGEST_WORD), cut).otherwise(plain)
+
+
 def with_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
     """`docs` with the fingerprint of `text` (null: empty): 4 * BINS hexadecimal digits. A column named `output` is replaced.
 
@@ -37,7 +51,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerp
     """
     kept = [docs[c] for c in docs.columns if c != output]
     names = [c for c in docs.columns if c != output]
-    words = F.split(F.coalesce(docs[text], F.lit("")), r"\s+")
+    words = words_of(F.coalesce(docs[text], F.lit("")))
     rows = docs.select(*kept, F.transform(words, lambda w: F.xxhash64(w)).alias("__w"))
 
     def kmer(i: Column) -> Column:

@@ -169,6 +169,17 @@ def test_fingerprints(docs, empty):
     assert order_minhash.with_fingerprint(empty).count() == 0
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    """One changed character in the middle leaves a fingerprint alike in every script."""
+    for first, last in ((0x4E00, 0x9000), (0x0E01, 0x0E2E), (0x61, 0x7A)):
+        text = "".join(chr(random.Random(first + i).randint(first, last)) for i in range(600))
+        rows = spark.createDataFrame([(text, text[:300] + "!" + text[301:], text[::-1])], "a string, b string, c string")
+        for column in "abc":
+            rows = order_minhash.with_fingerprint(rows, column, f"{column}_print")
+        near, far = rows.select(*(order_minhash.likeness(F.col("a_print"), F.col(f"{c}_print")) for c in "bc")).head()
+        assert near > 0.8 and far < 0.2
+
+
 def test_next_row_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(order_minhash, "ROWS_PER_BLOCK", 5)
     keys = sorted(random.Random(3).sample(range(-1000, 100_000), 200))
