@@ -1,9 +1,11 @@
 """Find licence notices in texts and name their family.
 
 A logistic regression over single words and word pairs classifies every
-paragraph, in pieces of bounded length, as a licence family or as no licence. It
-is trained on notices set among words of the corpus. A predicted family counts
-once the piece also holds most of one of its notices.
+paragraph, and every line by itself, in pieces of bounded length, as a licence
+family or as no licence. Paragraphs end at lines without words, so that notices
+may be wrapped and commented; single lines tell neighbouring notices apart. The
+model is trained on notices set among words of the corpus. A predicted family
+counts once the piece also holds most of one of its notices.
 """
 
 from __future__ import annotations
@@ -143,29 +145,32 @@ def find(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str =
                 hashes, first, bounds, data = words.located_words(part.column(1), SPACE)
                 if not len(hashes):
                     continue
-                ends = np.union1d(np.flatnonzero(data == 10), bounds[1:-1])
-                line = np.searchsorted(ends, first, side="right")
-                line_start = np.flatnonzero(np.diff(line, prepend=-1))
-                place = np.arange(len(hashes)) - np.repeat(line_start, np.diff(line_start, append=len(hashes)))
-                cells = np.flatnonzero(place % CELL == 0)
+                owner = np.searchsorted(bounds, first, side="right") - 1
+                fresh, line_ends = np.diff(owner, prepend=-1) > 0, np.diff(np.cumsum(data == 10)[first], prepend=0)
+                line, block = np.cumsum(fresh | (line_ends > 0)), np.cumsum(fresh | (line_ends > 1))
                 pairs = word_pairs(hashes)
                 weights = shared.value.weights
-                sums = np.add.reduceat(weights[bucket(hashes)] + weights[bucket(pairs)], cells)
-                sizes = 2 * np.diff(cells, append=len(hashes))
-                joined = np.append(line[cells[1:]] == line[cells[:-1]], False)  # the next cell belongs to the same paragraph
-                sums[:-1] += sums[1:] * joined[:-1, None]
-                sizes = sizes + np.append(sizes[1:], 0) * joined
-                chance = shared.value.probabilities(sums, sizes)
+                weighed = weights[bucket(hashes)] + weights[bucket(pairs)]
                 found: dict[tuple[int, int], tuple] = {}
-                for i in np.flatnonzero(chance[:, 0] < 1 - LEAST_PROBABILITY):
-                    family = int(chance[i, 1:].argmax()) + 1
-                    piece = pairs[cells[i] : cells[i] + sizes[i] // 2]
-                    share = max(float(np.isin(n, piece).mean()) for n in notices[family])
-                    if share >= LEAST_SHARE:
-                        doc = int(np.searchsorted(bounds, first[cells[i]], side="right")) - 1
-                        paragraph = int((data[bounds[doc] : first[cells[i]]] == 10).sum())
-                        best, at = found.get((doc, family), ((0.0, 0.0, 0), set()))
-                        found[doc, family] = max(best, (float(chance[i, family]), share, -paragraph)), at | {paragraph}
+                for passage in (line, block):
+                    passage_start = np.flatnonzero(np.diff(passage, prepend=0))
+                    place = np.arange(len(hashes)) - np.repeat(passage_start, np.diff(passage_start, append=len(hashes)))
+                    cells = np.flatnonzero(place % CELL == 0)
+                    sums = np.add.reduceat(weighed, cells)
+                    sizes = 2 * np.diff(cells, append=len(hashes))
+                    joined = np.append(passage[cells[1:]] == passage[cells[:-1]], False)  # the next cell belongs to the same passage
+                    sums[:-1] += sums[1:] * joined[:-1, None]
+                    sizes = sizes + np.append(sizes[1:], 0) * joined
+                    chance = shared.value.probabilities(sums, sizes)
+                    for i in np.flatnonzero(chance[:, 0] < 1 - LEAST_PROBABILITY):
+                        family = int(chance[i, 1:].argmax()) + 1
+                        piece = pairs[cells[i] : cells[i] + sizes[i] // 2]
+                        share = max(float(np.isin(n, piece).mean()) for n in notices[family])
+                        if share >= LEAST_SHARE:
+                            doc = int(owner[cells[i]])
+                            paragraph = int(block[cells[i]] - block[np.searchsorted(owner, doc)])
+                            best, at = found.get((doc, family), ((0.0, 0.0, 0), set()))
+                            found[doc, family] = max(best, (float(chance[i, family]), share, -paragraph)), at | {paragraph}
                 if found:
                     docs_, families = zip(*found, strict=True)
                     chances, shares, paragraphs = zip(*(best for best, _ in found.values()), strict=True)

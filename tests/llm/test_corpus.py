@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from pathlib import Path
 
 import pytest
@@ -208,6 +209,15 @@ def test_licences(spark, docs):
     assert licences.find(docs, model).count() == 0
 
 
+@pytest.mark.parametrize("mark", ["", " * ", "# "])
+def test_wrapped_licences(spark, docs, mark):
+    notices = [(f, n) for f, of_family in licences.NOTICES.items() for n in of_family if len(n) > 60]
+    texts = [f"{prose(i, 40)}\n\n{textwrap.fill(n, 50, initial_indent=mark, subsequent_indent=mark)}\n{mark}\n{prose(i, 70)}" for i, (_, n) in enumerate(notices)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.find(rows, licences.fit(docs)).collect()
+    assert {(r["doc_id"], r["family"], r["paragraph"], r["mentions"]) for r in found} == {(i, f, 1, 1) for i, (f, _) in enumerate(notices)}
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div>
     <div id=body><h1>Title {0}</h1><p>First &amp; second<br>line {0}<p>Open <i>it</i>alic {0}<form><input></form></div>
