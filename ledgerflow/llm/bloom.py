@@ -25,16 +25,15 @@ class Filter:
         for i in range(self.probes):
             yield ((mixed & np.uint64(0xFFFFFFFF)) + np.uint64(i) * (mixed >> np.uint64(32))) % size
 
-    def level(self, grams: np.ndarray) -> np.ndarray:
-        """The stored level of each n-gram, by probing level after level; 0 if it isn't stored."""
-        grams, back = np.unique(grams, return_inverse=True)
+    def level(self, segment: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The stored level of each n-gram, by probing its segment level after level; 0 if it isn't stored."""
         found, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
         while len(alive):
-            held = self.holds(grams[alive] % np.uint64(self.segments), grams[alive], level)
+            held = self.holds(segment[alive], grams[alive], level)
             alive = alive[held]
             found[alive] = level
             level += 1
-        return found[back]
+        return found
 
     def holds(self, segment: np.ndarray, grams: np.ndarray, level: int = 1) -> np.ndarray:
         """Whether the filter has the entry (n-gram, level) in the n-gram's segment."""

@@ -2,28 +2,31 @@
 
 Counts of words and word pairs are quantised on a logarithmic scale. A count of
 level q is stored as q entries (n-gram, 1) to (n-gram, q) of a Bloom filter and
-read by probing until an entry is missing. The filter is small enough to send to
-every worker. Exact word counts stay in a table.
+read by probing until an entry is missing. The filter grows with the n-grams; it
+is sent to the workers in pieces of bounded size, of which each holds one at a
+time. Exact word counts stay in a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
 from ledgerflow.llm.batches import slices
 from ledgerflow.llm.bloom import Filter
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import discard, stored
 
 #: Level q stands for counts from LEVEL_BASE ** (q - 1).
 LEVEL_BASE = 1.5
-#: Largest filter, in bits. N-grams below the least count whose entries fit are left out of it.
+#: Largest piece of the filter, in bits, unless a single part of the n-grams needs more.
 MOST_BITS = 1 << 29
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Share of a word's probability that depends on the word before; the rest is its own frequency.
@@ -32,6 +35,8 @@ PAIR_SHARE = 0.1
 FREQUENT = 1_000_000
 #: Bytes of text whose n-grams are summed before they are shuffled.
 SUMMED_BYTES = 16 << 20
+#: Bytes of text that are looked up in one piece of the filter after another.
+PROBED_BYTES = 8 << 20
 END = np.uint64(0x656E64)
 WORD, PAIR = 1, 2
 
@@ -59,9 +64,8 @@ def level_counts() -> np.ndarray:
     return np.concatenate(([0.0], np.sqrt(edges * np.maximum(edges, np.ceil(edges * LEVEL_BASE) - 1))))
 
 
-def counted(docs: DataFrame, text: str) -> DataFrame:
+def counted(docs: DataFrame, text: str, parts: int) -> DataFrame:
     """part, kind (WORD or PAIR) and packed hashes and counts of all n-grams; each n-gram is in one row."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,21 +88,44 @@ def counted(docs: DataFrame, text: str) -> DataFrame:
         grams, counts = grams[order], counts[order].astype(np.int64)
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
         grams, counts = grams[first], np.add.reduceat(counts, first) if len(first) else counts
-        kept = counts >= kind  # a pair seen once says little
-        row = [table.column("part")[0].as_py()], [kind], [grams[kept].tobytes()], [counts[kept].tobytes()]
+        row = [table.column("part")[0].as_py()], [kind], [grams.tobytes()], [counts.tobytes()]
         return pa.table(dict(zip(["part", "kind", "grams", "counts"], row, strict=True)), schema=pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())]))
 
     schema = "part int, kind int, grams binary, counts binary"
     return docs.select(text).mapInArrow(run, schema).groupBy("part", "kind").applyInArrow(add, schema)
 
 
+@dataclass
+class Piece:
+    """The filter's segments for some parts of the n-grams. segment: that of each part, or -1 if it is in another piece."""
+
+    segment: np.ndarray
+    filter: Filter
+
+
+def stored_levels(pieces: list[Broadcast], parts: int, grams: np.ndarray) -> np.ndarray:
+    """The level of each n-gram in the filter that `pieces` make up; 0 if it isn't stored."""
+    grams, back = np.unique(grams, return_inverse=True)
+    part, level = (grams % np.uint64(parts)).astype(np.int64), np.zeros(len(grams), np.int64)
+    for shared in pieces:
+        # Read from its file each time: a worker would keep every `value` in memory.
+        piece = shared.load_from_path(shared._path) if getattr(shared, "_path", None) else shared.value
+        at = np.flatnonzero(piece.segment[part] >= 0)
+        level[at] = piece.filter.level(piece.segment[part[at]].astype(np.uint64), grams[at])
+    return level[back]
+
+
 @dataclass
 class Model:
-    """tokens and vocabulary: all and distinct training tokens. words and counts: the frequent ones; rare: a table of the rest."""
+    """tokens and vocabulary: all and distinct training tokens. words and counts: the frequent ones; rare: a table of the rest.
+
+    filters: for WORD and PAIR, the pieces of the filter over `parts` parts.
+    """
 
     tokens: int
     vocabulary: int
-    filter: Filter
+    parts: int
+    filters: dict[int, list[Broadcast]]
     words: np.ndarray
     counts: np.ndarray
     rare: DataFrame | None
@@ -106,7 +133,8 @@ class Model:
 
 def fit(docs: DataFrame, text: str = "text") -> Model:
     """Count words and word pairs of all texts (null: empty) and build the filter."""
-    grams = stored(counted(docs, text))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = stored(counted(docs, text, parts))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number of n-grams, entries and occurrences by level."""
@@ -125,32 +153,41 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     number = np.zeros((3, 101), np.int64)
     for r in sizes:
         number[r["kind"], r["level"]] = r["n"]
-    # Least level of an n-gram in the filter, and of a frequent word, so that both fit their bounds.
-    entries = np.cumsum((number.sum(axis=0) * np.arange(101))[::-1])[::-1]
-    least = int(np.argmax(entries * BITS_PER_ENTRY <= MOST_BITS))
+    # Least level of a frequent word, so that these fit their bound.
     frequent = int(np.argmax(np.cumsum(number[WORD][::-1])[::-1] <= FREQUENT))
-    segments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = max(64, -(int(entries[least]) * BITS_PER_ENTRY // -segments // -8 * -8) + 64)
-    blank = Filter(np.broadcast_to(np.uint8(0), size // 8 * segments), segments, PROBES)
-
-    def build(table: pa.Table) -> pa.Table:
-        bits = np.zeros(size, np.uint8)
-        for packed, counts in zip(table.column("grams").to_pylist(), table.column("counts").to_pylist(), strict=True):
-            hashes, level = np.frombuffer(packed, np.uint64), levels(np.frombuffer(counts, np.int64))
-            hashes, level = hashes[level >= least], level[level >= least]
-            for q in range(1, int(level.max(initial=0)) + 1):
-                for place in blank.places(hashes[level >= q], q):
-                    bits[place] = 1
-        return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    whole = np.zeros(size // 8 * segments, np.uint8)
-    for row in grams.groupBy("part").applyInArrow(build, "part int, bits binary").toLocalIterator():
-        whole[row["part"] * size // 8 : (row["part"] + 1) * size // 8] = np.frombuffer(row["bits"], np.uint8)
+    sizes_in_bits = (number * np.arange(101)).sum(axis=1) * BITS_PER_ENTRY // parts // 8 * 8 + 64
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, kind, packed, counts in zip(*batch.columns, strict=True):
+                bits = np.zeros(sizes_in_bits[kind.as_py()], np.uint8)
+                blank = Filter(np.broadcast_to(np.uint8(0), len(bits) // 8), 1, PROBES)
+                hashes, level = np.frombuffer(packed.as_py(), np.uint64), levels(np.frombuffer(counts.as_py(), np.int64))
+                for q in range(1, int(level.max(initial=0)) + 1):
+                    for place in blank.places(hashes[level >= q], q):
+                        bits[place] = 1
+                row = [part.as_py()], [kind.as_py()], [np.packbits(bits, bitorder="little").tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), pa.array(row[1], pa.int32()), pa.array(row[2], pa.binary())], names=["part", "kind", "bits"])
+
+    def share(rows: list) -> Broadcast:
+        segment = np.full(parts, -1)
+        segment[[r["part"] for r in rows]] = np.arange(len(rows))
+        bits = np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8)
+        return docs.sparkSession.sparkContext.broadcast(Piece(segment, Filter(bits, len(rows), PROBES)))
+
+    built = stored(grams.mapInArrow(build, "part int, kind int, bits binary"))
+    filters: dict[int, list[Broadcast]] = {WORD: [], PAIR: []}
+    for kind, pieces in filters.items():
+        together = max(1, MOST_BITS // int(sizes_in_bits[kind]))
+        rows = built.where(F.col("kind") == kind).toLocalIterator()
+        while some := list(islice(rows, together)):
+            pieces.append(share(some))
+    discard(built)
     table = grams.where(F.col("kind") == WORD).mapInArrow(exact, "word long, n long")
     lowest = int(np.ceil(LEVEL_BASE ** (frequent - 1) - 1e-9)) if frequent else 0
     known = table.where(F.col("n") >= lowest).toPandas().sort_values("word")
     total = sum(r["total"] for r in sizes if r["kind"] == WORD)
-    return Model(total, int(number[WORD].sum()), Filter(whole, segments, PROBES), known["word"].to_numpy(), known["n"].to_numpy(), table.where(F.col("n") < lowest))
+    return Model(total, int(number[WORD].sum()), parts, filters, known["word"].to_numpy(), known["n"].to_numpy(), table.where(F.col("n") < lowest))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,23 +196,22 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     Tokens are the words and one end. base_score sums log10 of the smoothed word
     frequencies by exact counts; score is the bigram model's log10 probability.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.filter, model.words, model.counts, model.tokens + 0.1 * (model.vocabulary + 1)))
-    typical = level_counts()
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts, model.tokens + 0.1 * (model.vocabulary + 1)))
+    typical, filters, parts = level_counts(), model.filters, model.parts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored_levels, frequent, exact, norm = shared.value
+        frequent, exact, norm = shared.value
         for batch in batches:
-            for start, length in slices(batch.column(1), 2 << 20):
+            for start, length in slices(batch.column(1), PROBED_BYTES):
                 part = batch.slice(start, length)
                 hashes, bounds = tokens(part.column(1))
                 signed, first = hashes.view(np.int64), bounds[:-1]
                 at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
                 known = frequent[at] == signed if len(frequent) else np.zeros(len(signed), bool)
                 count = np.where(known, exact[at], 0) if len(frequent) else np.zeros(len(signed))
-                single = typical[stored_levels.level(hashes)]
-                before = np.roll(single, 1)
-                before[first] = typical[stored_levels.level(np.array([END]))]
-                both = np.minimum(typical[stored_levels.level(pairs(hashes, bounds))], before)
+                single = typical[stored_levels(filters[WORD], parts, hashes)]
+                before = np.roll(single, 1)  # every text ends with an end token
+                both = np.minimum(typical[stored_levels(filters[PAIR], parts, pairs(hashes, bounds))], before)
                 chance = PAIR_SHARE * both / np.maximum(before, 1) + (1 - PAIR_SHARE) * (single + 0.1) / norm
                 unknown = np.flatnonzero(~known)
                 cuts = np.searchsorted(unknown, bounds)

@@ -198,6 +198,19 @@ def test_scores(docs, empty):
     assert {r["n_known"] for r in language_model.score(docs, language_model.fit(empty)).collect()} == {0}
 
 
+def test_scores_know_rare_pairs_at_any_size(spark, docs, monkeypatch):
+    texts = spark.createDataFrame([(0, "red house"), (1, "green tree"), (2, "red tree")], "doc_id long, text string")
+
+    def scores() -> dict[int, float]:
+        model = language_model.fit(texts.where("doc_id < 2").union(docs.select("doc_id", "text")))
+        return {r["doc_id"]: r["score"] for r in language_model.score(texts, model).collect()}
+
+    whole = scores()
+    assert whole[0] > whole[2] + 0.5  # the pair "red house" was seen once, "red tree" never
+    monkeypatch.setattr(language_model, "MOST_BITS", 1 << 10)
+    assert scores() == pytest.approx(whole)
+
+
 def test_licences(spark, docs):
     texts = [f"{prose(i, 40)}\n{notice}. {prose(i, 70)}" for i, notice in enumerate(n for f in licences.NOTICES.values() for n in f)]
     families = [f for f, notices in licences.NOTICES.items() for _ in notices]
