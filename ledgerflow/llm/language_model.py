@@ -35,6 +35,8 @@ PAIR_SHARE = 0.1
 FREQUENT = 1_000_000
 #: Bytes of text whose n-grams are summed before they are shuffled.
 SUMMED_BYTES = 16 << 20
+#: Bytes of text, about, for each part of the n-grams; a task holds one part at a time.
+BYTES_PER_PART = 32 << 20
 #: Bytes of text that are looked up in one piece of the filter after another.
 PROBED_BYTES = 8 << 20
 END = np.uint64(0x656E64)
@@ -92,7 +94,7 @@ def counted(docs: DataFrame, text: str, parts: int) -> DataFrame:
         return pa.table(dict(zip(["part", "kind", "grams", "counts"], row, strict=True)), schema=pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())]))
 
     schema = "part int, kind int, grams binary, counts binary"
-    return docs.select(text).mapInArrow(run, schema).groupBy("part", "kind").applyInArrow(add, schema)
+    return docs.select(text).mapInArrow(run, schema).repartition(parts, "part").groupBy("part", "kind").applyInArrow(add, schema)
 
 
 @dataclass
@@ -133,7 +135,8 @@ class Model:
 
 def fit(docs: DataFrame, text: str = "text") -> Model:
     """Count words and word pairs of all texts (null: empty) and build the filter."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).head()[0] or 0
+    parts = max(size // BYTES_PER_PART + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     grams = stored(counted(docs, text, parts))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

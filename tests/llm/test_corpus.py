@@ -211,6 +211,14 @@ def test_scores_know_rare_pairs_at_any_size(spark, docs, monkeypatch):
     assert scores() == pytest.approx(whole)
 
 
+def test_parts_of_a_model_grow_with_the_texts(docs, monkeypatch):
+    few = language_model.fit(docs)
+    monkeypatch.setattr(language_model, "BYTES_PER_PART", 1 << 10)
+    many = language_model.fit(docs)
+    assert many.parts > 2 * few.parts and many.vocabulary == few.vocabulary
+    assert {r["score"] < 0 for r in language_model.score(docs, many).collect()} == {True}
+
+
 def test_licences(spark, docs):
     texts = [f"{prose(i, 40)}\n{notice}. {prose(i, 70)}" for i, notice in enumerate(n for f in licences.NOTICES.values() for n in f)]
     families = [f for f, notices in licences.NOTICES.items() for _ in notices]
