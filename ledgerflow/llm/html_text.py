@@ -215,9 +215,10 @@ def templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
 def extract(pages: DataFrame, learned: DataFrame, url: str = "url", page: str = "html", output: str = "text") -> DataFrame:
     """`pages` with the main text of `page` in `output` (replaced if it exists); blocks of text are joined by line ends.
 
-    If the page marks an article, its text is taken, else all text outside the
-    host's template. Menus, adverts, forms, comments and the like are left out of
-    both. A page without any such text, or a null one, gives an empty text.
+    Text of the host's template goes, wherever it stands. Of the rest, an article
+    that the page marks is taken, or all if it marks none or one of template text
+    only. Menus, adverts, forms, comments and the like are left out of both. A
+    page without any such text, or a null one, gives an empty text.
     """
     names = [c for c in pages.columns if c != output]
     share = F.pmod(F.xxhash64(url, page), F.lit(HOST_SHARES))
@@ -227,10 +228,9 @@ def extract(pages: DataFrame, learned: DataFrame, url: str = "url", page: str =
     rows = rows.select(*names, "constant", F.col(page).alias("__page"))
 
     def text(value: str | None, constant: list[int] | None) -> str:
-        blocks = parse(value or "")[1]
-        if any(in_main for _, in_main in blocks):
-            return "\n".join(t for t, in_main in blocks if in_main)
-        return "\n".join(t for t, _ in blocks if zlib.crc32(t.encode()) not in (constant or ()))
+        template = set(constant or ())
+        varying = [(t, in_main) for t, in_main in parse(value or "")[1] if zlib.crc32(t.encode()) not in template]
+        return "\n".join([t for t, in_main in varying if in_main] or [t for t, _ in varying])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -250,6 +250,13 @@ def test_main_text(spark):
     assert (found[7], found[8], found[9]) == ("", "", "a b\nc")
 
 
+def test_template_text_inside_marked_articles(spark):
+    page = "<body><p>Elsewhere {0}</p><article><h1>Title {0}</h1><p>Read our other stories</p><p>Text {0}</p></article></body>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(i)) for i in range(6)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract(pages, html_text.templates(pages)).collect()}
+    assert found == {i: f"Title {i}\nText {i}" for i in range(6)}
+
+
 def test_rows_without_keys(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, None)], "doc_id long, text string")
     keys = spark.createDataFrame([(2,), (2,), (9,), (None,)], "doc_id long")
