@@ -1,8 +1,9 @@
 """Extract the main text of web pages, with templates learned from pages of the same host.
 
-Every page's element tree is aligned with one reference page of its host by
-simple tree matching. Text that stays the same in the aligned places of most
-pages belongs to the host's template; text that varies is content.
+A host's pages are grouped by layout, and every page's element tree is aligned
+with a typical page of its group by simple tree matching. Text that stays the
+same in the aligned places of most pages belongs to the host's template; text
+that varies is content.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ NOISE_NAMES = frozenset(
 OUTER = frozenset(["header", "masthead", "topbar"])
 DEEPEST = 60
 
-#: Share of a host's pages, and their least number, that must agree for text to be template.
+#: Pages have the same layout if their elements do, down to so many levels. Each page counts in a wide and in a narrow group.
+LAYOUT_LEVELS = (3, 5)
+#: Share of a layout's different pages, and their least number, that must agree for text to be template.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.5, 3
 #: A host's pages are dealt out in so many shares, so that a large host isn't one task's work.
 HOST_SHARES = 64
@@ -72,34 +75,34 @@ def noisy(tag: str, attributes: str, in_main: bool) -> bool:
     return not names.isdisjoint(NOISE_NAMES) or (not in_main and not names.isdisjoint(OUTER)) or bool(HIDDEN.search(attributes))
 
 
-def parse(page: str) -> tuple[list, list[tuple[str, bool]]]:
-    """The page's tree without noise, and its blocks of text with whether they lie in a marked article.
+def parse(page: str) -> tuple[list, list[tuple[str, bool, int]]]:
+    """The page's tree without noise, and its blocks of text with whether they lie in a marked article, and their checksums.
 
-    A tree node is [tag, children]; a text is the checksum of its words.
+    A tree node is [tag, children]; a block is the checksum of its text and of
+    the tags around it. Inline elements are part of their block.
     """
     root: list = ["", []]
-    stack = [("", root, False, False)]  # tag, node, in the article, noise
-    blocks: list[tuple[str, bool]] = []
+    stack = [("", root, False, False, "")]  # tag, node, in the article, noise, tags down to the node
+    blocks: list[tuple[str, bool, int]] = []
     pieces: list[str] = []
 
-    def flush(in_main: bool) -> None:
+    def flush() -> None:
+        _, node, in_main, _, path = stack[-1]
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append((text, in_main))
+            node[1].append(zlib.crc32(f"{path} {text}".encode()))
+            blocks.append((text, in_main, node[1][-1]))
 
     for kind, value, attributes in elements(page):
-        tag, node, in_main, noise = stack[-1]
         if kind == "text":
-            if not noise:
+            if not stack[-1][3]:
                 pieces.append(html.unescape(value))
-                if words := pieces[-1].split():
-                    node[1].append(zlib.crc32(" ".join(words).encode()))
             continue
         if value == "br":
             pieces.append(" ")
         if value not in INLINE:
-            flush(in_main)
+            flush()
         if value in VOID:
             continue
         if kind == "end":
@@ -115,17 +118,26 @@ def parse(page: str) -> tuple[list, list[tuple[str, bool]]]:
                     break
                 if stack[i][0] not in INLINE and stack[i][0] not in UNCLOSED:
                     break
-            tag, node, in_main, noise = stack[-1]
+        _, node, in_main, noise, path = stack[-1]
         noise = noise or noisy(value, attributes, in_main)
         child = node
-        if not noise and len(stack) < DEEPEST:
-            child = [value, []]
+        if not noise and value not in INLINE and len(stack) < DEEPEST:
+            child, path = [value, []], f"{path}/{value}"
             node[1].append(child)
-        stack.append((value, child, in_main or value in MAIN, noise))
-    flush(stack[-1][2])
+        stack.append((value, child, in_main or value in MAIN, noise, path))
+    flush()
     return root, blocks
 
 
+def layout(tree: list, levels: int) -> int:
+    """Checksum of the kinds of elements in the upper levels of a tree, however often each occurs."""
+    found, level = set(), [("", tree)]
+    for _ in range(levels):
+        level = [(f"{path}/{child[0]}", child) for path, node in level for child in node[1] if not isinstance(child, int)]
+        found.update(path for path, _ in level)
+    return zlib.crc32(" ".join([str(levels), *sorted(found)]).encode())
+
+
 def shape(node: list | int) -> object:
     return "#" if isinstance(node, int) else (node[0], len(node[1]))
 
@@ -186,29 +198,38 @@ def host(url: Column) -> Column:
 
 
 def templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """host and constant: checksums of the texts that most pages of the host have in the same place."""
+    """host and constant: checksums of the blocks that most pages of one of the host's layouts have in the same place.
+
+    Pages with the same elements and texts count as one, so that copies don't make their text a template.
+    """
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, length in slices(batch.column(1)):
                 part = batch.slice(start, length)
-                made = [json.dumps(parse(p)[0]) for p in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(made, pa.string())], names=["host", "tree"])
+                made = [parse(p)[0] for p in part.column(1).to_pylist()]
+                layouts = pa.array([[layout(t, n) for n in LAYOUT_LEVELS] for t in made], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column(0), layouts, pa.array(map(json.dumps, made), pa.string())], names=["host", "layouts", "tree"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             agreed = []
-            for one, other in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for one, other in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
                 same: set[int] = set()
                 match(json.loads(one), json.loads(other), same)
                 agreed.append(sorted(same))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(agreed, pa.list_(pa.int64()))], names=["host", "same"])
-
-    parsed = stored(pages.where(F.col(page).isNotNull()).select(host(F.col(url)).alias("host"), page).mapInArrow(trees, "host string, tree string"))
-    reference = parsed.groupBy("host").agg(F.min("tree").alias("reference"), F.count("*").alias("pages")).where(F.col("pages") >= CONSTANT_PAGES)
-    same = parsed.join(reference.select("host", "reference"), "host").mapInArrow(compare, "host string, same array<long>")
-    counts = same.select("host", F.explode("same").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
-    constant = counts.join(reference.select("host", "pages"), "host").where((F.col("n") >= CONSTANT_PAGES) & (F.col("n") >= CONSTANT_SHARE * F.col("pages")))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(agreed, pa.list_(pa.int64()))], names=["host", "layout", "page", "same"])
+
+    group = ["host", "layout"]
+    parsed = stored(pages.where(F.col(page).isNotNull()).select(host(F.col(url)).alias("host"), page).mapInArrow(trees, "host string, layouts array<long>, tree string"))
+    rows = parsed.select("host", F.explode("layouts").alias("layout"), F.xxhash64("tree").alias("page"), "tree", F.length("tree").alias("size"))
+    different = rows.select(*group, "page", "size").distinct().groupBy(*group)
+    sizes = stored(different.agg(F.percentile_approx("size", 0.5).alias("middle"), F.count("*").alias("pages")).where(F.col("pages") >= CONSTANT_PAGES))
+    distance = F.struct(F.abs(F.col("size") - F.col("middle")), "page")
+    typical = stored(rows.join(sizes, group).groupBy(*group).agg(F.min_by("tree", distance).alias("typical")))
+    same = rows.join(typical, group).select(*group, "page", "tree", "typical").mapInArrow(compare, "host string, layout long, page long, same array<long>")
+    counts = same.select(*group, "page", F.explode("same").alias("text")).distinct().groupBy(*group, "text").agg(F.count("*").alias("n"))
+    constant = counts.join(sizes, group).where((F.col("n") >= CONSTANT_PAGES) & (F.col("n") >= CONSTANT_SHARE * F.col("pages")))
     return constant.groupBy("host").agg(F.collect_set("text").alias("constant"))
 
 
@@ -229,7 +250,7 @@ def extract(pages: DataFrame, learned: DataFrame, url: str = "url", page: str =
 
     def text(value: str | None, constant: list[int] | None) -> str:
         template = set(constant or ())
-        varying = [(t, in_main) for t, in_main in parse(value or "")[1] if zlib.crc32(t.encode()) not in template]
+        varying = [(t, in_main) for t, in_main, checksum in parse(value or "")[1] if checksum not in template]
         return "\n".join([t for t, in_main in varying if in_main] or [t for t, _ in varying])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

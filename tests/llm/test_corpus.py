@@ -257,6 +257,15 @@ def test_template_text_inside_marked_articles(spark):
     assert found == {i: f"Title {i}\nText {i}" for i in range(6)}
 
 
+def test_templates_of_several_layouts(spark):
+    story = "<body><div><h1>Title {0}</h1><p>Call <b>us</b> today</p><p>Text {0}</p></div></body>"
+    table = "<body><table><tr><td>Prices <i>without</i> tax</td><td>Item {0}</td></tr></table></body>"
+    rows = [(i, f"http://a.example/{i}", (story if i % 2 else table).format(i)) for i in range(12)] + [(99, "http://a.example/plain", "Plain text")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract(pages, html_text.templates(pages)).collect()}
+    assert found == {i: f"Title {i}\nText {i}" if i % 2 else f"Item {i}" for i in range(12)} | {99: "Plain text"}
+
+
 def test_rows_without_keys(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, None)], "doc_id long, text string")
     keys = spark.createDataFrame([(2,), (2,), (9,), (None,)], "doc_id long")
