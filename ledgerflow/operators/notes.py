@@ -195,7 +195,24 @@ def note_write_back(follow_ups: DataFrame, feedback: DataFrame, matched: DataFra
     a comment row gave an action date, that date's midnight becomes its
     follow_up_at. Other rows are unchanged and no row is inserted.
     """
-    changes = note_changes(matched, feedback, day)
+    return apply_note_changes(follow_ups, note_changes(matched, feedback, day))
+
+
+def comment_changes(comments: DataFrame, day: dt.date, worker: str, manager: str) -> DataFrame:
+    """Per customer: the text to append for its comments, and the new action time.
+
+    ``comments`` names customers by ``customer_id``, so namesakes never mix.
+    A customer with several rows gets the lines in the order of their texts and
+    the latest of their dates.
+    """
+    lines = appended_lines(F.lit(day), F.lit(worker), F.col("worker_comment"), F.lit(manager), F.col("manager_comment"))
+    return comments.select("customer_id", "action_date", lines.alias("appended")).groupBy("customer_id").agg(
+        F.expr("listagg(appended, '') WITHIN GROUP (ORDER BY appended)").alias("appended"), F.max("action_date").alias("action_date")
+    )
+
+
+def apply_note_changes(follow_ups: DataFrame, changes: DataFrame) -> DataFrame:
+    """``follow_ups`` with each changed customer's text appended to every log of it, and its action time set if there is one."""
     joined = follow_ups.join(changes, "customer_id", "left")
     applied = F.col("appended").isNotNull()
     return joined.select(

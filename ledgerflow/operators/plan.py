@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import local_currency_fee, net_of_vat, truncate_units
+from ledgerflow.functions.money import local_currency_fee, net_of_vat, round_units, truncate_units
 from ledgerflow.functions.notes import recent_notes, split_note_log
 from ledgerflow.functions.periods import month_start, previous_month_start
 from ledgerflow.operators.accounts import (
@@ -37,6 +37,7 @@ from ledgerflow.operators.rates import current_vat
 from ledgerflow.plans.layout import summary_rows, with_summary_rows
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
+from ledgerflow.sources.store import materialize
 from ledgerflow.sources.tables import Tables
 
 # Output columns of a plan, in storage order.
@@ -97,6 +98,17 @@ def forecast_total(base: Column, extra: Column) -> Column:
     return (base.cast(MONEY) + extra).cast(MONEY)
 
 
+def stored_forecast(policy: Policy = DEFAULT_POLICY) -> Column:
+    """The forecast of a stored plan row, in whole units.
+
+    Staff may edit the stored plan. Where they left the forecast blank, it is
+    worked out again from the amounts of the same row.
+    """
+    base = forecast_base(F.col("is_legal"), F.col("overdue_count"), F.col("fee"), policy)
+    extra = forecast_extra(F.col("is_legal"), *map(F.col, ("bonus_due", "special_due", "overdue_amount", "bonus_accrual")))
+    return round_units(F.coalesce(F.col("forecast_total"), forecast_total(base, extra)))
+
+
 def active_population(policy: Policy = DEFAULT_POLICY) -> Column:
     """Active status and an open latest agreement (NULLs do not qualify)."""
     return (F.col("status") == policy.active_status) & (F.col("finished") == F.lit(False))
@@ -141,7 +153,8 @@ def plan_details(
         *window_columns(),
     )
     latest = latest_agreement(agreements)
-    customers = (
+    # Stored, because the lines' totals and the report both start from it.
+    customers = materialize(
         tables.accounts.select("customer_id", "customer_name", "team_id", "status", "closed_on")
         .join(latest, "customer_id", "left")
         .where(population)
@@ -237,3 +250,25 @@ def team_subtotals(details: DataFrame) -> DataFrame:
         "customers",
         *[F.col(c).cast(MONEY if c in MONEY_MEASURES else "long").alias(c) for c in PLAN_MEASURES],
     )
+
+
+def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers whose detail row differs in any column between two versions of a plan.
+
+    A customer in only one of them has NULLs for the other; NULL equals NULL.
+    """
+    columns = [c for c in PLAN_COLUMNS if c != "customer_id"]
+    sides = [rows.where(F.col("row_kind") == "detail").select("customer_id", F.struct(*columns).alias(side)) for rows, side in ((old, "old"), (new, "new"))]
+    rows = sides[0].join(sides[1], "customer_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    zero = F.lit(0).cast(MONEY)
+    change = F.coalesce(F.col("new.forecast_total"), zero) - F.coalesce(F.col("old.forecast_total"), zero)
+    return rows.select(
+        "customer_id",
+        F.when(F.col("new").isNotNull(), F.col("new.team_id")).otherwise(F.col("old.team_id")).alias("team_id"),
+        *[
+            F.col(f"{side}.{column}").alias(f"{side}_{name}")
+            for column, name in (("overdue_count", "overdue_count"), ("overdue_amount", "overdue_amount"), ("forecast_total", "forecast"))
+            for side in ("old", "new")
+        ],
+        change.cast(MONEY).alias("change"),
+    )

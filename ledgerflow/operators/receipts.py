@@ -37,8 +37,8 @@ def recency_key(ts: Column, row_id: Column) -> Column:
     return (micros * F.lit(_ID_SPAN).cast("decimal(20,0)") + row_id.cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
-def receipt_totals(receipts: DataFrame) -> DataFrame:
-    """Per customer: rounded paid totals, receipt count and the fallback team.
+def receipt_totals(receipts: DataFrame, *keys: str) -> DataFrame:
+    """Per customer (or ``keys``): rounded paid totals, receipt count and the fallback team.
 
     The fallback team is the team of the receipt with the greatest
     (paid_at, receipt_id) among those with a team. All aggregates are
@@ -46,7 +46,7 @@ def receipt_totals(receipts: DataFrame) -> DataFrame:
     share of receipts adds one partial row per input partition.
     """
     has_team = F.col("team_id").isNotNull()
-    return receipts.groupBy("customer_id").agg(
+    return receipts.groupBy(*keys or ("customer_id",)).agg(
         round_units(F.sum("team_fee")).alias("paid_team"),
         round_units(F.sum("collection_fee")).alias("paid_collection"),
         F.count(F.lit(1)).alias("receipts"),

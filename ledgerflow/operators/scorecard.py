@@ -7,8 +7,7 @@ attainment ratios. Two summary rows follow: the teams in implementation, and
 the department row, whose kind columns count collection fees instead.
 
 Everything here works on per-team rows (a fixed, small number) derived from
-the tracker's per-customer rows by one grouped pass; the only large input,
-the tracker, is read once per aggregate from its stored snapshot.
+the tracker's per-customer rows by one grouped pass over its stored snapshot.
 """
 
 from __future__ import annotations
@@ -26,8 +25,13 @@ from ledgerflow.operators.tracker import POSITIVE
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY, RATE
 
+TEAM, IMPLEMENTATION, COLLECTIONS = "team", "implementation", "collections"
+
 KIND_COLUMNS = ("collected_success", "collected_consulting", "collected_project")
 
+#: Collection fees by the same kinds, which the department row shows.
+DEPARTMENT_COLUMNS = ("fees_success", "fees_consulting", "fees_project")
+
 SCORECARD_COLUMNS = (
     "row_kind",
     "team_id",
@@ -45,37 +49,25 @@ SCORECARD_COLUMNS = (
 PAST_SCORECARD_COLUMNS = ("row_kind", "team_id", "team", *KIND_COLUMNS, "collected", "target", "attainment")
 
 
-def _kind_sums(amount: str, policy: Policy) -> list[Column]:
+def fees_by_kind(tracker: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per team of the positive section: team and collection fees of the reported kinds, in one pass.
+
+    Kinds must match exactly; other kinds and a NULL kind are left out.
+    """
     zero = F.lit(0).cast("long")
-    return [
+    sums = [
         F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(amount))), zero).cast("long").alias(name)
-        for kind, name in zip(policy.reported_kinds, KIND_COLUMNS)
+        for amount, names in (("paid_team", KIND_COLUMNS), ("paid_collection", DEPARTMENT_COLUMNS))
+        for kind, name in zip(policy.reported_kinds, names)
     ]
-
-
-def _positive_details(tracker: DataFrame) -> DataFrame:
-    return tracker.where((F.col("row_kind") == "detail") & (F.col("section") == POSITIVE))
+    rows = tracker.where((F.col("row_kind") == "detail") & (F.col("section") == POSITIVE))
+    return rows.where(F.col("kind").isin(*policy.reported_kinds)).groupBy("team_id").agg(*sums)
 
 
 def collections_by_kind(tracker: DataFrame, teams: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per reporting team: positive-section team collections by reported kind.
-
-    Kinds must match exactly; other kinds, NULL kind and the negative section
-    are left out. Teams without rows get zeros.
-    """
-    sums = (
-        _positive_details(tracker)
-        .where(F.col("kind").isin(*policy.reported_kinds))
-        .groupBy("team_id")
-        .agg(*_kind_sums("paid_team", policy))
-    )
-    zero = F.lit(0).cast("long")
-    return (
-        reporting_teams(teams, policy)
-        .select("team_id")
-        .join(sums, "team_id", "left")
-        .select("team_id", *[F.coalesce(F.col(c), zero).alias(c) for c in KIND_COLUMNS])
-    )
+    """Per reporting team: positive-section team collections by reported kind; zeros for a team without rows."""
+    rows = reporting_teams(teams, policy).select("team_id").join(fees_by_kind(tracker, policy), "team_id", "left")
+    return rows.select("team_id", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in KIND_COLUMNS])
 
 
 def due_follow_ups(follow_ups: DataFrame, accounts: DataFrame, teams: DataFrame, agreements: DataFrame, as_of: dt.date) -> DataFrame:
@@ -100,96 +92,23 @@ def expected_collections(due: DataFrame, vat: Column) -> DataFrame:
     )
 
 
-def team_targets(monthly_targets: DataFrame, teams: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One target per team: the month's column named by the team's target slot."""
-    day = as_date(as_of)
+def monthly_team_targets(monthly_targets: DataFrame, teams: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One target per team and month (its first day): that month's column named by the team's target slot."""
     slots = [str(n) for n in policy.target_slots]
-    month = monthly_targets.where((F.col("year") == day.year) & (F.col("month") == day.month))
-    long_form = month.unpivot(
-        ["year", "month"],
-        [F.col(f"target_{n}").alias(n) for n in slots],
-        "slot",
-        "target",
-    ).select(F.col("slot").cast("int").alias("target_slot"), F.col("target").cast(MONEY).alias("target"))
+    long_form = monthly_targets.unpivot(["year", "month"], [F.col(f"target_{n}").alias(n) for n in slots], "slot", "target")
     # Rows of one (year, month) are copies of each other, so any one will do.
-    one_per_slot = long_form.groupBy("target_slot").agg(F.max("target").alias("target"))
-    return teams.select("team_id", "target_slot").join(one_per_slot, "target_slot", "left").select(
-        "team_id", "target_slot", "target"
-    )
-
-
-def _ratios(with_projection: bool) -> list[Column]:
-    out = [ratio(F.col("collected"), F.col("target")).alias("attainment")]
-    if with_projection:
-        out.append(ratio(F.col("projected"), F.col("target")).alias("projected_attainment"))
-    return out
+    one_per_slot = long_form.groupBy(
+        F.make_date("year", "month", F.lit(1)).alias("month"), F.col("slot").cast("int").alias("target_slot")
+    ).agg(F.max("target").cast(MONEY).alias("target"))
+    return teams.select("team_id", "target_slot").join(one_per_slot, "target_slot").select("team_id", "month", "target")
 
 
-def team_rows(
-    tracker: DataFrame,
-    teams: DataFrame,
-    targets: DataFrame,
-    expected: DataFrame | None,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The scorecard's team rows; without ``expected`` the past-month layout."""
-    zero = F.lit(0).cast("long")
-    rows = (
-        reporting_teams(teams, policy)
-        .select("team_id", "team")
-        .join(collections_by_kind(tracker, teams, policy), "team_id", "left")
-        .join(targets.select("team_id", "target"), "team_id", "left")
-        .withColumn("collected", sum((F.col(c) for c in KIND_COLUMNS), zero).cast("long"))
-        .withColumn("target", F.coalesce(F.col("target"), F.lit(0).cast(MONEY)))
-    )
-    if expected is None:
-        return rows.select(F.lit("team").alias("row_kind"), "team_id", "team", *KIND_COLUMNS, "collected", "target", *_ratios(False))
-    rows = rows.join(expected, "team_id", "left").withColumn(
-        "projected", (F.col("collected") + F.coalesce(F.col("expected_team"), zero)).cast("long")
-    )
-    return rows.select(F.lit("team").alias("row_kind"), *SCORECARD_COLUMNS[1:-2], *_ratios(True))
-
-
-def _sum_row(columns: tuple[str, ...]) -> list[Column]:
-    zero = F.lit(0)
-    return [
-        F.coalesce(F.sum(c), zero).cast(MONEY if c == "target" else "long").alias(c)
-        for c in columns
-    ]
-
-
-def implementation_subtotal(team_rows_df: DataFrame, teams: DataFrame, with_projection: bool = True) -> DataFrame:
-    """Sum row over the teams in implementation; ratios from the sums."""
-    measures = (*KIND_COLUMNS, "collected", "expected_collection", "expected_team", "projected", "target") if with_projection else (
-        *KIND_COLUMNS,
-        "collected",
-        "target",
-    )
-    flagged = team_rows_df.join(teams.where("in_implementation").select("team_id"), "team_id", "left_semi")
-    return flagged.agg(*_sum_row(measures)).select("*", *_ratios(with_projection))
-
-
-def collections_total(
-    tracker: DataFrame,
-    team_rows_df: DataFrame,
-    teams: DataFrame,
-    with_projection: bool = True,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """The department row: collection fees by kind, other measures from team rows."""
-    kinds = (
-        _positive_details(tracker)
-        .join(reporting_teams(teams, policy).select("team_id"), "team_id", "left_semi")
-        .agg(*_kind_sums("paid_collection", policy))
-        .withColumn("collected", sum((F.col(c) for c in KIND_COLUMNS), F.lit(0)).cast("long"))
-    )
-    measures = ("expected_collection", "expected_team", "projected", "target") if with_projection else ("target",)
-    team_sums = team_rows_df.agg(*_sum_row(measures))
-    # Both sides are single rows; stacking them and taking each column's
-    # only non-NULL value puts them side by side without a join.
-    both = kinds.unionByName(team_sums, allowMissingColumns=True)
-    merged = both.agg(*[F.max(c).alias(c) for c in (*KIND_COLUMNS, "collected", *measures)])
-    return merged.select("*", *_ratios(with_projection))
+def team_targets(monthly_targets: DataFrame, teams: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One target per team for the month of ``as_of``; NULL where the month or the team has none."""
+    day = as_date(as_of)
+    month = monthly_targets.where((F.col("year") == day.year) & (F.col("month") == day.month))
+    targets = monthly_team_targets(month, teams, policy).select("team_id", "target")
+    return teams.select("team_id", "target_slot").join(targets, "team_id", "left")
 
 
 def team_scorecard(
@@ -199,24 +118,47 @@ def team_scorecard(
     expected: DataFrame | None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Team rows, then the implementation row and the department row.
+    """A row for each reporting team, one for the teams in implementation and one for the department.
 
     Pass ``expected=None`` for the past-month layout without expected and
-    projected columns. ``tracker`` should be a stored (materialized) tracker:
-    it is read by two aggregates.
+    projected columns. The tracker is read once. Every team's figures then take
+    part in its own row and in the summary rows that it belongs to; the
+    department row counts collection fees by kind instead of team fees.
     """
     with_projection = expected is not None
-    columns = SCORECARD_COLUMNS if with_projection else PAST_SCORECARD_COLUMNS
-    rows = team_rows(tracker, teams, targets, expected, policy)
-    impl = implementation_subtotal(rows, teams, with_projection).select(
-        F.lit("implementation").alias("row_kind"), "*"
+    zero = F.lit(0).cast("long")
+    figures = (
+        reporting_teams(teams, policy)
+        .select("team_id", "team", "in_implementation")
+        .join(fees_by_kind(tracker, policy), "team_id", "left")
+        .join(targets.select("team_id", F.coalesce("target", F.lit(0).cast(MONEY)).alias("target")), "team_id", "left")
     )
-    dept = collections_total(tracker, rows, teams, with_projection, policy).select(F.lit("collections").alias("row_kind"), "*")
-    summaries = [
-        s.withColumn("team_id", F.lit(None).cast("int")).withColumn("team", F.lit(None).cast("string")).select(*columns)
-        for s in (impl, dept)
+    measures = ["target"]
+    if with_projection:
+        collected = sum((F.coalesce(F.col(c), zero) for c in KIND_COLUMNS), zero)
+        figures = figures.join(expected, "team_id", "left").withColumn("projected", collected + F.coalesce(F.col("expected_team"), zero))
+        measures = ["expected_collection", "expected_team", "projected", "target"]
+
+    kind, own, no_team = F.col("row_kind"), F.struct("team_id", "team"), F.struct(F.lit(None).cast("int").alias("team_id"), F.lit(None).cast("string").alias("team"))
+    places = [F.struct(F.lit(k).alias("row_kind"), place.alias("of")) for k, place in ((TEAM, own), (IMPLEMENTATION, no_team), (COLLECTIONS, no_team))]
+    placed = figures.select("*", F.inline(F.array(*places))).where((kind != IMPLEMENTATION) | F.col("in_implementation") | F.col("in_implementation").isNull())
+
+    def total(column: str, department: str | None = None) -> Column:
+        value = F.when(kind == COLLECTIONS, F.col(department)).otherwise(F.col(column)) if department else F.col(column)
+        return F.sum(F.when((kind != IMPLEMENTATION) | F.col("in_implementation"), value)).cast(MONEY if column == "target" else "long").alias(column)
+
+    sums = placed.groupBy("row_kind", "of").agg(*map(total, KIND_COLUMNS, DEPARTMENT_COLUMNS), *map(total, measures))
+    # Only a team's own expected amounts stay NULL when it has no follow-ups.
+    open_amounts = ("expected_collection", "expected_team")
+    filled = [
+        F.when(kind == TEAM, F.col(c)).otherwise(F.coalesce(c, zero)).alias(c) if c in open_amounts else F.coalesce(F.col(c), F.lit(0)).cast(sums.schema[c].dataType).alias(c)
+        for c in (*KIND_COLUMNS, *measures)
     ]
-    return rows.select(*columns).unionByName(summaries[0]).unionByName(summaries[1])
+    rows = sums.select("row_kind", "of.team_id", "of.team", *filled).withColumn("collected", sum((F.col(c) for c in KIND_COLUMNS), zero))
+    rows = rows.withColumn("attainment", ratio(F.col("collected"), F.col("target")))
+    if with_projection:
+        rows = rows.withColumn("projected_attainment", ratio(F.col("projected"), F.col("target")))
+    return rows.select(*(SCORECARD_COLUMNS if with_projection else PAST_SCORECARD_COLUMNS))
 
 
 def format_measures(scorecard: DataFrame) -> DataFrame:
@@ -238,23 +180,26 @@ def target_attainment(scorecard_team_rows: DataFrame) -> DataFrame:
     return scorecard_team_rows.select("team_id", F.col("attainment").cast(RATE), F.col("projected_attainment").cast(RATE))
 
 
-def recipient_digest(scorecard_df: DataFrame, workers: DataFrame, day_text: str) -> DataFrame:
-    """Per digest recipient and named team: that team's formatted scorecard row.
+def digest_rows(scorecard_df: DataFrame, workers: DataFrame, written: DataFrame) -> DataFrame:
+    """Per digest recipient and named team: that team's formatted scorecard row and the name of its extract.
 
     Recipients are workers with an e-mail address and a digest team list
-    (names joined by '+', matched exactly, in list order). ``extract_name``
-    names the team's tracker extract of the day. A named team without a
-    scorecard row gives no row.
+    (names joined by '+', matched exactly, in list order). ``written`` has the
+    team and name of every extract that was written; a team without tracker
+    customers has none, and so no name. A named team without a scorecard row
+    gives no row.
     """
     recipients = workers.where(F.col("email").isNotNull() & F.col("digest_teams").isNotNull()).select(
-        "email", F.posexplode(F.split(F.col("digest_teams"), "[+]")).alias("_pos", "team")
-    )
-    rows = format_measures(scorecard_df.where(F.col("row_kind") == "team")).join(
-        scorecard_df.where(F.col("row_kind") == "team").select("team_id", "team"), "team_id"
+        "worker_id", "email", F.posexplode(F.split(F.col("digest_teams"), "[+]")).alias("_pos", "team")
     )
-    return recipients.join(rows, "team").select(
+    teams = scorecard_df.where(F.col("row_kind") == TEAM)
+    rows = format_measures(teams).join(teams.select("team_id", "team"), "team_id")
+    names = written.select(F.col("extract_team").alias("team"), "extract_name").distinct()
+    return recipients.join(rows, "team").join(names, "team", "left").select(
+        "worker_id",
         "email",
         (F.col("_pos") + 1).cast("int").alias("position"),
+        "team_id",
         "team",
         "collected",
         "expected_collection",
@@ -263,5 +208,15 @@ def recipient_digest(scorecard_df: DataFrame, workers: DataFrame, day_text: str)
         "target",
         "attainment",
         "projected_attainment",
-        F.concat(F.lit("tracker_"), F.col("team"), F.lit("_"), F.lit(day_text)).alias("extract_name"),
+        "extract_name",
+    )
+
+
+def extract_figures(extracts: DataFrame) -> DataFrame:
+    """Per extract: customers by section, what they paid and what remains, from its detail rows."""
+    zero = F.lit(0).cast("long")
+    return extracts.where(F.col("row_kind") == "detail").groupBy("extract_name").agg(
+        F.count_if(F.col("section") == POSITIVE).alias("positive_customers"),
+        F.count_if(F.col("section") != POSITIVE).alias("negative_customers"),
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in ("paid_team", "remaining")],
     )

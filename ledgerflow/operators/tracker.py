@@ -32,6 +32,7 @@ from ledgerflow.operators.accounts import (
     legal_cases_by_customer,
     team_names,
 )
+from ledgerflow.operators.plan import stored_forecast
 from ledgerflow.operators.receipts import month_receipts, receipt_totals
 from ledgerflow.plans.layout import summary_rows, with_summary_rows
 from ledgerflow.policy import DEFAULT_POLICY, Policy
@@ -87,6 +88,13 @@ def tracker_population(
     return active.unionByName(inactive_payers)
 
 
+def is_tracked(policy: Policy = DEFAULT_POLICY) -> Column:
+    """The same test on one row per customer that has its latest agreement and its receipts of the month."""
+    is_active = (F.col("status") == policy.active_status) & (F.col("finished") == F.lit(False))
+    paid_inactive = (F.col("status") != policy.active_status) & F.col("receipts").isNotNull()
+    return is_active | paid_inactive
+
+
 def section_of(paid_team: Column) -> Column:
     """'negative' for a net refund, else 'positive' (NULL paid included)."""
     return F.when(paid_team < 0, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE))
@@ -98,16 +106,13 @@ def remaining_forecast(forecast: Column, paid_team: Column) -> Column:
     return F.greatest(F.coalesce(forecast, zero) - F.coalesce(paid_team, zero), zero)
 
 
-def plan_lookup(population: DataFrame, plan_details: DataFrame) -> DataFrame:
+def plan_lookup(population: DataFrame, plan_details: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each tracker customer with the stored plan's rounded forecast and remarks.
 
-    Joined by customer_id; customers without a plan row get NULL for both.
+    Joined by customer_id; customers without a plan row get NULL for both. A
+    forecast left blank in the stored plan is recomputed from its row.
     """
-    plan = plan_details.select(
-        "customer_id",
-        round_units(F.col("forecast_total")).alias("forecast"),
-        "remarks",
-    )
+    plan = plan_details.select("customer_id", stored_forecast(policy).alias("forecast"), "remarks")
     return population.select("customer_id").join(plan, "customer_id", "left")
 
 
@@ -129,18 +134,12 @@ def tracker_details(
         "customer_id", "kind_id", "method_id", "monthly_fee", "currency", "finished"
     )
     chosen = chosen_follow_up(tables.follow_ups).select("customer_id", "follow_up_at", "notes")
-    plan = plan_details.select(
-        "customer_id",
-        round_units(F.col("forecast_total")).alias("forecast"),
-        "remarks",
-    )
-    is_active = (F.col("status") == policy.active_status) & (F.col("finished") == F.lit(False))
-    paid_inactive = (F.col("status") != policy.active_status) & F.col("receipts").isNotNull()
+    plan = plan_details.select("customer_id", stored_forecast(policy).alias("forecast"), "remarks")
     rows = (
         tables.accounts.select("customer_id", "customer_name", F.col("team_id").alias("_own_team"), "status")
         .join(latest, "customer_id", "left")
         .join(totals, "customer_id", "left")
-        .where(is_active | paid_inactive)
+        .where(is_tracked(policy))
         .withColumn("team_id", F.coalesce("_own_team", "receipt_team_id"))
         .join(team_names(tables.teams), "team_id", "left")
         .join(code_labels(tables.codes, "agreement_kind", "kind_id", "kind"), "kind_id", "left")

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import money, notes, periods
-from ledgerflow.functions.formatting import day_label
 from ledgerflow.functions.periods import as_date, period_label
 from ledgerflow.operators import accounts as acc
-from ledgerflow.operators import billing, bonus, plan, receipts, scorecard, tracker
+from ledgerflow.operators import billing, bonus, plan, receipts, scorecard, standing, tracker
+from ledgerflow.operators import cash_forecast as expected_cash
 from ledgerflow.operators import notes as notebook
 from ledgerflow.operators.rates import current_vat, current_vat_rate
 from ledgerflow.plans import layout
 from ledgerflow.plans.reports import ACTIVE, CHURNED, PLAN, ReportRun
+from ledgerflow.sources.exports import EXPORT_COLUMNS
 from ledgerflow.sources.snapshots import read_report
 from ledgerflow.sources.tables import Tables, source_load
 
@@ -61,11 +62,11 @@ def snapshot_write(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT
 
 
 def snapshot_scan(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Store plans for the month and the month before; read this month's active details."""
+    """This month's stored active plan, detail rows only. Plans that this month or the one before lack are stored first."""
     run = ReportRun(spark, source_dir)
     for day in (as_of, _month_before(as_of)):
-        run.store_plan(day, ACTIVE)
-        run.store_plan(day, CHURNED)
+        run.ensure_plan(day, ACTIVE)
+        run.ensure_plan(day, CHURNED)
     return run.stored_plan_details(as_of).select("customer_id", "team_id", "forecast_total", "remarks")
 
 
@@ -78,7 +79,7 @@ def _month_before(as_of: dt.date) -> dt.date:
 def per_team_export(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The month's per-team tracker extracts, written under the store and read back."""
     run = _tracker_run(spark, source_dir, as_of)
-    return run.store_extracts(as_of)
+    return run.store_extracts(as_of).select(*EXPORT_COLUMNS)
 
 
 # Accounts ----------------------------------------------------------------------
@@ -337,6 +338,13 @@ def _plan_details(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataF
     return plan.monthly_plan_details(_tables(spark, source_dir), as_of)
 
 
+def _stored_plan(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+    """The month's stored active plan, edits included; stored now if the month has none."""
+    run = ReportRun(spark, source_dir)
+    run.ensure_plan(as_of)
+    return run.stored(PLAN, as_of, ACTIVE)
+
+
 def monthly_plan(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The month's plan, stored as the active section of its period."""
     return ReportRun(spark, source_dir).store_plan(as_of, ACTIVE)
@@ -354,18 +362,17 @@ def team_subtotals(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT
 
 def detail_rows(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The detail rows of the stored plan, whatever the customer names look like."""
-    stored = monthly_plan(spark, source_dir, as_of)
-    return layout.detail_rows(stored).select("customer_id", "team_id", "forecast_total")
+    return layout.detail_rows(_stored_plan(spark, source_dir, as_of)).select("customer_id", "team_id", "forecast_total")
 
 
 def report_order(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The stored plan's rows numbered in reading order."""
-    return layout.report_order(monthly_plan(spark, source_dir, as_of))
+    return layout.report_order(_stored_plan(spark, source_dir, as_of))
 
 
 def report_labels(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Captions of the plan's summary rows and the report's period labels."""
-    return layout.report_labels(monthly_plan(spark, source_dir, as_of), as_of)
+    return layout.report_labels(_stored_plan(spark, source_dir, as_of), as_of)
 
 
 def forecast_base(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -387,9 +394,10 @@ def forecast_total(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT
 
 
 def _tracker_run(spark: SparkSession, source_dir: str, as_of: dt.date) -> ReportRun:
-    """A run whose store holds the month's plan and tracker. What is stored already is read, not replaced."""
+    """A run with the month's tracker made anew, so that no receipt booked since is missing, from the stored plan."""
     run = ReportRun(spark, source_dir)
-    run.ensure_tracker(as_of)
+    run.ensure_plan(as_of)
+    run.store_tracker(as_of)
     return run
 
 
@@ -544,13 +552,33 @@ def format_measures(spark: SparkSession, source_dir: str, as_of: dt.date = REPOR
 
 
 def recipient_digest(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Per digest recipient, their teams' formatted scorecard rows; stored as a table."""
+    """Per digest recipient, their teams' formatted scorecard rows and extracts; stored as a table."""
     run = _tracker_run(spark, source_dir, as_of)
-    card = run.store_scorecard(as_of)
-    digest = scorecard.recipient_digest(card, run.tables.workers, day_label(as_of))
-    path = f"{run.store}/digest/period={period_label(as_of)}"
-    digest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    run.store_extracts(as_of)
+    run.store_scorecard(as_of)
+    return run.store_digest(as_of).drop("worker_id", "team_id")
+
+
+def daily_run(spark: SparkSession, source_dir: str, day: dt.date = REPORT_DATE) -> DataFrame:
+    """The day's whole run from one date; per recipient and team, the scorecard in short and what the team's extract holds."""
+    run = ReportRun(spark, source_dir)
+    run.ensure_plan(day)
+    return run.daily_run(day)
+
+
+def team_year_standing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collections and targets of every team and month, with the year's totals so far."""
+    return standing.team_year_standing(_tables(spark, source_dir))
+
+
+def cash_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per team and week, the open monthly fees that can be expected then."""
+    return expected_cash.cash_forecast(_tables(spark, source_dir), as_of)
+
+
+def scorecard_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The month's receipts by whether the scorecard counts them, and why not."""
+    return ReportRun(spark, source_dir).reconcile(as_of)
 
 
 def late_receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,17 +19,26 @@ from ledgerflow.operators.plan import (
     PLAN_COLUMNS,
     churned_plan_details,
     monthly_plan_details,
+    plan_changes,
     plan_totals,
 )
-from ledgerflow.operators.notes import customer_name_match, note_write_back
+from ledgerflow.operators.notes import apply_note_changes, comment_changes, customer_name_match, note_write_back
 from ledgerflow.operators.rates import current_vat
-from ledgerflow.operators.scorecard import due_follow_ups, expected_collections, team_scorecard, team_targets
+from ledgerflow.operators.reconciliation import SCORED, by_outcome, customer_outcomes
+from ledgerflow.operators.scorecard import (
+    digest_rows,
+    due_follow_ups,
+    expected_collections,
+    extract_figures,
+    team_scorecard,
+    team_targets,
+)
 from ledgerflow.operators.tracker import TRACKER_COLUMNS, tracker_details, tracker_totals
 from ledgerflow.policy import DEFAULT_POLICY, Policy
-from ledgerflow.sources.exports import export_schema, read_per_team, write_per_team
+from ledgerflow.sources.exports import per_team_rows, read_sheets, sheet_comments, write_sheets
 from ledgerflow.sources.feedback import feedback_ingest
 from ledgerflow.sources.snapshots import has_report, read_report, store_with_totals, write_report
-from ledgerflow.sources.store import store_for
+from ledgerflow.sources.store import materialize, store_for
 from ledgerflow.sources.tables import Tables
 
 PLAN = "plan"
@@ -37,6 +46,8 @@ TRACKER = "tracker"
 SCORECARD = "scorecard"
 PAST_SCORECARD = "past_scorecard"
 EXTRACTS = "extracts"
+DIGEST = "digest"
+LEFT_OUT = "left_out_receipts"
 ACTIVE = "active"
 CHURNED = "churned"
 
@@ -65,16 +76,15 @@ class ReportRun:
         store_with_totals(self.spark, details, plan_totals, self.store, PLAN, period_label(as_of), section)
         return self.stored(PLAN, as_of, section).select(*PLAN_COLUMNS)
 
-    def ensure_plan(self, as_of: dt.date | str) -> None:
-        """Store the month's active plan only if it has none yet; a stored one, edits included, stays."""
-        if not has_report(self.spark, self.store, PLAN, period_label(as_of), ACTIVE):
-            self.store_plan(as_of)
+    def rerun_plan(self, as_of: dt.date | str) -> DataFrame:
+        """Store the month's active plan again; returns what changed, and for whom."""
+        before = self.stored_plan_details(as_of)
+        return plan_changes(before, self.store_plan(as_of))
 
-    def ensure_tracker(self, as_of: dt.date | str) -> None:
-        """Store the month's tracker only if it has none yet."""
-        if not has_report(self.spark, self.store, TRACKER, period_label(as_of)):
-            self.ensure_plan(as_of)
-            self.store_tracker(as_of)
+    def ensure_plan(self, as_of: dt.date | str, section: str = ACTIVE) -> None:
+        """Store the month's plan section only if it has none yet; a stored one, edits included, stays."""
+        if not has_report(self.spark, self.store, PLAN, period_label(as_of), section):
+            self.store_plan(as_of, section)
 
     def stored_plan_details(self, as_of: dt.date | str) -> DataFrame:
         """Detail rows of the month's stored active plan, pruned to that folder."""
@@ -99,10 +109,13 @@ class ReportRun:
 
     def store_extracts(self, as_of: dt.date | str) -> DataFrame:
         """Write the month's per-team extracts from the stored tracker; read them back."""
-        tracker = self.stored_tracker(as_of)
-        folder = f"{self.store}/{EXTRACTS}/period={period_label(as_of)}"
-        write_per_team(tracker, folder)
-        return read_per_team(self.spark, folder, export_schema(tracker))
+        rows = per_team_rows(self.stored_tracker(as_of), as_of)
+        write_report(rows, self.store, EXTRACTS, period_label(as_of), partitions=("extract_name", "section"))
+        return self.stored(EXTRACTS, as_of)
+
+    def send_sheets(self, as_of: dt.date | str, folder: str) -> None:
+        """Write the month's stored extracts to ``folder`` as sheets for staff to comment on."""
+        write_sheets(self.stored(EXTRACTS, as_of), folder)
 
     # Scorecard -------------------------------------------------------------
 
@@ -124,6 +137,27 @@ class ReportRun:
         write_report(card, self.store, SCORECARD if with_projection else PAST_SCORECARD, period_label(as_of))
         return self.stored(SCORECARD if with_projection else PAST_SCORECARD, as_of).select(*columns)
 
+    def store_digest(self, as_of: dt.date | str) -> DataFrame:
+        """What each digest recipient gets: scorecard rows and the extracts that were written, as a stored table."""
+        digest = digest_rows(self.stored(SCORECARD, as_of), self.tables.workers, self.stored(EXTRACTS, as_of))
+        write_report(digest, self.store, DIGEST, period_label(as_of))
+        return self.stored(DIGEST, as_of)
+
+    def daily_run(self, day: dt.date | str) -> DataFrame:
+        """The day's run: tracker, extracts, scorecard and digest, all from the month's stored plan.
+
+        Returns the digest with what each named extract holds; a team without
+        an extract has no name and zeros.
+        """
+        self.department_run(day)
+        figures = extract_figures(self.stored(EXTRACTS, day))
+        counts = [c for c in figures.columns if c != "extract_name"]
+        rows = self.store_digest(day).join(figures, "extract_name", "left")
+        return rows.select(
+            *("worker_id", "position", "team_id", "email", "team", "collected", "projected_attainment", "extract_name"),
+            *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        )
+
     def department_run(self, day: dt.date | str) -> DataFrame:
         """The department's request for a month: tracker, extracts, scorecard.
 
@@ -136,6 +170,12 @@ class ReportRun:
         self.store_extracts(as_of)
         return self.store_scorecard(as_of)
 
+    def reconcile(self, as_of: dt.date | str) -> DataFrame:
+        """The month's receipts by what the scorecard makes of them; customers that it leaves out are stored with the reason."""
+        customers = materialize(customer_outcomes(self.tables, as_date(as_of), self.policy))
+        write_report(customers.where(F.col("outcome") != SCORED), self.store, LEFT_OUT, period_label(as_of))
+        return by_outcome(customers)
+
     # Note write-back --------------------------------------------------------
 
     def write_back_notes(self, returned_folder: str, day: dt.date | str, version: str) -> DataFrame:
@@ -156,3 +196,15 @@ class ReportRun:
         path = f"{self.store}/follow_ups/{version}"
         new_version.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+    def write_back_sheets(self, folder: str, day: dt.date | str, version: str, worker: str, manager: str) -> DataFrame:
+        """Apply the comments of returned sheets to the follow-up notes of the customers that they name by id.
+
+        ``worker`` and ``manager`` are the authors shown in the logs. Writes a
+        new version of the follow-up table and returns it as stored.
+        """
+        comments = sheet_comments(read_sheets(self.spark, folder))
+        changes = comment_changes(comments, as_date(day), worker, manager)
+        path = f"{self.store}/follow_ups/{version}"
+        apply_note_changes(self.tables.follow_ups, changes).write.parquet(path)
+        return self.spark.read.schema(self.tables.follow_ups.schema).parquet(path)

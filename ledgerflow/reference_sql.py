@@ -1,12 +1,14 @@
 """Reference SQL: what a query returns, stated in plain SQL over the source tables.
 
 Each ``<query>.sql`` file beside a module's code states the result of one
-query with the source tables as views under their own names. The tests run
-them on DuckDB and compare with the Spark result.
+query with the source tables as views under their own names; ``{{other}}``
+stands for the statement of another query. The tests run them on DuckDB and
+compare with the Spark result.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _FOLDERS = ("operators", "plans")
@@ -19,4 +21,4 @@ def reference_sql() -> dict[str, str]:
         for entry in resources.files(f"ledgerflow.{folder}").iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return out
+    return {name: re.sub(r"\{\{(\w+)\}\}", lambda other: out[other[1]], sql) for name, sql in out.items()}

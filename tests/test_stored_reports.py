@@ -13,7 +13,7 @@ from ledgerflow.operators.bonus import accrual_columns
 from ledgerflow.operators.receipts import receipt_totals
 from ledgerflow.plans import jobs
 from ledgerflow.plans.reports import ACTIVE, PLAN, ReportRun
-from ledgerflow.sources.snapshots import write_report
+from ledgerflow.sources.snapshots import read_report, write_report
 
 
 @pytest.fixture()
@@ -58,7 +58,7 @@ def test_rerun_removes_sections_it_no_longer_has(spark, tmp_path, mode):
         write_report(rows.where("n = 1"), str(tmp_path), "t", "2016-08", by_section=True)
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+    assert read_report(spark, str(tmp_path), "t").count() == 1
 
 
 def test_bonus_is_rounded_once(spark):
