@@ -7,16 +7,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, credentials, decontamination, html_text, language_model, languages, licences, ngram_join, order_minhash, repeats
+from ledgerflow.llm import (
+    alignment,
+    bpe,
+    credentials,
+    decontamination,
+    html_text,
+    language_model,
+    languages,
+    licences,
+    ngram_join,
+    order_minhash,
+    phrases,
+    repeats,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
-def tokenizer_path(path: str | None = None) -> str:
-    """The tokenizer file: `path`, else `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The tokenizer file: `path`, else the file `name` in the folder that TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_round_trip(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -119,3 +133,23 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Every document without the passages that occur earlier: how much was removed, and a digest of what stays."""
     kept = repeats.remove_repeats(read(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of each language that stand together most often for how common they are."""
+    return phrases.best(phrases.collocations(read(spark, source_dir, "documents")))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance that each document is toxic, by a model that a fifth of the documents (held_out) had no part in."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = languages.id_remainder("doc_id", 5) == 0
+    machine = toxicity.fit(docs, read(spark, source_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), machine)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its overlapping tokens are in the corpus."""
+    tokenizers = alignment.load(spark, tokenizer_path(first), tokenizer_path(second, "piece_bpe_32k.model"))
+    return alignment.align(read(spark, source_dir, "documents").select("doc_id", "text"), tokenizers)

@@ -27,6 +27,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values * np.uint64(0xD6E8FEB86659FD93) ^ (values >> np.uint64(29))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is many times faster here than the hash table behind np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def added_up(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs or the sum of its `counts`."""
+    if counts is None:
+        values = np.sort(values)
+    else:
+        order = np.argsort(values, kind="stable")
+        values, counts = values[order], counts[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    if counts is None:
+        return values[first], np.diff(first, append=len(values))
+    return values[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def powers() -> list[np.ndarray]:
     """BASE ** i and BASE ** -i modulo 2 ** 64, for i up to CHUNK."""
     if not _powers:
