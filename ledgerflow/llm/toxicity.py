@@ -22,7 +22,7 @@ from ledgerflow.llm.batches import slices, with_columns
 BINS = 1 << 18
 FACTORS = 8
 #: Most labelled texts, and most bytes of text, that the machine learns from.
-SAMPLE, SAMPLE_BYTES = 20_000, 64 << 20
+SAMPLE, SAMPLE_BYTES = 20_000, 24 << 20
 #: A term is learned from if it goes with the label at this level of the chi-squared test (one in a thousand by chance).
 LEAST_CHI_SQUARED = 10.8
 EPOCHS, BATCH, RATE = 12, 64, 0.2
