@@ -32,9 +32,9 @@ STRIDE = 8
 #: Most token pairs whose counts go to every worker (17 bytes each); those of rarer pairs are joined.
 FREQUENT = 1 << 20
 #: Bytes of text that are tokenized and aligned at a time.
-ALIGNED_BYTES = 1 << 20
+ALIGNED_BYTES = 1 << 18
 #: Different pairs that a task gathers before it hands their counts on, about.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 
 
 @dataclass
@@ -89,6 +89,11 @@ class Tokenizers:
     def most(self) -> int:
         return max(len(self.a_tokens), len(self.b_tokens))
 
+    @property
+    def packed(self) -> str:
+        """The smallest type that holds every id."""
+        return "<u2" if self.most <= 1 << 16 else "<u4"
+
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Both token lists of each text, after a space; empty lists if there is no text or a list doesn't give its bytes."""
         a, b = [], []
@@ -181,7 +186,7 @@ def load(spark: SparkSession, json_path: str, model_path: str) -> Broadcast:
 
 
 def tokenized(docs: DataFrame, tokenizers: Broadcast, text: str = "text") -> DataFrame:
-    """`docs` with n_a, n_b, n_groups, n_links (long), groups_sha256, and both token lists packed in a_ids and b_ids.
+    """`docs` without the text, with n_a, n_b, n_groups, n_links (long), groups_sha256, and both token lists packed in a_ids and b_ids.
 
     groups_sha256 is the digest of the groups in order, as `a1,a2|b1;a3|b2,b3`.
     A text that is null or empty, or that one tokenizer changes, has no tokens:
@@ -192,18 +197,18 @@ def tokenized(docs: DataFrame, tokenizers: Broadcast, text: str = "text") -> Dat
         out: list[list] = [[] for _ in range(7)]
         for part in slices(texts, ALIGNED_BYTES):
             a, b = tokenizers.value.encode(texts.slice(*part).to_pylist())
-            packed = [[i.astype("<u4").tobytes() for i in lists] for lists in (a, b)]
+            packed = [[i.astype(tokenizers.value.packed).tobytes() for i in lists] for lists in (a, b)]
             for column, values in zip(out, [*described(tokenizers.value, a, b), *packed], strict=True):
                 column.extend(values)
         return out
 
     outputs = dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), "long") | {"groups_sha256": "string", "a_ids": "binary", "b_ids": "binary"}
-    return with_columns(docs, text, outputs, run)
+    return with_columns(docs, text, outputs, run, drop=True)
 
 
 def links(tokenizers: Tokenizers, packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     """The token pair (a * size of B's vocabulary + b) of every link of some texts, and where each text's begin."""
-    a, b = ([np.frombuffer(i, "<u4").astype(np.int64) for i in packed.field(f).to_pylist()] for f in (0, 1))
+    a, b = ([np.frombuffer(i, tokenizers.packed).astype(np.int64) for i in packed.field(f).to_pylist()] for f in (0, 1))
     ids = np.concatenate([np.empty(0, np.int64), *a]), np.concatenate([np.empty(0, np.int64), *b])
     found = Alignment.of(*(size[i] for size, i in zip(tokenizers.sizes, ids, strict=True)))
     pairs = ids[0][found.a_linked] * len(tokenizers.b_tokens) + ids[1][found.b_linked]
@@ -251,7 +256,7 @@ def align(docs: DataFrame, tokenizers: Broadcast, text: str = "text") -> DataFra
     counts of all links. Repeated rows are counted each time.
     """
     others = [c for c in docs.columns if c != text]
-    texts = stored(tokenized(docs.withColumn("__row", F.monotonically_increasing_id()), tokenizers, text).drop(text))
+    texts = stored(tokenized(docs.withColumn("__row", F.monotonically_increasing_id()), tokenizers, text))
     counts = stored(pair_counts(texts, tokenizers))
     shared = docs.sparkSession.sparkContext.broadcast(frequent(counts))
 
@@ -268,8 +273,9 @@ def align(docs: DataFrame, tokenizers: Broadcast, text: str = "text") -> DataFra
             parts.append([pa.array(np.diff(s[bounds]).astype(np.int64)) for s in sums] + [left])
         return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
-    looked_up = with_columns(texts.withColumn("__ids", F.struct("a_ids", "b_ids")), "__ids", {"n_best": "long", "count_sum": "long", "__rare": "array<long>"}, look_up)
-    looked_up = stored(looked_up.drop("a_ids", "b_ids", "__ids"))
+    packed = texts.withColumn("__ids", F.struct("a_ids", "b_ids")).drop("a_ids", "b_ids")
+    looked_up = with_columns(packed, "__ids", {"n_best": "long", "count_sum": "long", "__rare": "array<long>"}, look_up, drop=True)
+    looked_up = stored(looked_up)
     rare = looked_up.select("__row", F.explode("__rare").alias("pair")).join(counts, "pair")
     more = rare.groupBy("__row").agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more"))
     zero = F.lit(0)

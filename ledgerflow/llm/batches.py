@@ -27,25 +27,27 @@ def slices(values: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = end
 
 
-def with_columns(docs: DataFrame, column: str, outputs: dict[str, str], function: Callable[[pa.Array], list]) -> DataFrame:
+def with_columns(docs: DataFrame, column: str, outputs: dict[str, str], function: Callable[[pa.Array], list], drop: bool = False) -> DataFrame:
     """`docs` with the columns `outputs` (name: Spark type) that `function` makes of `column`.
 
     `function` gets an Arrow array and returns one array or list for each
     output. All other columns pass through; those named like an output are
-    replaced.
+    replaced. With `drop`, `column` is left out of the result, which spares
+    sending long texts back.
     """
     added = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in outputs.items()))
-    kept = [f for f in docs.schema.fields if f.name not in outputs]
+    kept = [f for f in docs.schema.fields if f.name not in outputs and not (drop and f.name == column)]
     names = [f.name for f in kept]
-    source = docs.select(*(docs[f"`{n}`"] for n in names), docs[f"`{column}`"].alias("__input"))
+    at = names.index(column) if column in names else len(names)
+    source = docs.select(*(docs[f"`{n}`"] for n in names), *([] if column in names else [docs[f"`{column}`"].alias("__input")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in slices(batch.column(len(names))):
+            for start, length in slices(batch.column(at)):
                 part = batch.slice(start, length)
                 made = [
                     value if isinstance(value, pa.Array) else pa.array(value, type=arrow_type(field.dataType))
-                    for value, field in zip(function(part.column(len(names))), added, strict=True)
+                    for value, field in zip(function(part.column(at)), added, strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], *made], names=[*names, *outputs])
 

@@ -21,7 +21,7 @@ from ledgerflow.llm.batches import with_columns
 #: How byte-level BPE cuts a text into words before merging.
 WORDS = regex.compile(r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+""")
 #: Words whose ids a worker remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -157,21 +157,21 @@ def load_vocabulary(docs: DataFrame, path: str):
     return spark.sparkContext.broadcast(Vocabulary.load(text))
 
 
-def encode(docs: DataFrame, vocabulary, column: str = "text", output: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary, column: str = "text", output: str = "ids", drop: bool = False) -> DataFrame:
     """`docs` with the token ids of `column` in the binary column `output`.
 
     Ids are little-endian unsigned 32-bit integers, the usual layout of token
     files. A null or empty text has no ids (an empty value). All rows and other
-    columns are kept; a column named like `output` is replaced. `vocabulary`
-    comes from `load_vocabulary`.
+    columns are kept, but for `column` with `drop`; a column named like `output`
+    is replaced. `vocabulary` comes from `load_vocabulary`.
     """
-    return with_columns(docs, column, {output: "binary"}, lambda texts: [vocabulary.value.encode([t or "" for t in texts.to_pylist()])])
+    return with_columns(docs, column, {output: "binary"}, lambda texts: [vocabulary.value.encode([t or "" for t in texts.to_pylist()])], drop)
 
 
-def decode(docs: DataFrame, vocabulary, column: str = "ids", output: str = "text") -> DataFrame:
-    """`docs` with the text of the packed ids of `column` in the string column `output`; null ids give an empty text."""
+def decode(docs: DataFrame, vocabulary, column: str = "ids", output: str = "text", drop: bool = False) -> DataFrame:
+    """`docs` (with `drop`, without `column`) with the text of its packed ids in the string column `output`; null ids give an empty text."""
 
     def texts(ids: pa.Array) -> list[list[str]]:
         return [[vocabulary.value.decode(value or b"") for value in ids.to_pylist()]]
 
-    return with_columns(docs, column, {output: "string"}, texts)
+    return with_columns(docs, column, {output: "string"}, texts, drop)

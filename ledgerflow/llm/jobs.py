@@ -37,14 +37,11 @@ def token_round_trip(spark: SparkSession, source_dir: str, tokenizer: str | None
     """Every document as BPE token ids and decoded again: the number of ids, and digests of ids and decoded text."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     vocabulary = bpe.load_vocabulary(docs, tokenizer_path(tokenizer))
-    encoded = bpe.encode(docs, vocabulary).select("doc_id", "ids")
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    encoded = bpe.encode(docs, vocabulary, drop=True).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
     )
+    decoded = bpe.decode(encoded, vocabulary, drop=True)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +142,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     held_out = languages.id_remainder("doc_id", 5) == 0
     machine = toxicity.fit(docs, read(spark, source_dir, "labels").where(~held_out))
-    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), machine)
+    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), machine, drop=True)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

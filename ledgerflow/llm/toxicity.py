@@ -142,11 +142,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     return train(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
 
 
-def score(docs: DataFrame, machine: Machine, text: str = "text", output: str = "score") -> DataFrame:
+def score(docs: DataFrame, machine: Machine, text: str = "text", output: str = "score", drop: bool = False) -> DataFrame:
     """`docs` with the chance that each whole text is toxic, from 0 to 1, in the column `output`.
 
     A null text counts as empty; a text without known terms gets the chance
-    that any text has. All rows and other columns are kept.
+    that any text has. All rows and other columns are kept, with `drop` without the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
-    return with_columns(docs, text, {output: "double"}, lambda texts: [pa.array(shared.value.scores(texts))])
+    return with_columns(docs, text, {output: "double"}, lambda texts: [pa.array(shared.value.scores(texts))], drop)
