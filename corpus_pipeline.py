@@ -38,7 +38,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit integers, and their number."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.load_vocabulary(docs, jobs.tokenizer_path()))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.load_vocabulary(docs, jobs.tokenizer_path()), drop=True)
     return encoded.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
 
 
