@@ -236,7 +236,13 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang") ->
 
 
 def best(phrases: DataFrame, top: int = TOP) -> DataFrame:
-    """The first `top` collocations of each language, numbered by score, then by occurrences, then by text."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    """The first `top` collocations of each language, numbered by score, then by occurrences, then by text.
+
+    Each language is ranked in many parts first, of which only the first `top`
+    go on, so a language with most of the phrases doesn't end up in one task.
+    """
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(SEGMENTS))
+    ranked = phrases.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
