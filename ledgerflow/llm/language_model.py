@@ -188,9 +188,10 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     discard(built)
     table = grams.where(F.col("kind") == WORD).mapInArrow(exact, "word long, n long")
     lowest = int(np.ceil(LEVEL_BASE ** (frequent - 1) - 1e-9)) if frequent else 0
-    known = table.where(F.col("n") >= lowest).toPandas().sort_values("word")
+    # As Arrow columns: a million rows as Python objects would fill the driver program's memory.
+    known = table.where(F.col("n") >= lowest).toArrow().sort_by("word")
     total = sum(r["total"] for r in sizes if r["kind"] == WORD)
-    return Model(total, int(number[WORD].sum()), parts, filters, known["word"].to_numpy(), known["n"].to_numpy(), table.where(F.col("n") < lowest))
+    return Model(total, int(number[WORD].sum()), parts, filters, known.column("word").to_numpy(), known.column("n").to_numpy(), table.where(F.col("n") < lowest))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
