@@ -40,6 +40,12 @@ NOISE_NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr menu modal nav "
     "navbar navigation newsletter notice notification popup promo promoted related replies respond share sharing sidebar signup social sponsor sponsored subscribe".split()
 )
+#: Words that may stand beside a mark in one name (`comment-list`, `site-footer`). With any other the name tells
+#: something about the element, such as `comments-open` or `has-sidebar`, and not what it is.
+PLAIN_NAMES = frozenset(
+    "area article bar blog block bottom box button buttons container entry form global group inner item items left links list main page panel post posts primary right "
+    "secondary section site slot text top unit user widget wrap wrapper".split()
+)
 #: Such marks that count only outside the article, which has a headline of its own.
 OUTER = frozenset(["header", "masthead", "topbar"])
 DEEPEST = 60
@@ -47,7 +53,7 @@ DEEPEST = 60
 #: Pages have the same layout if their elements do, down to so many levels. Each page counts in a wide and in a narrow group.
 LAYOUT_LEVELS = (3, 5)
 #: Share of a layout's different pages, and their least number, that must agree for text to be template.
-CONSTANT_SHARE, CONSTANT_PAGES = 0.5, 3
+CONSTANT_SHARE, CONSTANT_PAGES = 0.5, 5
 #: A host's pages are dealt out in so many shares, so that a large host isn't one task's work.
 HOST_SHARES = 64
 
@@ -71,8 +77,17 @@ def noisy(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = {w for found in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, found.groups())).lower())}
-    return not names.isdisjoint(NOISE_NAMES) or (not in_main and not names.isdisjoint(OUTER)) or bool(HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    if tag in MAIN:
+        return False
+    marks = NOISE_NAMES if in_main else NOISE_NAMES | OUTER
+    for found in NAMES.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).lower().split():
+            parts = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+            if not parts.isdisjoint(marks) and parts <= marks | PLAIN_NAMES:
+                return True
+    return False
 
 
 def parse(page: str) -> tuple[list, list[tuple[str, bool, int]]]:
@@ -244,9 +259,9 @@ def extract(pages: DataFrame, learned: DataFrame, url: str = "url", page: str =
     names = [c for c in pages.columns if c != output]
     share = F.pmod(F.xxhash64(url, page), F.lit(HOST_SHARES))
     shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_SHARES - 1).cast("long")))
-    spread = learned.select(F.col("host").alias("__host"), "constant", shares.alias("__share"))
+    spread = learned.select(F.col("host").alias("__host"), F.col("constant").alias("__constant"), shares.alias("__share"))
     rows = pages.withColumn("__host", host(F.col(url))).withColumn("__share", share).join(spread, ["__host", "__share"], "left")
-    rows = rows.select(*names, "constant", F.col(page).alias("__page"))
+    rows = rows.select(*names, "__constant", F.col(page).alias("__page"))
 
     def text(value: str | None, constant: list[int] | None) -> str:
         template = set(constant or ())

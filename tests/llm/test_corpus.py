@@ -271,3 +271,19 @@ def test_rows_without_keys(spark):
     keys = spark.createDataFrame([(2,), (2,), (9,), (None,)], "doc_id long")
     assert sorted(r["text"] or "" for r in storage.without(rows, keys, "doc_id").collect()) == ["", "a", "d"]
     assert storage.without(rows, keys.limit(0), "doc_id").count() == 5
+
+
+def test_names_that_only_mention_a_sidebar_or_comments(spark):
+    kept = ['<article class="post comments-open"><p>Story {}</p></article>', '<div class="content has-sidebar"><p>Story {}</p></div>']
+    dropped = '<div class="comment-list">First!</div><div class="site-footer">Imprint</div><div id="left-sidebar">More</div><div class="cookie-banner">OK?</div>'
+    rows = [(i, f"http://a{i}.example/", f"<body>{page.format(i)}{dropped}</body>", "kept") for i, page in enumerate(kept)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, constant string")
+    found = html_text.extract(pages, html_text.templates(pages)).collect()
+    assert {r["page_id"]: (r["text"], r["constant"]) for r in found} == {i: (f"Story {i}", "kept") for i in range(2)}
+
+
+def test_a_few_near_copies_are_no_template(spark):
+    rows = [(i, f"http://a.example/{i}", f"<body><article><p>The same story.</p><p>It goes on.</p><p>Edition {i}</p></article></body>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract(pages, html_text.templates(pages)).collect()}
+    assert found == {i: f"The same story.\nIt goes on.\nEdition {i}" for i in range(4)}
