@@ -5,9 +5,11 @@ the shingles are hashed into more segments than that, the sets agree in at least
 one. Each set is indexed by its subset in every segment; where subsets would be
 short, fewer segments are indexed with all their one-deletion neighbours instead.
 
-Sets that share an index entry are compared in two steps: first each with the
-closest of its entries' first sets; then, within entries whose sets are not all
-connected yet, those still apart, unless parity sketches already rule a link out.
+Sets that share an index entry are compared in three steps: first each with the
+closest of its entries' first sets; then one pair of every two groups found so
+that a share of the entries brings together; last, within entries whose sets are
+not all connected yet, those still apart, unless parity sketches already rule a
+link out.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SHORT = 3
 SKETCH_BITS = 2048
 #: Index entries that one task sorts at a time, about.
 ENTRIES_PER_TASK = 2_000_000
+#: Share of the index entries (one in so many) in which links between groups are looked for first.
+FIRST_LOOK = 8
 #: Sets of index entries, with their sketches, that one task compares at a time, about.
 ROWS_PER_TASK = 200_000
 
@@ -260,6 +264,19 @@ def apart_in_large(shared: DataFrame, labels: DataFrame, sketches: DataFrame) ->
     return rows.repartition(parts, "part").groupBy("part").applyInArrow(compare, "a long, b long, n long")
 
 
+def between_groups(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """One pair (a, b) for every two groups that some index entries have in common: the pair with most of these.
+
+    Similar sets share many entries, so one in FIRST_LOOK is enough to find most
+    links between groups. Those missed are found when all entries are compared.
+    """
+    pairs = apart_in_large(shared.where(F.pmod("entry", F.lit(FIRST_LOOK)) == 0), labels, sketches).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    for s in "ab":
+        pairs = pairs.join(labels.toDF(s, f"label_{s}"), s, "left").withColumn(f"label_{s}", F.coalesce(f"label_{s}", s))
+    groups = F.least("label_a", "label_b").alias("low"), F.greatest("label_a", "label_b").alias("high")
+    return pairs.groupBy(*groups).agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_shingles and component_id (smallest key that links lead to) of every document.
 
@@ -284,7 +301,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     closest = stored(closest)
     near = links(closest)
     labels = connect(near)
-    others = still_apart(shared, labels, sketches).join(closest, ["a", "b"], "left_anti")
+    bridges = stored(between_groups(shared, labels, sketches))
+    near = near.union(links(bridges))
+    labels = connect(near)
+    others = still_apart(shared, labels, sketches).join(closest.union(bridges), ["a", "b"], "left_anti")
     others = stored(others)
     discard(shared)
     more = links(others)
