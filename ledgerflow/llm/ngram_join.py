@@ -5,11 +5,9 @@ the shingles are hashed into more segments than that, the sets agree in at least
 one. Each set is indexed by its subset in every segment; where subsets would be
 short, fewer segments are indexed with all their one-deletion neighbours instead.
 
-Sets that share an index entry are compared in three steps: first each with the
-closest of its entries' first sets; then one pair of every two groups found so
-that a share of the entries brings together; last, within entries whose sets are
-not all connected yet, those still apart, unless parity sketches already rule a
-link out.
+Sets that share an index entry are compared in two steps: first each with the
+closest of its entries' first sets; then, within entries whose sets are not all
+connected yet, those still apart, unless parity sketches already rule a link out.
 """
 
 from __future__ import annotations
@@ -36,8 +34,6 @@ SHORT = 3
 SKETCH_BITS = 2048
 #: Index entries that one task sorts at a time, about.
 ENTRIES_PER_TASK = 2_000_000
-#: Share of the index entries (one in so many) in which links between groups are looked for first.
-FIRST_LOOK = 8
 #: Sets of index entries, with their sketches, that one task compares at a time, about.
 ROWS_PER_TASK = 200_000
 
@@ -108,6 +104,22 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8))
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For a set that fills the parity sketch: another one with two bits or more for each shingle. Empty for smaller sets."""
+    if 2 * len(shingles) <= SKETCH_BITS:
+        return np.empty(0, np.uint8)
+    bits = 1 << (2 * len(shingles) - 1).bit_length()
+    return np.packbits((np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1).astype(np.uint8))
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two fine sketches differ, the longer one folded to the length of the other; 0 if one is empty."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(a) and len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum()) if len(a) else 0
+
+
 def may_link(size_a, size_b, differing) -> np.ndarray:
     """Whether sets of these sizes, which differ in so many shingles or more, can reach the similarity."""
     return (100 + PERCENT) * differing <= (100 - PERCENT) * (size_a + size_b)
@@ -127,17 +139,17 @@ def id_of(shingles: np.ndarray) -> int | None:
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """key, n_shingles, set_id, subsets, n_entries (about) and sketch of each document."""
+    """key, n_shingles, set_id, subsets, n_entries (about), sketch and fine (sketch) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), id_of(s), own_subsets(s), most_entries(len(s)), sketch(s).tobytes()) for s in sets_of(batch.column(1))]
+            rows = [(len(s), id_of(s), own_subsets(s), most_entries(len(s)), sketch(s).tobytes(), fine_sketch(s).tobytes()) for s in sets_of(batch.column(1))]
             if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.binary()], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "n_entries", "sketch"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.binary()] * 2, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "n_entries", "sketch", "fine"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, n_entries long, sketch binary")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, n_entries long, sketch binary, fine binary")
 
 
 def shared_entries(docs: DataFrame, text: str, total: int) -> DataFrame:
@@ -246,6 +258,7 @@ def apart_in_large(shared: DataFrame, labels: DataFrame, sketches: DataFrame) ->
         table = table.sort_by("entry")
         entry, ids, label, size = (table.column(c).to_numpy() for c in ("entry", "set_id", "label", "n_shingles"))
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        fine = table.column("fine").to_pylist()
         ends = np.searchsorted(entry, entry, side="right")
         found = [np.empty((0, 2), np.int64)]
         for i in np.flatnonzero(ends > np.arange(len(ids)) + 1):
@@ -253,6 +266,9 @@ def apart_in_large(shared: DataFrame, labels: DataFrame, sketches: DataFrame) ->
             other = other[may_link(size[i], size[other], np.abs(size[i] - size[other]))]
             if len(other):
                 other = other[may_link(size[i], size[other], np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1, dtype=np.int64))]
+                if fine[i]:
+                    differing = np.array([differing_bits(fine[i], fine[j]) for j in other], np.int64)
+                    other = other[may_link(size[i], size[other], differing)]
                 found.append(np.stack((np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])), 1))
         pairs, n = np.unique(np.concatenate(found), axis=0, return_counts=True)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": n})
@@ -260,23 +276,10 @@ def apart_in_large(shared: DataFrame, labels: DataFrame, sketches: DataFrame) ->
     labelled = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("entry")
     rows = labelled.join(mixed, "entry").join(sketches, "set_id")
-    rows = rows.select(F.pmod("entry", F.lit(parts)).alias("part"), "entry", "set_id", "label", "n_shingles", "sketch")
+    rows = rows.select(F.pmod("entry", F.lit(parts)).alias("part"), "entry", "set_id", "label", "n_shingles", "sketch", "fine")
     return rows.repartition(parts, "part").groupBy("part").applyInArrow(compare, "a long, b long, n long")
 
 
-def between_groups(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """One pair (a, b) for every two groups that some index entries have in common: the pair with most of these.
-
-    Similar sets share many entries, so one in FIRST_LOOK is enough to find most
-    links between groups. Those missed are found when all entries are compared.
-    """
-    pairs = apart_in_large(shared.where(F.pmod("entry", F.lit(FIRST_LOOK)) == 0), labels, sketches).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    for s in "ab":
-        pairs = pairs.join(labels.toDF(s, f"label_{s}"), s, "left").withColumn(f"label_{s}", F.coalesce(f"label_{s}", s))
-    groups = F.least("label_a", "label_b").alias("low"), F.greatest("label_a", "label_b").alias("high")
-    return pairs.groupBy(*groups).agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_shingles and component_id (smallest key that links lead to) of every document.
 
@@ -286,9 +289,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     sets = stored(shingle_sets(docs, key, text))
     shared = stored(shared_entries(docs, text, sets.agg(F.sum("n_entries")).head()[0] or 0))
-    firsts = [F.first(c).alias(c) for c in ("n_shingles", "subsets", "sketch")]
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "subsets", "sketch", "fine")]
     ids = stored(sets.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first_key"), *firsts))
-    sketches = ids.select("set_id", "n_shingles", "subsets", "sketch")
+    sketches = ids.select("set_id", "n_shingles", "subsets", "sketch", "fine")
 
     def links(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
@@ -301,10 +304,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     closest = stored(closest)
     near = links(closest)
     labels = connect(near)
-    bridges = stored(between_groups(shared, labels, sketches))
-    near = near.union(links(bridges))
-    labels = connect(near)
-    others = still_apart(shared, labels, sketches).join(closest.union(bridges), ["a", "b"], "left_anti")
+    others = still_apart(shared, labels, sketches).join(closest, ["a", "b"], "left_anti")
     others = stored(others)
     discard(shared)
     more = links(others)
