@@ -36,7 +36,7 @@ from ledgerflow.operators.scorecard import (
 from ledgerflow.operators.tracker import TRACKER_COLUMNS, tracker_details, tracker_totals
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.sources.exports import per_team_rows, read_sheets, sheet_comments, write_sheets
-from ledgerflow.sources.feedback import feedback_ingest
+from ledgerflow.sources.feedback import feedback_ingest, returned_rows
 from ledgerflow.sources.snapshots import has_report, read_report, store_with_totals, write_report
 from ledgerflow.sources.store import materialize, store_for
 from ledgerflow.sources.tables import Tables
@@ -184,11 +184,14 @@ class ReportRun:
         Writes the new follow-up table version under ``follow_ups/<version>``
         (never over the table read), and the match status of every commented
         row under ``feedback_matches/<version>``: rows that are 'ambiguous'
-        or 'unmatched' there were not applied.
+        or 'unmatched' there were not applied. Rows with a value that doesn't fit
+        its column are left out and listed under ``feedback_rejected/<version>``.
         Returns the new follow-up version as stored.
         """
         day = as_date(day)
         feedback = feedback_ingest(self.spark, returned_folder)
+        rejected = returned_rows(self.spark, returned_folder).where(F.col("bad_value").isNotNull())
+        rejected.write.mode("overwrite").parquet(f"{self.store}/feedback_rejected/{version}")
         matches_path = f"{self.store}/feedback_matches/{version}"
         customer_name_match(feedback, self.tables.accounts).write.mode("overwrite").parquet(matches_path)
         matched = self.spark.read.parquet(matches_path)

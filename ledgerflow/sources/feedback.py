@@ -35,17 +35,32 @@ def extension_filter(extensions: Sequence[str]) -> str:
     return "*." + ("{" + ",".join(extensions) + "}" if len(extensions) > 1 else extensions[0])
 
 
-def feedback_ingest(spark: SparkSession, folder: str, extensions: Sequence[str] = ALLOWED_EXTENSIONS) -> DataFrame:
-    """Rows of every returned tracker file in ``folder``, tagged with the file name."""
-    return (
-        spark.read.schema(RETURNED_FILE_SCHEMA)
+def returned_rows(spark: SparkSession, folder: str, extensions: Sequence[str] = ALLOWED_EXTENSIONS) -> DataFrame:
+    """Every row of the returned files with its file's name, and in ``bad_value`` the first text that doesn't fit its column.
+
+    All columns are read as text first, so that one bad date stops neither its
+    file nor the others. A value that doesn't fit is NULL.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in RETURNED_FILE_SCHEMA])
+    rows = (
+        spark.read.schema(as_text)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
         .option("pathGlobFilter", extension_filter(extensions))
         .csv(folder)
-        .select("*", F.col("_metadata.file_name").alias("source_file"))
     )
+    values = {f.name: F.col(f.name).try_cast(f.dataType) for f in RETURNED_FILE_SCHEMA}
+    unfit = [F.when(value.isNull(), F.col(name)) for name, value in values.items()]
+    return rows.select(
+        *[value.alias(name) for name, value in values.items()],
+        F.col("_metadata.file_name").alias("source_file"),
+        F.coalesce(*unfit).alias("bad_value"),
+    )
+
+
+def feedback_ingest(spark: SparkSession, folder: str, extensions: Sequence[str] = ALLOWED_EXTENSIONS) -> DataFrame:
+    """The good rows of every returned tracker file in ``folder``, tagged with the file name."""
+    return returned_rows(spark, folder, extensions).where(F.col("bad_value").isNull()).drop("bad_value")

@@ -11,6 +11,7 @@ from ledgerflow.operators.plan import stored_forecast
 from ledgerflow.plans import jobs
 from ledgerflow.plans.reports import ACTIVE, DIGEST, EXTRACTS, LEFT_OUT, PLAN, SCORECARD, TRACKER, ReportRun
 from ledgerflow.sources.exports import read_sheets
+from ledgerflow.sources.feedback import feedback_ingest, returned_rows
 from ledgerflow.sources.snapshots import read_report, store_with_totals
 
 DAY = dt.date(2016, 8, 15)
@@ -115,3 +116,14 @@ def test_reconciliation_adds_up(spark, small_dir, run):
     assert found["scored"].reported_collection == card.where("row_kind = 'collections'").head()["collected"]
     left_out = run.stored(LEFT_OUT, DAY).groupBy("outcome").count().collect()
     assert {r["outcome"]: r["count"] for r in left_out} == {k: r.customers for k, r in found.items() if k != "scored"}
+
+
+def test_a_bad_row_stops_no_file(spark, tmp_path):
+    """The returned rows are made up for the test."""
+    header = "row_id,customer_name,worker,worker_comment,manager,manager_comment,action_date\n"
+    (tmp_path / "one.csv").write_text(header + '1,Doe,Ann,"called, twice",,,2016-02-30\n2,Doe,Ann,paid,,,2016-09-01\n')
+    (tmp_path / "two.csv").write_text(header + "x3,Roe,Ann,paid,,,\n4,Roe,,,Bo,ask again,\n")
+    rows = returned_rows(spark, str(tmp_path)).collect()
+    assert {(r.source_file, r.bad_value) for r in rows if r.bad_value} == {("one.csv", "2016-02-30"), ("two.csv", "x3")}
+    good = {r.row_id: r.action_date for r in feedback_ingest(spark, str(tmp_path)).collect()}
+    assert good == {2: dt.date(2016, 9, 1), 4: None}
