@@ -38,14 +38,14 @@ def is_bonus_remark(policy: Policy = DEFAULT_POLICY) -> Column:
     return F.lower(F.col("remark")).contains(policy.bonus_keyword.lower())
 
 
-def is_overdue(as_of: dt.date) -> Column:
-    """An unpaid monthly fee line whose credit deadline has passed at ``as_of``.
+def is_overdue(as_of: dt.date | Column) -> Column:
+    """An unpaid monthly fee line whose credit deadline has passed at ``as_of``, a day or a date column.
 
     Needs the agreement's credit terms on the line. NULL paid drops the line;
     a NULL deadline is never overdue.
     """
     deadline = credit_deadline(F.col("billed_at"), F.col("eom_terms"), F.col("credit_days"))
-    as_of_midnight = local_time(as_of)
+    as_of_midnight = as_of.cast("timestamp_ntz") if isinstance(as_of, Column) else local_time(as_of)
     return (
         (F.col("seq_no") > 0)
         & F.col("paid").isNotNull()
@@ -68,7 +68,7 @@ def one_off_measures(policy: Policy = DEFAULT_POLICY) -> list[Column]:
     ]
 
 
-def overdue_measures(as_of: dt.date) -> list[Column]:
+def overdue_measures(as_of: dt.date | Column) -> list[Column]:
     overdue = is_overdue(as_of)
     return [
         F.count_if(F.coalesce(overdue, F.lit(False))).cast("long").alias("overdue_count"),

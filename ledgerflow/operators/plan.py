@@ -164,10 +164,10 @@ def plan_details(
     customers = customers.join(totals, "agreement_id", "left")
     agreement_values = [
         truncate_units(local_currency_fee(F.col("monthly_fee"), F.col("currency"), policy)).alias("fee"),
-        _net_whole("bonus_due", vat).alias("bonus_due"),
-        _net_whole("special_due", vat).alias("special_due"),
+        net_whole("bonus_due", vat).alias("bonus_due"),
+        net_whole("special_due", vat).alias("special_due"),
         F.coalesce("overdue_count", F.lit(0)).cast("long").alias("overdue_count"),
-        _net_whole("overdue_amount", vat).alias("overdue_amount"),
+        net_whole("overdue_amount", vat).alias("overdue_amount"),
         *accrual_columns(vat),
     ]
     notes = chosen_follow_up(tables.follow_ups).select("customer_id", "notes")
@@ -211,7 +211,7 @@ def plan_details(
     )
 
 
-def _net_whole(column: str, vat: Column) -> Column:
+def net_whole(column: str, vat: Column) -> Column:
     """A gross per-agreement sum net of VAT, cut to whole units; 0 when absent."""
     return F.coalesce(truncate_units(net_of_vat(F.col(column), vat)), F.lit(0).cast("long"))
 

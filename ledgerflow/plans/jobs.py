@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import money, notes, periods
 from ledgerflow.functions.periods import as_date, period_label
 from ledgerflow.operators import accounts as acc
-from ledgerflow.operators import billing, bonus, plan, receipts, scorecard, standing, tracker
+from ledgerflow.operators import arrears, billing, bonus, contacts, plan, receipts, scorecard, standing, tracker
+from ledgerflow.operators import accuracy, late_risk
 from ledgerflow.operators import cash_forecast as expected_cash
 from ledgerflow.operators import notes as notebook
 from ledgerflow.operators.rates import current_vat, current_vat_rate
@@ -35,6 +36,12 @@ PAST_MONTH_DATE = dt.date(2016, 6, 15)
 # The day a department request is made and the day comments are written back.
 REQUEST_DAY = dt.date(2016, 8, 27)
 WRITE_BACK_DAY = dt.date(2016, 8, 20)
+# The last day the books cover.
+LAST_DAY = dt.date(2016, 12, 31)
+# The months whose plans are compared with what came in.
+JUDGED_MONTHS = (dt.date(2013, 1, 1), dt.date(2016, 7, 1))
+# Late payments are learned from what was known on this day.
+LEARNED_UNTIL = dt.date(2016, 1, 1)
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -184,6 +191,24 @@ def debt_aging(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DAT
     return billing.debt_aging(t.accounts, t.agreements, t.instalments, as_of)
 
 
+def arrears_movement(spark: SparkSession, source_dir: str, until: dt.date = LAST_DAY) -> DataFrame:
+    """Per team and month, overdue fees at its start, added, cleared and left at its end."""
+    t = _tables(spark, source_dir)
+    return arrears.arrears_movement(t.accounts, t.agreements, t.instalments, until)
+
+
+def unbilled_fees(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Runs of months for which a running agreement's fee was never billed."""
+    t = _tables(spark, source_dir)
+    return arrears.unbilled_fees(t.accounts, t.agreements, t.instalments, as_of)
+
+
+def late_payment_risk(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """This year's monthly fee lines with their risk of being paid late, and what became of them."""
+    t = _tables(spark, source_dir)
+    return late_risk.late_payment_risk(t.agreements, t.instalments, LEARNED_UNTIL, as_of)
+
+
 def open_charge_remarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per agreement, the remarks of its open one-off charges, in line order."""
     return billing.open_charge_remarks(_tables(spark, source_dir).instalments)
@@ -314,6 +339,12 @@ def action_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return chosen.select("customer_id", periods.day_of(F.col("follow_up_at")).alias("action_date"))
 
 
+def follow_up_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and month, dated contacts, how many a payment followed, and fees received after one and otherwise."""
+    t = _tables(spark, source_dir)
+    return contacts.follow_up_results(t.follow_ups, t.accounts, t.receipts)
+
+
 def commented_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned tracker rows that carry a worker or manager comment."""
     return notebook.commented_rows(_tables(spark, source_dir).feedback)
@@ -355,6 +386,11 @@ def churned_plan(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_D
     return ReportRun(spark, source_dir).store_plan(as_of, CHURNED)
 
 
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and month, what past plans forecast and what was then paid."""
+    return accuracy.forecast_accuracy(_tables(spark, source_dir), *JUDGED_MONTHS)
+
+
 def team_subtotals(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per team sums over the stored plan's detail rows."""
     return plan.team_subtotals(_plan_details(spark, source_dir, as_of))
