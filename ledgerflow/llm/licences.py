@@ -2,7 +2,7 @@
 
 A logistic regression over single words and word pairs classifies every
 paragraph, and every line by itself, in pieces of bounded length, as a licence
-family or as no licence. Paragraphs end at lines without words, so that notices
+family, as an unknown licence or as no licence. Paragraphs end at lines without words, so that notices
 may be wrapped and commented; single lines tell neighbouring notices apart. The
 model is trained on notices set among words of the corpus. A predicted family
 counts once the piece also holds most of one of its notices.
@@ -22,31 +22,69 @@ from ledgerflow.llm.batches import slices
 
 #: Usual notices of each licence family, as their publishers word them.
 NOTICES = {
+    "agpl": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
+    "boost": ["Distributed under the Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL-1.0"],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Released under the BSD License",
+        "Licensed under the BSD License",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "creative_commons": [
         "Licensed under CC BY-NC 4.0",
         "Licensed under CC BY 4.0",
         "Licensed under CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ],
+    "epl": [
+        "made available under the terms of the Eclipse Public License",
+        "Licensed under the Eclipse Public License",
+        "SPDX-License-Identifier: EPL-2.0",
     ],
     "gpl": [
         "licensed under the GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: GPL-2.0",
+        "SPDX-License-Identifier: GPL-3.0",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "licensed under the GNU Lesser General Public License",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL-2.1",
+        "SPDX-License-Identifier: LGPL-3.0",
     ],
-    "lgpl": ["licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
     "mit": [
         "Released under the MIT License",
+        "Licensed under the MIT License",
+        "The MIT License (MIT)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "public_domain": [
+        "This is free and unencumbered software released into the public domain",
+        "dedicated to the public domain under CC0 1.0 Universal",
+        "SPDX-License-Identifier: Unlicense",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "public_domain": ["This is free and unencumbered software released into the public domain", "dedicated to the public domain under CC0 1.0 Universal"],
+    # A notice that names none of the licences above.
+    "unknown": ["Licensed under the", "SPDX-License-Identifier"],
 }
 FAMILIES = ["", *NOTICES]  # the first is no licence
 #: Everything but ASCII letters, digits and bytes of other alphabets separates words.
@@ -54,8 +92,10 @@ SPACE = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BUCKETS = 1 << 16
 #: A piece is two cells of so many words; pieces overlap by one cell, so that the longest notice lies in one.
 CELL = 24
-#: Texts of the corpus, about, from which the model learns what is no licence.
-SAMPLE_TEXTS = 2000
+#: Texts of the corpus, about, from which the model learns what is no licence, and the characters read at a random place of each.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2000, 4000
+#: Made-up pieces to train on, half of them with a notice.
+TRAINING_PIECES = 12000
 #: Least calibrated probability of a family, and least share of a notice's word pairs.
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.8
 
@@ -87,15 +127,17 @@ class LicenceModel:
 def fit(docs: DataFrame, text: str = "text", seed: int = 7) -> LicenceModel:
     """Train on notices among random words of a bounded sample of the corpus, and on such words alone."""
     known = docs.select(text).where(docs[text].isNotNull())
-    sample = known.sample(min(1.0, SAMPLE_TEXTS / max(1, known.count())), seed).selectExpr(f"substring(`{text}`, 1, 4000) as text").collect()
+    start = f"cast(1 + rand({seed}) * greatest(char_length(`{text}`) - {SAMPLE_CHARACTERS}, 0) as int)"
+    passage = f"substring(`{text}`, {start}, {SAMPLE_CHARACTERS}) as text"
+    sample = known.sample(min(1.0, SAMPLE_TEXTS / max(1, known.count())), seed).selectExpr(passage).collect()
     pool = words.located_words(pa.array([*(r["text"] for r in sample), "no licence here at all"], pa.string()), SPACE)[0]
     notices = [(i, words.located_words(pa.array([n]), SPACE)[0]) for i, f in enumerate(FAMILIES[1:], 1) for n in NOTICES[f]]
     random = np.random.default_rng(seed)
     rows, labels = [], []
-    for n in range(6000):
+    for n in range(TRAINING_PIECES):
         start, size = random.integers(0, max(1, len(pool) - 2 * CELL)), random.integers(0, 2 * CELL)
         around = pool[start : start + size]
-        label, notice = notices[n % len(notices)] if n % 2 else (0, np.empty(0, np.uint64))
+        label, notice = notices[n // 2 % len(notices)] if n % 2 else (0, np.empty(0, np.uint64))
         if not label and n % 4 == 0:  # a few words of a notice are no licence yet
             notice = random.permutation(notices[random.integers(len(notices))][1])[:3]
         at = random.integers(0, len(around) + 1)
