@@ -101,10 +101,14 @@ def held(reached: Filter, keys: np.ndarray, length: int) -> np.ndarray:
 
 
 def since(filters: list[Broadcast], keys: np.ndarray, length: int) -> np.ndarray:
-    """The step in which each phrase reached the least count."""
+    """The step in which each phrase reached the least count.
+
+    Phrases of n words aren't counted before step n - 1. A false entry in an
+    earlier filter would put a longer phrase's first step before its counting starts.
+    """
     step, open_ = np.full(len(keys), NEVER), np.flatnonzero(keys)
-    for i, shared in enumerate(filters):
-        found = held(shared.value, keys[open_], length)
+    for i in range(length - 1, len(filters)):
+        found = held(filters[i].value, keys[open_], length)
         step[open_[found]] = i
         open_ = open_[~found]
     return step

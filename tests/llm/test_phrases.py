@@ -55,6 +55,15 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shards):
     assert got == by_hand(rows, 4) and len(got) > 100
 
 
+def test_false_filter_entries_lose_no_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "LEAST", 4)
+    monkeypatch.setattr(phrases, "BITS_PER_PHRASE", 0)  # filters so full that false entries are common
+    repeated = [" ".join([f"w{i}"] * 6) for i in range(8000)]
+    docs = spark.createDataFrame([(". ".join(repeated[i : i + 40]), "en") for i in range(0, 8000, 40)], "text string, lang string")
+    found = phrases.collocations(docs).collect()
+    assert {(r["phrase"], r["a"], r["l"], r["r"]) for r in found} == {(p[: len(p) // 2], 4, 6, 5) for p in repeated}
+
+
 def test_ranking(spark):
     rows = [("en", p, a, 1, 1, 9, s) for p, a, s in [("b b", 10, 5), ("a b", 10, 5), ("c b", 11, 5), ("d b", 10, 6), ("e b", 99, 1)]]
     found = phrases.best(spark.createDataFrame(rows, "lang string, phrase string, a long, l long, r long, n long, score long"), 4)
