@@ -15,7 +15,7 @@ from ledgerflow.operators.bonus import accrual_columns
 from ledgerflow.operators.plan import forecast_base, forecast_extra, forecast_total, net_whole
 from ledgerflow.operators.rates import current_vat
 from ledgerflow.policy import DEFAULT_POLICY, Policy
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.tables import Tables, task_count
 
 #: Day of the month on which plans are made.
 PLAN_DAY = 15
@@ -44,14 +44,16 @@ def past_forecasts(tables: Tables, first: dt.date, last: dt.date, policy: Policy
 
     All months are worked out in one pass: a line is looked at once for each
     month, in the task that holds its agreement, and summed there at once. So
-    lines are shuffled once, not once a month.
+    lines are shuffled once, not once a month, and into more tasks the more there are.
     """
     vat = current_vat(tables.vat_rates)
     active = active_customers(tables.accounts, tables.agreements, policy)
     terms = tables.agreements.join(active.select("agreement_id"), "agreement_id").select(
         "agreement_id", "customer_id", "started_at", "eom_terms", "credit_days", "monthly_fee", "currency", "hurdle_pct", "bonus_rate", *window_columns()
     )
-    lines = tables.instalments.join(terms.select("agreement_id", "eom_terms", "credit_days", "window_start", "window_end"), "agreement_id")
+    parts = task_count(tables.instalments)
+    billing = terms.select("agreement_id", "eom_terms", "credit_days", "window_start", "window_end").repartition(parts, "agreement_id")
+    lines = tables.instalments.repartition(parts, "agreement_id").join(billing, "agreement_id")
     totals = lines_as_they_stood(_with_plan_days(lines, first, last)).groupBy("agreement_id", "month").agg(
         *one_off_measures(policy), *overdue_measures(F.col("plan_day")), *window_measures()
     )

@@ -1,6 +1,7 @@
 """Past months: overdue balances, unbilled fees, late payments and the plans' accuracy."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from ledgerflow.operators.accounts import active_customers
 from ledgerflow.operators.plan import monthly_plan_details
 from ledgerflow.plans import jobs
 from ledgerflow.schemas import SOURCE_SCHEMAS
+from ledgerflow.sources import tables
 from ledgerflow.sources.tables import Tables
 
 
@@ -98,3 +100,12 @@ def test_accuracy_adds_up(spark, odd_dir):
     started = Tables(spark, odd_dir).agreements.where(F.coalesce(F.col("started_at") < local_time(dt.date(2016, 7, 15)), F.lit(True)))
     expected = paid.join(started, "agreement_id", "left_semi").agg(F.sum("paid_team")).first()[0]
     assert sum(r.paid_team for r in rows if r.month == dt.date(2016, 7, 1)) == expected
+
+
+@pytest.mark.parametrize(("job", "table", "key"), [(jobs.forecast_accuracy, "instalments", "agreement_id")])
+def test_more_rows_go_to_more_tasks(spark, small_dir, monkeypatch, capsys, job, table, key):
+    rows = getattr(Tables(spark, small_dir), table).count()
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", rows // 40)
+    job(spark, small_dir).explain()
+    parts = re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert parts and all(int(n) >= 40 for n in parts)
