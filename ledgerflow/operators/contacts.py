@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.policy import DEFAULT_POLICY, Policy
 from ledgerflow.schemas import MONEY
+from ledgerflow.sources.tables import task_count
 
 #: A payment counts as an answer to a contact for this many days.
 ANSWER_DAYS = 30
@@ -31,13 +32,15 @@ def follow_up_results(follow_ups: DataFrame, accounts: DataFrame, receipts: Data
     A receipt follows the customer's latest contact up to its own day, for
     ``ANSWER_DAYS`` days. Receipts are first summed per customer and day, so
     the search for that contact sees no more rows than there are days, however
-    many receipts a customer has.
+    many receipts a customer has. Customers are dealt to more tasks the more rows
+    there are.
     """
-    paid = receipts.where("paid_at is not null").groupBy("customer_id", F.to_date("paid_at").alias("day")).agg(
-        F.sum("team_fee").alias("fees"), F.coalesce(F.bool_or(F.col("team_fee") > 0), F.lit(False)).alias("pays")
+    paid = receipts.where("paid_at is not null").select("customer_id", F.to_date("paid_at").alias("day"), "team_fee", F.lit(None).cast("date").alias("contact"))
+    contacts = contact_days(follow_ups, policy).select("customer_id", "day", F.lit(None).cast(MONEY).alias("team_fee"), F.col("day").alias("contact"))
+    days = paid.union(contacts).groupBy("customer_id", "day").agg(
+        F.sum("team_fee").alias("fees"), F.coalesce(F.bool_or(F.col("team_fee") > 0), F.lit(False)).alias("pays"), F.max("contact").alias("contact")
     )
-    contacts = contact_days(follow_ups, policy).withColumn("contact", F.col("day"))
-    days = paid.join(contacts, ["customer_id", "day"], "full")
+    days = days.repartition(task_count(receipts, follow_ups), "customer_id")
     past = Window.partitionBy("customer_id").orderBy("day")
     latest = F.last("contact", ignorenulls=True).over(past)
     days = days.withColumn("follows", F.when(F.date_diff("day", latest) <= ANSWER_DAYS, latest))

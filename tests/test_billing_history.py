@@ -102,7 +102,7 @@ def test_accuracy_adds_up(spark, odd_dir):
     assert sum(r.paid_team for r in rows if r.month == dt.date(2016, 7, 1)) == expected
 
 
-@pytest.mark.parametrize(("job", "table", "key"), [(jobs.forecast_accuracy, "instalments", "agreement_id")])
+@pytest.mark.parametrize(("job", "table", "key"), [(jobs.forecast_accuracy, "instalments", "agreement_id"), (jobs.follow_up_results, "receipts", "customer_id")])
 def test_more_rows_go_to_more_tasks(spark, small_dir, monkeypatch, capsys, job, table, key):
     rows = getattr(Tables(spark, small_dir), table).count()
     monkeypatch.setattr(tables, "ROWS_PER_TASK", rows // 40)
