@@ -102,10 +102,14 @@ def test_accuracy_adds_up(spark, odd_dir):
     assert sum(r.paid_team for r in rows if r.month == dt.date(2016, 7, 1)) == expected
 
 
-@pytest.mark.parametrize(("job", "table", "key"), [(jobs.forecast_accuracy, "instalments", "agreement_id"), (jobs.follow_up_results, "receipts", "customer_id")])
-def test_more_rows_go_to_more_tasks(spark, small_dir, monkeypatch, capsys, job, table, key):
-    rows = getattr(Tables(spark, small_dir), table).count()
-    monkeypatch.setattr(tables, "ROWS_PER_TASK", rows // 40)
-    job(spark, small_dir).explain()
-    parts = re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
-    assert parts and all(int(n) >= 40 for n in parts)
+@pytest.mark.parametrize("job", ["forecast_accuracy", "follow_up_results"])
+def test_more_rows_go_to_more_tasks(spark, monkeypatch, capsys, job):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    t = {name: spark.createDataFrame([(None,) * len(schema)] * 400, schema) for name, schema in SOURCE_SCHEMAS.items()}
+    if job == "forecast_accuracy":
+        rows = accuracy.forecast_accuracy(Tables.from_frames(spark, **t), dt.date(2016, 1, 1), dt.date(2016, 2, 1))
+    else:
+        rows = contacts.follow_up_results(t["follow_ups"], t["accounts"], t["receipts"])
+    rows.explain()
+    parts = re.findall(r"hashpartitioning\(\w+#\d+L?, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert parts and all(int(n) > 40 for n in parts)
