@@ -27,7 +27,7 @@ from ledgerflow.llm.storage import discard, stored
 #: Level q stands for counts from LEVEL_BASE ** (q - 1).
 LEVEL_BASE = 1.5
 #: Largest piece of the filter, in bits, unless a single part of the n-grams needs more.
-MOST_BITS = 1 << 29
+MOST_BITS = 1 << 28
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Share of a word's probability that depends on the word before; the rest is its own frequency.
 PAIR_SHARE = 0.1
@@ -114,6 +114,7 @@ def stored_levels(pieces: list[Broadcast], parts: int, grams: np.ndarray) -> np.
         piece = shared.load_from_path(shared._path) if getattr(shared, "_path", None) else shared.value
         at = np.flatnonzero(piece.segment[part] >= 0)
         level[at] = piece.filter.level(piece.segment[part[at]].astype(np.uint64), grams[at])
+        del piece  # before the next one is read
     return level[back]
 
 
