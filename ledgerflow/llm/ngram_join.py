@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
+from ledgerflow.llm.batches import slices
 from ledgerflow.llm.components import connect
 from ledgerflow.llm.storage import discard, narrowed, stored
 
@@ -32,6 +33,8 @@ PERCENT = 80
 SHORT = 3
 #: Bits of the parity sketch. Two sketches never differ in more bits than their sets in shingles.
 SKETCH_BITS = 2048
+#: Bytes of text whose index entries are dealt at a time.
+DEALT_BYTES = 8 << 20
 #: Index entries that one task sorts at a time, about.
 ENTRIES_PER_TASK = 2_000_000
 #: Sets of index entries, with their sketches, that one task compares at a time, about.
@@ -161,9 +164,9 @@ def shared_entries(docs: DataFrame, text: str, total: int) -> DataFrame:
     parts = max(total // ENTRIES_PER_TASK + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in (batch.column(0).slice(*part) for batch in batches for part in slices(batch.column(0), DEALT_BYTES)):
             found = {}
-            for shingles in sets_of(batch.column(0)):
+            for shingles in sets_of(texts):
                 set_id = id_of(shingles)
                 if set_id is not None and set_id not in found:
                     found[set_id] = index_entries(shingles) >> np.uint64(24)
