@@ -33,20 +33,30 @@ BITS_PER_ENTRY, PROBES = 10, 5
 PAIR_SHARE = 0.1
 #: Most words whose exact counts go to every worker; those of rarer words are joined.
 FREQUENT = 1_000_000
+#: Bytes of text whose words are hashed at a time.
+HASHED_BYTES = 1 << 20
 #: Bytes of text whose n-grams are summed before they are shuffled.
 SUMMED_BYTES = 16 << 20
-#: Bytes of text, about, for each part of the n-grams; a task holds one part at a time.
-BYTES_PER_PART = 32 << 20
+#: Bytes of text, about, for each part of the n-grams; a part is one row, and a task holds one at a time.
+BYTES_PER_PART = 4 << 20
+#: Parts that a task gets one after another, about.
+PARTS_PER_TASK = 8
 #: Bytes of text that are looked up in one piece of the filter after another.
 PROBED_BYTES = 8 << 20
+#: N-grams that are looked up in a piece at a time.
+PROBED_GRAMS = 1 << 17
 END = np.uint64(0x656E64)
 WORD, PAIR = 1, 2
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every text's words and its end token, and where each text begins."""
-    hashes, bounds = words.words(texts)
-    return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
+    hashes, sizes = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(texts, HASHED_BYTES):
+        found, bounds = words.words(texts.slice(*part))
+        hashes.append(np.insert(found, bounds[1:], END))
+        sizes.append(np.diff(bounds) + 1)
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
 
 
 def pairs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -73,14 +83,17 @@ def counted(docs: DataFrame, text: str, parts: int) -> DataFrame:
         for batch in batches:
             for start, length in slices(batch.column(0), SUMMED_BYTES):
                 hashes, bounds = tokens(batch.column(0).slice(start, length))
-                for kind, grams in ((WORD, hashes), (PAIR, pairs(hashes, bounds))):
-                    grams, counts = np.unique(grams, return_counts=True)
-                    part = (grams % np.uint64(parts)).astype(np.int64)
+                for kind in (PAIR, WORD):
+                    grams, counts = words.added_up(pairs(hashes, bounds) if kind == PAIR else hashes)
+                    part = (grams % np.uint64(parts)).astype(np.min_scalar_type(parts))
                     order = np.argsort(part, kind="stable")
-                    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                    packed = [(grams[order[a:b]].tobytes(), counts[order[a:b]].astype(np.uint32).tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                    g, c = zip(*packed, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([kind] * parts, pa.int32()), pa.array(g), pa.array(c)], names=["part", "kind", "grams", "counts"])
+                    cuts = np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
+                    g, c = grams[order], counts[order].astype(np.uint32)
+                    del grams, counts, part, order
+                    columns = [pa.array(range(parts), pa.int32()), pa.array([kind] * parts, pa.int32())]
+                    columns += [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]) for x in (g, c)]
+                    batch_of_parts = pa.RecordBatch.from_arrays(columns, names=["part", "kind", "grams", "counts"])
+                    yield from (batch_of_parts.slice(*some) for some in slices(columns[2]))
 
     def add(table: pa.Table) -> pa.Table:
         kind = table.column("kind")[0].as_py()
@@ -94,7 +107,8 @@ def counted(docs: DataFrame, text: str, parts: int) -> DataFrame:
         return pa.table(dict(zip(["part", "kind", "grams", "counts"], row, strict=True)), schema=pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())]))
 
     schema = "part int, kind int, grams binary, counts binary"
-    return docs.select(text).mapInArrow(run, schema).repartition(parts, "part").groupBy("part", "kind").applyInArrow(add, schema)
+    tasks = max(parts // PARTS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return docs.select(text).mapInArrow(run, schema).repartition(tasks, "part").groupBy("part", "kind").applyInArrow(add, schema)
 
 
 @dataclass
@@ -112,8 +126,9 @@ def stored_levels(pieces: list[Broadcast], parts: int, grams: np.ndarray) -> np.
     for shared in pieces:
         # Read from its file each time: a worker would keep every `value` in memory.
         piece = shared.load_from_path(shared._path) if getattr(shared, "_path", None) else shared.value
-        at = np.flatnonzero(piece.segment[part] >= 0)
-        level[at] = piece.filter.level(piece.segment[part[at]].astype(np.uint64), grams[at])
+        for start in range(0, len(grams), PROBED_GRAMS):
+            at = start + np.flatnonzero(piece.segment[part[start : start + PROBED_GRAMS]] >= 0)
+            level[at] = piece.filter.level(piece.segment[part[at]].astype(np.uint64), grams[at])
         del piece  # before the next one is read
     return level[back]
 

@@ -98,6 +98,12 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_rows_of_counts_stay_small(spark):
+    docs = spark.range(12).select("id", F.repeat(F.lit("some words "), 400_000).alias("text"))
+    parts = language_model.fit(docs).parts
+    assert parts >= 12 * 4_400_000 // (4 << 20)
+
+
 def test_leaks_are_found_wherever_they_stand(spark, docs):
     items = [(i, prose(50 + i, 14 + 7 * i)) for i in range(8)] + [(90, None), (91, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
