@@ -8,6 +8,8 @@ short, fewer segments are indexed with all their one-deletion neighbours instead
 Sets that share an index entry are compared in two steps: first each with the
 closest of its entries' first sets; then, within entries whose sets are not all
 connected yet, those still apart, unless parity sketches already rule a link out.
+Similar sets mostly share more than one entry, so the second step can leave out
+some of each set's most frequent entries: those of passages that many texts have.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import words
@@ -34,10 +37,10 @@ SHORT = 3
 #: Bits of the parity sketch. Two sketches never differ in more bits than their sets in shingles.
 SKETCH_BITS = 2048
 #: Bytes of text whose index entries are dealt at a time.
-DEALT_BYTES = 8 << 20
+DEALT_BYTES = 4 << 20
 #: Index entries that one task sorts at a time, about.
-ENTRIES_PER_TASK = 2_000_000
-#: Sets of index entries, with their sketches, that one task compares at a time, about.
+ENTRIES_PER_TASK = 1_000_000
+#: Sets of index entries that one task compares at a time, about.
 ROWS_PER_TASK = 200_000
 
 
@@ -83,6 +86,22 @@ def own_subsets(shingles: np.ndarray) -> int:
     return int(np.count_nonzero(np.bincount((shingles % np.uint64(segments)).astype(np.int64)))) if segments > apart else 0
 
 
+def spare_entries(shingles: np.ndarray) -> int:
+    """How many of its most frequent entries a set can lose and still share another with every set similar enough.
+
+    Each shingle in which two sets differ changes one subset at most; all other
+    subsets are entries of both. Of these, the least frequent one always stays.
+    """
+    size, least = len(shingles), math.inf
+    for k, apart, segments in bands_of(size):
+        if segments <= apart:
+            return 0
+        largest = min(size * 100 // PERCENT, bands()[k + 1][0] - 1)
+        subsets = int(np.count_nonzero(np.bincount((shingles % np.uint64(segments)).astype(np.int64))))
+        least = min(least, subsets - (size + largest) * (100 - PERCENT) // (100 + PERCENT))
+    return max(0, least - 1) if least < math.inf else 0
+
+
 def index_entries(shingles: np.ndarray) -> np.ndarray:
     """Hashes of the segment subsets of a set, in each of its size bands."""
     found = [np.empty(0, np.uint64)]
@@ -142,17 +161,20 @@ def id_of(shingles: np.ndarray) -> int | None:
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """key, n_shingles, set_id, subsets, n_entries (about), sketch and fine (sketch) of each document."""
+    """key, n_shingles, set_id, subsets, n_entries (about), spare (entries), sketch and fine (sketch) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), id_of(s), own_subsets(s), most_entries(len(s)), sketch(s).tobytes(), fine_sketch(s).tobytes()) for s in sets_of(batch.column(1))]
+            rows = [
+                (len(s), id_of(s), own_subsets(s), most_entries(len(s)), spare_entries(s), sketch(s).tobytes(), fine_sketch(s).tobytes())
+                for s in sets_of(batch.column(1))
+            ]
             if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.binary()] * 2, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "n_entries", "sketch", "fine"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 5 + [pa.binary()] * 2, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_shingles", "set_id", "subsets", "n_entries", "spare", "sketch", "fine"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, n_entries long, sketch binary, fine binary")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, set_id long, subsets long, n_entries long, spare long, sketch binary, fine binary")
 
 
 def shared_entries(docs: DataFrame, text: str, total: int) -> DataFrame:
@@ -240,46 +262,59 @@ def still_apart(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> Da
 
     In entries of more than two sets, sketches rule pairs out at once. Every
     shingle in which two sets differ changes one subset at most, so a pair must
-    also share all subsets of the larger set but for as many as it may differ in.
+    also share all subsets of the larger set but for as many as it may differ in,
+    and of these at most the spare ones of either set are left out.
     """
     connected = [labels.select(F.col("set_id").alias(s), F.col("label").alias(f"label_{s}")) for s in "ab"]
     small = shared.where("n = 2 and first < set_id").groupBy(F.col("first").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("n"))
     small = small.join(connected[0], "a", "left").join(connected[1], "b", "left").where("coalesce(label_a, a) <> coalesce(label_b, b)").select("a", "b", "n")
     pairs = small.union(apart_in_large(shared, labels, sketches)).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    sizes = [sketches.select(F.col("set_id").alias(s), F.struct("n_shingles", "subsets").alias(f"size_{s}")) for s in "ab"]
+    sizes = [sketches.select(F.col("set_id").alias(s), F.struct("n_shingles", "subsets", "spare").alias(f"size_{s}")) for s in "ab"]
     may_differ = F.floor((F.col("size_a.n_shingles") + F.col("size_b.n_shingles")) * (100 - PERCENT) / (100 + PERCENT))
-    least = F.greatest("size_a", "size_b")["subsets"] - may_differ
+    least = F.greatest("size_a", "size_b")["subsets"] - may_differ - F.greatest("size_a.spare", "size_b.spare")
     return pairs.join(sizes[0], "a").join(sizes[1], "b").where(F.col("n") >= least).select("a", "b")
 
 
 def apart_in_large(shared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of entries of more than two sets, and n, how many such entries they share (in several rows)."""
-    large = shared.where("n > 2").select("entry", "set_id")
+    """Pairs (a, b) of entries of more than two sets, and n, how many such entries they share (in several rows).
+
+    Entries with the same first set mostly have the same other sets, too. They go
+    to the same task, which gets each set once and compares each pair once. The
+    most frequent entries of a set are left out, as many as it can spare.
+    """
+    large = shared.where("n > 2")
     parts = max(large.count() // ROWS_PER_TASK + 1, int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("entry")
-        entry, ids, label, size = (table.column(c).to_numpy() for c in ("entry", "set_id", "label", "n_shingles"))
+        ids, label, size = (table.column(c).to_numpy() for c in ("set_id", "label", "n_shingles"))
         bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
         fine = table.column("fine").to_pylist()
-        ends = np.searchsorted(entry, entry, side="right")
-        found = [np.empty((0, 2), np.int64)]
-        for i in np.flatnonzero(ends > np.arange(len(ids)) + 1):
-            other = i + 1 + np.flatnonzero(label[i + 1 : ends[i]] != label[i])
-            other = other[may_link(size[i], size[other], np.abs(size[i] - size[other]))]
-            if len(other):
-                other = other[may_link(size[i], size[other], np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1, dtype=np.int64))]
-                if fine[i]:
-                    differing = np.array([differing_bits(fine[i], fine[j]) for j in other], np.int64)
-                    other = other[may_link(size[i], size[other], differing)]
-                found.append(np.stack((np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])), 1))
-        pairs, n = np.unique(np.concatenate(found), axis=0, return_counts=True)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "n": n})
+        bounds = np.append(0, np.cumsum(pc.list_value_length(table.column("entries")).to_numpy()))
+        entry = pc.list_flatten(table.column("entries")).to_numpy()
+        order = np.argsort(entry, kind="stable")
+        entry, owner = entry[order], np.repeat(np.arange(len(ids)), np.diff(bounds))[order]
+        ends, place = np.searchsorted(entry, entry, side="right"), np.argsort(order)
+        found = [np.empty((0, 3), np.int64)]
+        for i in range(len(ids)):
+            later = np.concatenate([owner[p + 1 : ends[p]] for p in place[bounds[i] : bounds[i + 1]]])
+            other, n = words.added_up(later[label[later] != label[i]])
+            keep = np.flatnonzero(may_link(size[i], size[other], np.abs(size[i] - size[other])))
+            keep = keep[may_link(size[i], size[other[keep]], np.bitwise_count(bits[i] ^ bits[other[keep]]).sum(axis=1, dtype=np.int64))]
+            if fine[i]:
+                differing = np.array([differing_bits(fine[i], fine[j]) for j in other[keep]], np.int64)
+                keep = keep[may_link(size[i], size[other[keep]], differing)]
+            if len(keep):
+                other, n = ids[other[keep]], n[keep]
+                found.append(np.stack((np.minimum(ids[i], other), np.maximum(ids[i], other), n), 1))
+        return pa.table(dict(zip("abn", np.concatenate(found).T, strict=True)))
 
     labelled = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("entry")
-    rows = labelled.join(mixed, "entry").join(sketches, "set_id")
-    rows = rows.select(F.pmod("entry", F.lit(parts)).alias("part"), "entry", "set_id", "label", "n_shingles", "sketch", "fine")
+    frequent_first = Window.partitionBy("set_id").orderBy(F.desc("n"), F.desc("entry"))
+    rows = labelled.join(mixed, "entry").withColumn("place", F.row_number().over(frequent_first))
+    rows = rows.join(sketches.select("set_id", "spare"), "set_id").where("place > spare")
+    rows = rows.groupBy("set_id", "label", F.pmod(F.xxhash64("first"), F.lit(parts)).alias("part")).agg(F.collect_list("entry").alias("entries"))
+    rows = rows.join(sketches.select("set_id", "n_shingles", "sketch", "fine"), "set_id")
     return rows.repartition(parts, "part").groupBy("part").applyInArrow(compare, "a long, b long, n long")
 
 
@@ -292,9 +327,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     sets = stored(shingle_sets(docs, key, text))
     shared = stored(shared_entries(docs, text, sets.agg(F.sum("n_entries")).head()[0] or 0))
-    firsts = [F.first(c).alias(c) for c in ("n_shingles", "subsets", "sketch", "fine")]
+    firsts = [F.first(c).alias(c) for c in ("n_shingles", "subsets", "spare", "sketch", "fine")]
     ids = stored(sets.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first_key"), *firsts))
-    sketches = ids.select("set_id", "n_shingles", "subsets", "sketch", "fine")
+    sketches = ids.select("set_id", "n_shingles", "subsets", "spare", "sketch", "fine")
 
     def links(pairs: DataFrame) -> DataFrame:
         used = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()

@@ -8,6 +8,7 @@ import re
 import textwrap
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,21 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_similar_sets_share_an_entry_that_neither_can_spare():
+    for seed in range(60):
+        rng = np.random.default_rng(seed)
+        size = int(rng.integers(4, 2000))
+        values = rng.integers(0, 1 << 63, 2 * size + 2, np.uint64)
+        lost = size // 9  # with as many new ones, the similarity is 0.8 at least
+        first, second = np.sort(values[:size]), np.sort(values[lost : size + lost * (seed % 2)])
+        entries = [set(ngram_join.index_entries(x).tolist()) for x in (first, second)]
+        # What the sets share counts as their most frequent entries, which are spared first.
+        ranked = [sorted(e, key=lambda x: (x in entries[0] & entries[1], x), reverse=True) for e in entries]
+        kept = [set(e[ngram_join.spare_entries(x) :]) for e, x in zip(ranked, (first, second), strict=True)]
+        assert kept[0] & kept[1]
+    assert ngram_join.spare_entries(first) > 0
+
+
 def test_rows_of_counts_stay_small(spark):
     docs = spark.range(12).select("id", F.repeat(F.lit("some words "), 400_000).alias("text"))
     parts = language_model.fit(docs).parts
