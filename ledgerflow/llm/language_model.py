@@ -43,7 +43,7 @@ BYTES_PER_PART = 4 << 20
 PARTS_PER_TASK = 8
 #: Bytes of text that are looked up in one piece of the filter after another.
 PROBED_BYTES = 8 << 20
-#: N-grams that are looked up in a piece at a time.
+#: N-grams that are hashed, or looked up in a piece, at a time.
 PROBED_GRAMS = 1 << 17
 END = np.uint64(0x656E64)
 WORD, PAIR = 1, 2
@@ -61,13 +61,16 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pairs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before; a text's first token follows an end token."""
-    before = np.roll(hashes, 1)
-    before[bounds[:-1]] = END
-    return words.mix(before * np.uint64(words.STEP) + hashes)
+    found = np.roll(hashes, 1)
+    found[bounds[:-1]] = END
+    for start in range(0, len(found), PROBED_GRAMS):
+        some = slice(start, start + PROBED_GRAMS)
+        found[some] = words.mix(found[some] * np.uint64(words.STEP) + hashes[some])
+    return found
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
-    return (np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64) + 1
+    return (np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.uint8) + np.uint8(1)
 
 
 def level_counts() -> np.ndarray:
@@ -77,7 +80,10 @@ def level_counts() -> np.ndarray:
 
 
 def counted(docs: DataFrame, text: str, parts: int) -> DataFrame:
-    """part, kind (WORD or PAIR) and packed hashes and counts of all n-grams; each n-gram is in one row."""
+    """part, kind (WORD or PAIR) and packed hashes and levels of all n-grams; each n-gram is in one row.
+
+    counts: packed exact counts, of words only. total: their sum. sizes: number of n-grams by level.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,12 +109,23 @@ def counted(docs: DataFrame, text: str, parts: int) -> DataFrame:
         grams, counts = grams[order], counts[order].astype(np.int64)
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
         grams, counts = grams[first], np.add.reduceat(counts, first) if len(first) else counts
-        row = [table.column("part")[0].as_py()], [kind], [grams.tobytes()], [counts.tobytes()]
-        return pa.table(dict(zip(["part", "kind", "grams", "counts"], row, strict=True)), schema=pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())]))
+        level = levels(counts)
+        row = {
+            "part": table.column("part")[0].as_py(),
+            "kind": kind,
+            "grams": grams.tobytes(),
+            "levels": level.tobytes(),
+            "counts": counts.tobytes() if kind == WORD else b"",
+            "total": int(counts.sum()),
+            "sizes": np.bincount(level, minlength=101).tolist(),
+        }
+        return pa.Table.from_pylist([row], schema=added)
 
     schema = "part int, kind int, grams binary, counts binary"
+    summed = "part int, kind int, grams binary, levels binary, counts binary, total long, sizes array<long>"
+    added = pa.schema([("part", pa.int32()), ("kind", pa.int32()), *((x, pa.binary()) for x in ("grams", "levels", "counts")), ("total", pa.int64()), ("sizes", pa.list_(pa.int64()))])
     tasks = max(parts // PARTS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return docs.select(text).mapInArrow(run, schema).repartition(tasks, "part").groupBy("part", "kind").applyInArrow(add, schema)
+    return docs.select(text).mapInArrow(run, schema).repartition(tasks, "part").groupBy("part", "kind").applyInArrow(add, summed)
 
 
 @dataclass
@@ -121,16 +138,23 @@ class Piece:
 
 def stored_levels(pieces: list[Broadcast], parts: int, grams: np.ndarray) -> np.ndarray:
     """The level of each n-gram in the filter that `pieces` make up; 0 if it isn't stored."""
-    grams, back = np.unique(grams, return_inverse=True)
-    part, level = (grams % np.uint64(parts)).astype(np.int64), np.zeros(len(grams), np.int64)
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    grams = grams[new]
+    level = np.zeros(len(grams), np.uint8)
     for shared in pieces:
         # Read from its file each time: a worker would keep every `value` in memory.
         piece = shared.load_from_path(shared._path) if getattr(shared, "_path", None) else shared.value
         for start in range(0, len(grams), PROBED_GRAMS):
-            at = start + np.flatnonzero(piece.segment[part[start : start + PROBED_GRAMS]] >= 0)
-            level[at] = piece.filter.level(piece.segment[part[at]].astype(np.uint64), grams[at])
+            some = grams[start : start + PROBED_GRAMS]
+            segment = piece.segment[(some % np.uint64(parts)).astype(np.int64)]
+            here = np.flatnonzero(segment >= 0)
+            level[start + here] = piece.filter.level(segment[here].astype(np.uint64), some[here])
         del piece  # before the next one is read
-    return level[back]
+    found = np.empty(len(order), np.uint8)
+    found[order] = level[np.cumsum(new, dtype=np.int32) - 1]
+    return found
 
 
 @dataclass
@@ -155,38 +179,32 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     parts = max(size // BYTES_PER_PART + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     grams = stored(counted(docs, text, parts))
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number of n-grams, entries and occurrences by level."""
-        for batch in batches:
-            for kind, packed in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                counts = np.frombuffer(packed, np.int64)
-                n, total = (np.bincount(levels(counts), w, 100).astype(np.int64) for w in (None, counts))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(100, kind, np.int32)), pa.array(np.arange(100)), pa.array(n), pa.array(total)], names=["kind", "level", "n", "total"])
-
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, counts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for packed, counts in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed, np.int64)), pa.array(np.frombuffer(counts, np.int64))], names=["word", "n"])
 
-    sizes = grams.mapInArrow(spread, "kind int, level long, n long, total long").groupBy("kind", "level").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect()
+    total = grams.where(F.col("kind") == WORD).agg(F.sum("total")).head()[0] or 0
     number = np.zeros((3, 101), np.int64)
-    for r in sizes:
+    for r in grams.select("kind", F.posexplode("sizes").alias("level", "n")).groupBy("kind", "level").agg(F.sum("n").alias("n")).collect():
         number[r["kind"], r["level"]] = r["n"]
     # Least level of a frequent word, so that these fit their bound.
     frequent = int(np.argmax(np.cumsum(number[WORD][::-1])[::-1] <= FREQUENT))
     sizes_in_bits = (number * np.arange(101)).sum(axis=1) * BITS_PER_ENTRY // parts // 8 * 8 + 64
+    with_bits = pa.schema([("part", pa.int32()), ("kind", pa.int32()), *((x, pa.binary()) for x in ("bits", "words", "counts"))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, kind, packed, counts in zip(*batch.columns, strict=True):
+            for part, kind, packed, level, counts in zip(*batch.columns, strict=True):
                 bits = np.zeros(sizes_in_bits[kind.as_py()], np.uint8)
                 blank = Filter(np.broadcast_to(np.uint8(0), len(bits) // 8), 1, PROBES)
-                hashes, level = np.frombuffer(packed.as_py(), np.uint64), levels(np.frombuffer(counts.as_py(), np.int64))
+                hashes, level = np.frombuffer(packed.as_py(), np.uint64), np.frombuffer(level.as_py(), np.uint8)
                 for q in range(1, int(level.max(initial=0)) + 1):
                     for place in blank.places(hashes[level >= q], q):
                         bits[place] = 1
-                row = [part.as_py()], [kind.as_py()], [np.packbits(bits, bitorder="little").tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), pa.array(row[1], pa.int32()), pa.array(row[2], pa.binary())], names=["part", "kind", "bits"])
+                row = {"part": part.as_py(), "kind": kind.as_py(), "bits": np.packbits(bits, bitorder="little").tobytes()}
+                row |= {"words": packed.as_py() if row["kind"] == WORD else b"", "counts": counts.as_py()}
+                yield pa.RecordBatch.from_pylist([row], schema=with_bits)
 
     def share(rows: list) -> Broadcast:
         segment = np.full(parts, -1)
@@ -194,19 +212,18 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         bits = np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8)
         return docs.sparkSession.sparkContext.broadcast(Piece(segment, Filter(bits, len(rows), PROBES)))
 
-    built = stored(grams.mapInArrow(build, "part int, kind int, bits binary"))
+    built = stored(grams.select("part", "kind", "grams", "levels", "counts").mapInArrow(build, "part int, kind int, bits binary, words binary, counts binary"))
+    discard(grams)
     filters: dict[int, list[Broadcast]] = {WORD: [], PAIR: []}
     for kind, pieces in filters.items():
         together = max(1, MOST_BITS // int(sizes_in_bits[kind]))
-        rows = built.where(F.col("kind") == kind).toLocalIterator()
+        rows = built.where(F.col("kind") == kind).select("part", "bits").toLocalIterator()
         while some := list(islice(rows, together)):
             pieces.append(share(some))
-    discard(built)
-    table = grams.where(F.col("kind") == WORD).mapInArrow(exact, "word long, n long")
+    table = built.where(F.col("kind") == WORD).select("words", "counts").mapInArrow(exact, "word long, n long")
     lowest = int(np.ceil(LEVEL_BASE ** (frequent - 1) - 1e-9)) if frequent else 0
     # As Arrow columns: a million rows as Python objects would fill the driver program's memory.
     known = table.where(F.col("n") >= lowest).toArrow().sort_by("word")
-    total = sum(r["total"] for r in sizes if r["kind"] == WORD)
     return Model(total, int(number[WORD].sum()), parts, filters, known.column("word").to_numpy(), known.column("n").to_numpy(), table.where(F.col("n") < lowest))
 
 
@@ -219,33 +236,41 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts, model.tokens + 0.1 * (model.vocabulary + 1)))
     typical, filters, parts = level_counts(), model.filters, model.parts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scores(keys: pa.Array, hashes: np.ndarray, singles: np.ndarray, doubles: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        """Rows for some texts. singles and doubles: the levels of their tokens and of the pairs that end there."""
         frequent, exact, norm = shared.value
+        signed, first = hashes.view(np.int64), bounds[:-1]
+        at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
+        known = frequent[at] == signed if len(frequent) else np.zeros(len(signed), bool)
+        count = np.where(known, exact[at], 0) if len(frequent) else np.zeros(len(signed))
+        single = typical[singles]
+        before = np.roll(single, 1)  # every text ends with an end token
+        both = np.minimum(typical[doubles], before)
+        chance = PAIR_SHARE * both / np.maximum(before, 1) + (1 - PAIR_SHARE) * (single + 0.1) / norm
+        unknown = np.flatnonzero(~known)
+        cuts = np.searchsorted(unknown, bounds)
+        return pa.RecordBatch.from_arrays(
+            [
+                keys,
+                pa.array(np.diff(bounds)),
+                pa.array(np.add.reduceat(known.astype(np.int64), first)),
+                pa.array(np.add.reduceat(np.log10((count + 0.1) / norm), first)),
+                pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1)), first)),
+                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signed[unknown])),
+            ],
+            names=[key, "n_tokens", "n_known", "base_score", "score", "others"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, length in slices(batch.column(1), PROBED_BYTES):
                 part = batch.slice(start, length)
                 hashes, bounds = tokens(part.column(1))
-                signed, first = hashes.view(np.int64), bounds[:-1]
-                at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
-                known = frequent[at] == signed if len(frequent) else np.zeros(len(signed), bool)
-                count = np.where(known, exact[at], 0) if len(frequent) else np.zeros(len(signed))
-                single = typical[stored_levels(filters[WORD], parts, hashes)]
-                before = np.roll(single, 1)  # every text ends with an end token
-                both = np.minimum(typical[stored_levels(filters[PAIR], parts, pairs(hashes, bounds))], before)
-                chance = PAIR_SHARE * both / np.maximum(before, 1) + (1 - PAIR_SHARE) * (single + 0.1) / norm
-                unknown = np.flatnonzero(~known)
-                cuts = np.searchsorted(unknown, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(np.diff(bounds)),
-                        pa.array(np.add.reduceat(known.astype(np.int64), first)),
-                        pa.array(np.add.reduceat(np.log10((count + 0.1) / norm), first)),
-                        pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1)), first)),
-                        pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signed[unknown])),
-                    ],
-                    names=[key, "n_tokens", "n_known", "base_score", "score", "others"],
-                )
+                singles = stored_levels(filters[WORD], parts, hashes)
+                doubles = stored_levels(filters[PAIR], parts, pairs(hashes, bounds))
+                for row, rows in slices(part.column(1), HASHED_BYTES):
+                    some = slice(bounds[row], bounds[row + rows])
+                    yield scores(part.column(0).slice(row, rows), hashes[some], singles[some], doubles[some], bounds[row : row + rows + 1] - bounds[row])
 
     kind = docs.schema[key].dataType.simpleString()
     scored = stored(docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double, others array<long>"))

@@ -6,9 +6,11 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,23 @@ def test_rows_of_counts_stay_small(spark):
     assert parts >= 12 * 4_400_000 // (4 << 20)
 
 
+def test_counted_pairs_take_nine_bytes(docs):
+    tokens = [[*WORD.findall(t.lower()), None] for t in texts_of(docs).values()]
+    distinct = len({pair for t in tokens for pair in zip([None, *t], t, strict=False)})
+    rows = language_model.counted(docs, "text", 5).where(F.col("kind") == language_model.PAIR).toArrow()
+    packed = [c for c in rows.columns if pa.types.is_binary(c.type)]
+    assert sum(len(x) for c in packed for x in c.to_pylist()) == 9 * distinct
+
+
+def test_looking_up_levels_takes_little_memory():
+    grams = np.random.default_rng(1).integers(0, 1 << 63, 1 << 20, np.uint64)
+    tracemalloc.start()
+    assert not language_model.stored_levels([], 7, grams).any()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * grams.nbytes
+
+
 def test_leaks_are_found_wherever_they_stand(spark, docs):
     items = [(i, prose(50 + i, 14 + 7 * i)) for i in range(8)] + [(90, None), (91, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
