@@ -35,8 +35,11 @@ SHARDS = 2
 COVERED = 50
 TOP = 2000
 BITS_PER_PHRASE, PROBES, SEGMENTS = 12, 4, 64
-#: Bytes of text that are counted at a time, and different phrases that a task gathers before it hands them on, about.
-COUNTED_BYTES, GATHERED = 2 << 20, 2_000_000
+#: Bytes of text that are counted at a time, and phrases of a length that a task gathers before it adds them up and hands them on, about.
+COUNTED_BYTES, GATHERED = 2 << 20, 4_000_000
+#: Bytes of text, about, for each part of the phrases, and parts that a task adds up one after another.
+BYTES_PER_PART, PARTS_PER_TASK = 4 << 20, 8
+PACKED = "part int, length int, step int, keys binary, counts binary"
 #: Step of a phrase that hasn't reached the least count.
 NEVER = 1 << 20
 
@@ -57,8 +60,13 @@ class Phrases:
 
     def __init__(self, languages: pa.Array, texts: pa.Array):
         hashes, self.start, self.bounds, self.data = words.located_words(texts, GAPS)
-        piece = np.append(0, np.cumsum(BREAKS[self.data]))[self.start]
-        self.text = np.searchsorted(self.bounds, self.start, side="right") - 1
+        first = np.searchsorted(self.start, self.bounds)
+        self.text = np.repeat(np.arange(len(texts)), np.diff(first))
+        # Whether a piece begins with this word: at the first of a text, and after a break.
+        begins = np.zeros(len(self.start) + 1, bool)
+        begins[first] = True
+        begins[np.searchsorted(self.start, np.flatnonzero(BREAKS[self.data]))] = True
+        piece = np.cumsum(begins[:-1], dtype=np.int32)
         named = languages.dictionary_encode()
         of_text = np.array([*map(language_key, named.dictionary.to_pylist()), 0], np.uint64)[named.indices.to_numpy()]
         language = of_text[self.text]
@@ -66,8 +74,7 @@ class Phrases:
         self.keys = [language, words.mix(total)]
         for n in range(2, LONGEST + 1):
             total = total[:-1] * np.uint64(words.STEP) + hashes[n - 1 :]
-            same = (piece[n - 1 :] == piece[: len(total)]) & (self.text[n - 1 :] == self.text[: len(total)])
-            self.keys.append(np.where(same, words.mix(total), np.uint64(0)))
+            self.keys.append(np.where(piece[n - 1 :] == piece[: len(total)], words.mix(total), np.uint64(0)))
 
     def spelled(self, at: np.ndarray, n: int) -> pa.Array:
         """The n words from each of the words `at` on as they stand in the text, with A-Z in lower case."""
@@ -103,60 +110,109 @@ def held(reached: Filter, keys: np.ndarray, length: int) -> np.ndarray:
 def since(filters: list[Broadcast], keys: np.ndarray, length: int) -> np.ndarray:
     """The step in which each phrase reached the least count.
 
-    Phrases of n words aren't counted before step n - 1. A false entry in an
-    earlier filter would put a longer phrase's first step before its counting starts.
+    Phrases of n words aren't counted before step n - 1, and their counts are
+    complete after n * SHARDS steps. A false entry in a filter from before would put
+    a longer phrase's first step before its counting starts.
     """
     step, open_ = np.full(len(keys), NEVER), np.flatnonzero(keys)
-    for i in range(length - 1, len(filters)):
+    for i in range(length - 1, min(len(filters), length * SHARDS)):
         found = held(filters[i].value, keys[open_], length)
         step[open_[found]] = i
         open_ = open_[~found]
     return step
 
 
-def counted(shard: DataFrame, step: int, filters: list[Broadcast]) -> DataFrame:
-    """length, key and n of all phrases that are counted in this step, over one shard (language, text)."""
+def counted(shard: DataFrame, step: int, filters: list[Broadcast], parts: int) -> DataFrame:
+    """part, length, step and packed keys and counts of all phrases that are counted in this step, over one shard (language, text).
+
+    A part is a range of keys. Each task hands on a few rows for a part instead
+    of one for a phrase; a phrase may be in several of them.
+    """
+    edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
     def active(found: Phrases) -> Iterator[tuple[int, np.ndarray]]:
         if step < SHARDS:
             yield from enumerate(found.keys[:2])
-        for length in range(2, min(LONGEST, step + 1) + 1):
-            parts = since(filters, found.keys[length - 1], length - 1)
+        for length in range(max(2, step // SHARDS + 1), min(LONGEST, step + 1) + 1):
+            sides = since(filters, found.keys[length - 1], length - 1)
             size = len(found.keys[length])
-            both = np.maximum(parts[:size], parts[1 : size + 1])
+            both = np.maximum(sides[:size], sides[1 : size + 1])
             yield length, found.keys[length][(found.keys[length] != 0) & (both < step) & (both >= step - SHARDS)]
 
-    def rows(length: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), length, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], names=["length", "key", "n"])
+    def rows(length: int, gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, counts = words.added_up(np.concatenate(gathered))
+        cuts = np.append(np.searchsorted(keys, edges), len(keys))
+        filled = np.flatnonzero(np.diff(cuts))
+        packed = [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in filled.tolist()], pa.binary()) for x in (keys, counts)]
+        same = [pa.array(np.full(len(filled), x, np.int32)) for x in (length, step)]
+        batch = pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), *same, *packed], names=["part", "length", "step", "keys", "counts"])
+        yield from (batch.slice(*some) for some in slices(packed[0]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
-        kept = dict.fromkeys(range(LONGEST + 1), nothing)
+        gathered: dict[int, list[np.ndarray]] = {n: [] for n in range(LONGEST + 1)}
         for batch in batches:
-            for part in slices(batch.column(1), COUNTED_BYTES):
-                for length, keys in active(Phrases(*(c.slice(*part) for c in batch.columns))):
-                    keys, counts = words.added_up(keys)
-                    kept[length] = words.added_up(np.append(kept[length][0], keys), np.append(kept[length][1], counts))
-                    if len(kept[length][0]) > GATHERED:
-                        yield rows(length, *kept[length])
-                        kept[length] = nothing
-        for length, found in kept.items():
-            yield rows(length, *found)
+            for some in slices(batch.column(1), COUNTED_BYTES):
+                for length, keys in active(Phrases(*(c.slice(*some) for c in batch.columns))):
+                    gathered[length].append(keys)
+                    if sum(map(len, gathered[length])) > GATHERED:
+                        yield from rows(length, gathered[length])
+                        gathered[length] = []
+        for length, found in gathered.items():
+            if found:
+                yield from rows(length, found)
+
+    return shard.mapInArrow(run, PACKED)
+
+
+def summed(found: DataFrame, step: int, parts: int) -> DataFrame:
+    """The rows of `counted` of this step added up to one for each part and length.
+
+    often and times: packed keys and counts of the phrases that occur LEAST times
+    or more in all steps of `found` together.
+    """
+    least = LEAST
+
+    def add(table: pa.Table) -> pa.Table:
+        packed, numbers = (table.column(x).to_pylist() for x in ("keys", "counts"))
+        keys, counts = np.frombuffer(b"".join(packed), np.uint64), np.frombuffer(b"".join(numbers), np.int64)
+        now = np.repeat(table.column("step").to_numpy() == step, [len(x) // 8 for x in packed])
+        whole, total = words.added_up(keys, counts)
+        often = total >= least
+        fresh = (whole, total) if now.all() else words.added_up(keys[now], counts[now])
+        values = [x.tobytes() for x in (*fresh, whole[often], total[often])]
+        same = [table.column(x)[:1].combine_chunks() for x in ("part", "length")]
+        return pa.table([*same, pa.array([step], pa.int32()), *(pa.array([x], pa.binary()) for x in values)], names=["part", "length", "step", "keys", "counts", "often", "times"])
+
+    tasks = max(parts // PARTS_PER_TASK, int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return found.repartition(tasks, "part").groupBy("part", "length").applyInArrow(add, f"{PACKED}, often binary, times binary")
+
+
+def unpacked(sums: DataFrame) -> DataFrame:
+    """length, key and n of the phrases in `often`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, often, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                keys = np.frombuffer(often, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), length, np.int32)), pa.array(keys), pa.array(np.frombuffer(times, np.int64))], names=["length", "key", "n"])
 
-    return shard.mapInArrow(run, "length int, key long, n long").groupBy("length", "key").agg(F.sum("n").alias("n"))
+    return sums.select("length", "often", "times").mapInArrow(run, "length int, key long, n long")
 
 
 def frequent(shards: list[DataFrame]) -> DataFrame:
     """length, key and n of every phrase that occurs LEAST times or more; of a language too, as a phrase of no words."""
+    size = reduce(DataFrame.union, shards).agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    parts = max(size // BYTES_PER_PART + 1, int(shards[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found, filters, reached = [], [], []
     for step in range(LONGEST * SHARDS):
-        found.append(stored(counted(shards[step % SHARDS], step, filters)))
-        # A phrase is counted in SHARDS steps in a row, so its last sum is the largest.
-        window = reduce(DataFrame.union, found[-SHARDS:]).groupBy("length", "key").agg(F.sum("n").alias("n"))
-        reached.append(stored(window.where(F.col("n") >= LEAST)))
-        filters.append(shared_filter(reached[-1].where(F.col("length").between(1, LONGEST - 1))))
+        # A phrase is counted in SHARDS steps in a row, so its last sum is the largest. Lengths whose counts are complete are left out.
+        before = [sums.where(F.greatest("length", F.lit(1)) > step // SHARDS).select("part", "length", "step", "keys", "counts") for sums in found]
+        found.append(stored(summed(reduce(DataFrame.union, before, counted(shards[step % SHARDS], step, filters, parts)), step, parts)))
+        reached.append(stored(unpacked(found[-1])))
+        if step < (LONGEST - 1) * SHARDS:
+            filters.append(shared_filter(reached[-1].where(F.col("length").between(1, LONGEST - 1))))
         if len(found) >= SHARDS:
-            discard(found[-SHARDS])
+            discard(found.pop(0))
     return reduce(DataFrame.union, reached).groupBy("length", "key").agg(F.max("n").alias("n"))
 
 
@@ -181,7 +237,8 @@ def texts_of(phrases: DataFrame, corpus: DataFrame) -> DataFrame:
                         [pa.array(keys.view(np.int64)), languages.take(pa.array(found.text[at])), found.spelled(at, n)], names=["key", "lang", "phrase"]
                     )
 
-    rows = corpus.mapInArrow(run, "key long, lang string, phrase string").groupBy("key").agg(F.any_value("lang").alias("lang"), F.any_value("phrase").alias("phrase"))
+    # A task hands on each phrase once, so nothing is gained by grouping before the rows are dealt by key.
+    rows = corpus.mapInArrow(run, "key long, lang string, phrase string").repartition("key").groupBy("key").agg(F.any_value("lang").alias("lang"), F.any_value("phrase").alias("phrase"))
     return rows.withColumn("phrase", F.regexp_replace("phrase", "[ \t]+", " "))
 
 

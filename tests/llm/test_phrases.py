@@ -64,6 +64,13 @@ def test_false_filter_entries_lose_no_occurrence(spark, monkeypatch):
     assert {(r["phrase"], r["a"], r["l"], r["r"]) for r in found} == {(p[: len(p) // 2], 4, 6, 5) for p in repeated}
 
 
+def test_counts_are_handed_on_in_few_rows(spark):
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(5000)))], "lang string, text string").coalesce(1)
+    found = phrases.counted(docs, 0, [], 8).collect()
+    assert len(found) <= 2 * 8  # words and languages, by part
+    assert sum(len(r["keys"]) // 8 for r in found if r["length"] == 1) == 5000
+
+
 def test_ranking(spark):
     rows = [("en", p, a, 1, 1, 9, s) for p, a, s in [("b b", 10, 5), ("a b", 10, 5), ("c b", 11, 5), ("d b", 10, 6), ("e b", 99, 1)]]
     found = phrases.best(spark.createDataFrame(rows, "lang string, phrase string, a long, l long, r long, n long, score long"), 4)
